@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # Readings carry at most a few decimals; six keep every stored digit while the
 # value still fits a 64-bit decimal.
 _KELVIN = "decimal(18,6)"
-_ZERO_CELSIUS = F.lit(Decimal("273.15"))
+_ZERO_CELSIUS = Decimal("273.15")
 
 
 def _kelvin(c: Column | str) -> Column:
@@ -25,12 +25,12 @@ def _kelvin(c: Column | str) -> Column:
 
 def to_celsius(c: Column | str) -> Column:
     """K − 273.15, rounded to 2 decimals."""
-    return F.round(_kelvin(c) - _ZERO_CELSIUS, 2).cast("double")
+    return F.round(_kelvin(c) - F.lit(_ZERO_CELSIUS), 2).cast("double")
 
 
 def to_fahrenheit(c: Column | str) -> Column:
     """(K − 273.15) × 9 / 5 + 32, rounded to 2 decimals."""
-    return F.round((_kelvin(c) - _ZERO_CELSIUS) * F.lit(Decimal("1.8")) + F.lit(32), 2).cast(
+    return F.round((_kelvin(c) - F.lit(_ZERO_CELSIUS)) * F.lit(Decimal("1.8")) + F.lit(32), 2).cast(
         "double"
     )
 
