@@ -1,22 +1,36 @@
 """Typed access to JSON text through Spark's VARIANT type.
 
-A message is parsed once with ``try_parse_json``; every check and field
-read then walks the binary variant.  The variant keeps what plain
-``from_json`` loses: whether a key is missing or holds ``null``, and the
-JSON kind of each value (``71`` is an integer, ``71.0`` and ``"71"`` are not).
+A document is parsed once with ``try_parse_json`` and cast once to a
+struct of VARIANT fields.  The variant keeps what plain ``from_json``
+loses: whether a key is missing (SQL NULL) or holds ``null`` (a variant
+null), and the JSON kind of each value (``71`` is an integer, ``71.0`` and
+``"71"`` are not).  The work is laid out as a few narrow projections, each
+computing one thing per field once, so the generated code stays small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weatherlake.functions.clock import CLOCK_PATTERN, parse_clock
+from weatherlake.functions.clock import parse_clock
 from weatherlake.schemas import FIELD_KINDS, FIELD_TYPES
 
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+def fence(df: DataFrame) -> DataFrame:
+    """The same rows and columns, behind a generator the optimizer does not look through.
+
+    Catalyst substitutes column definitions into later filters and
+    projections; for the wide JSON checks that copies the parse and every
+    field check into each use, and the generated code outgrows the JVM's
+    method limit.  Passing the row through ``inline`` of a one-element array
+    keeps each check computed once, in one pass, with no shuffle.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def parse_json_text(text: Column) -> Column:
     """VARIANT of a JSON document, NULL when the text is not one whole JSON value.
 
@@ -38,49 +52,76 @@ def field(v: Column, key: str) -> Column:
     return F.variant_get(v, f"$.{key}", "variant")
 
 
-def path(v: Column, dotted: str) -> Column:
-    return F.variant_get(v, f"$.{dotted}", "variant")
-
-
 def kind(value: Column) -> Column:
     """Runtime JSON kind of a VARIANT, e.g. BIGINT, DECIMAL(5,2), STRING, VOID, OBJECT<...>."""
     return F.schema_of_variant(value)
 
 
-def is_json_null(value: Column) -> Column:
-    return F.is_variant_null(value)
-
-
-def has_kind(value: Column, expected: str) -> Column:
-    """True when a non-null VARIANT holds a value usable as ``expected``.
-
-    Kinds: ``integer`` (a JSON integer), ``number`` (any JSON number),
-    ``string`` (JSON text) and ``clock`` (text of the form yyyy-MM-dd HH:mm:ss
-    naming a real time).
-    """
-    k = kind(value)
+def _kind_ok(k: Column, expected: str) -> Column:
     if expected == "integer":
         return k.isin(*_INTEGER_KINDS)
     if expected == "number":
         return k.isin(*_INTEGER_KINDS, "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
-    if expected == "string":
+    if expected in ("string", "clock"):
         return k == F.lit("STRING")
-    if expected == "clock":
-        text = F.try_variant_get(value, "$", "string")
-        return (k == F.lit("STRING")) & text.rlike(CLOCK_PATTERN) & parse_clock(text).isNotNull()
     raise ValueError(f"unknown kind {expected}")
 
 
-def typed(value: Column, name: str) -> Column:
-    """Reads observation field ``name`` from its VARIANT; NULL when null, missing or mistyped."""
-    expected = FIELD_KINDS[name]
-    if expected == "clock":
-        read = parse_clock(F.try_variant_get(value, "$", "string"))
-    else:
-        read = F.try_variant_get(value, "$", FIELD_TYPES[name].simpleString())
-    return F.when(has_kind(value, expected), read)
+def with_typed_fields(
+    df: DataFrame,
+    v: str,
+    sources: dict[str, str],
+    prefix: str = "__",
+    is_object: Column | None = None,
+) -> DataFrame:
+    """Adds typed observation fields read from the VARIANT column ``v``.
+
+    ``sources`` maps each output field (a key of ``FIELD_KINDS``) to its
+    JSON path below the root, e.g. ``{"temp": "main.temp"}``.  When paths
+    are nested, ``is_object`` must tell whether ``v`` is a JSON object (for
+    example from the first character of its text).  Added columns:
 
+    * ``<prefix>object``: ``v`` is a JSON object;
+    * ``<prefix>has_<f>``: the path is present (a null value counts);
+    * ``<prefix>bad_<f>``: present, not null, and of the wrong kind;
+    * ``<f>``: the typed value, NULL when missing, null or of the wrong kind.
 
-def wrong_kind(value: Column, name: str) -> Column:
-    """True when a present, non-null value has the wrong kind for field ``name``."""
-    return value.isNotNull() & ~is_json_null(value) & ~has_kind(value, FIELD_KINDS[name])
+    ``created_at`` (kind ``clock``) must be text of the form
+    yyyy-MM-dd HH:mm:ss naming a real time.
+    """
+    names = list(sources)
+    if is_object is not None:
+        df = df.withColumn(f"{prefix}is_object", is_object)
+        is_object = F.col(f"{prefix}is_object")
+    df = fence(df)
+    if is_object is None:
+        # Only objects have a field at an empty-named path's parent: test with a one-field struct cast.
+        is_object = F.try_variant_get(F.col(v), "$", "struct<`__`: variant>").isNotNull()
+    as_struct = F.when(
+        F.col(v).isNotNull() & is_object,
+        F.struct(*[field(F.col(v), p).alias(n) for n, p in sources.items()]),
+    )
+    s = f"{prefix}fields"
+    df = df.withColumn(s, as_struct)
+    kinds = {f"{prefix}kind_{n}": kind(F.col(f"{s}.`{n}`")) for n in names}
+    df = df.withColumns(kinds)
+    clock = [n for n in names if FIELD_KINDS[n] == "clock"]
+    df = df.withColumns(
+        {
+            f"{prefix}clock_{n}": parse_clock(F.try_variant_get(F.col(f"{s}.`{n}`"), "$", "string"))
+            for n in clock
+        }
+    )
+    added: dict[str, Column] = {f"{prefix}object": F.col(s).isNotNull()}
+    for n in names:
+        k = F.col(f"{prefix}kind_{n}")
+        ok = _kind_ok(k, FIELD_KINDS[n])
+        if n in clock:
+            ok = ok & F.col(f"{prefix}clock_{n}").isNotNull()
+            read = F.col(f"{prefix}clock_{n}")
+        else:
+            read = F.try_variant_get(F.col(f"{s}.`{n}`"), "$", FIELD_TYPES[n].simpleString())
+        added[f"{prefix}has_{n}"] = F.col(f"{s}.`{n}`").isNotNull()
+        added[f"{prefix}bad_{n}"] = k.isNotNull() & (k != F.lit("VOID")) & ~ok
+        added[n] = F.when(ok, read)
+    return fence(df.withColumns(added))

@@ -32,11 +32,14 @@ def project_raw(raw: DataFrame) -> DataFrame:
     return raw.select(extract_id("_id").alias("id"), *rest)
 
 
-def standard_shape(raw: DataFrame, cities: DataFrame, countries: DataFrame) -> DataFrame:
+def standard_shape(
+    raw: DataFrame, cities: DataFrame, countries: DataFrame, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """The 15-column standard shape from typed raw documents.
 
     Adds ``id`` (bare object id), ``city`` (town name), ``temp_F``,
-    ``temp_C`` and ``hour``; ``country`` becomes the country name.
+    ``temp_C`` and ``hour``; ``country`` becomes the country name.  Columns
+    named in ``extra`` are kept after the standard ones.
     """
     df = raw.withColumns(
         {
@@ -48,7 +51,7 @@ def standard_shape(raw: DataFrame, cities: DataFrame, countries: DataFrame) -> D
     df = with_date_parts(df, "created_at", parts=("hour",))
     df = add_city(df, cities)
     df = replace_country(df, countries)
-    return df.select(*STANDARD_COLUMNS)
+    return df.select(*STANDARD_COLUMNS, *extra)
 
 
 def wide_shape(raw: DataFrame, cities: DataFrame, countries: DataFrame) -> DataFrame:
