@@ -5,23 +5,42 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows, run_duckdb
-from weatherlake.plans import jobs
+from weatherlake.plans import jobs, pipelines
 from weatherlake.plans.reference_sql import available, reference_sql
 
 # Jobs whose row order is part of the result.
 ORDERED = {"sorted_report", "weather_table", "last_rows", "preview"}
 
 
+def job(name):
+    return getattr(jobs, name, None) or getattr(pipelines, name)
+
+
 @pytest.mark.parametrize("name", available())
 def test_job_matches_reference_sql(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
+    df = job(name)(spark, sf001)
     cols, want = run_duckdb(reference_sql(name), sf001)
     assert df.columns == cols, f"{name}: columns {df.columns} != {cols}"
     assert_same_rows(df.collect(), want, ordered=name in ORDERED, label=name)
 
 
-@pytest.mark.parametrize("name", ["hourly_means", "city_means", "map_points", "hour_of_day_means"])
+ODD_ROWS = [
+    "hourly_means",
+    "city_means",
+    "map_points",
+    "hour_of_day_means",
+    "validate_messages",
+    "decode_message",
+    "reject_summary",
+    "json_scan",
+    "flatten_payload",
+    "stream_ingest",
+    "stream_clean",
+]
+
+
+@pytest.mark.parametrize("name", ODD_ROWS)
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
-    df = getattr(jobs, name)(spark, odd)
+    df = job(name)(spark, odd)
     cols, want = run_duckdb(reference_sql(name), odd)
     assert_same_rows(df.collect(), want, label=name)
