@@ -2,9 +2,9 @@
 
 Both are many-to-one left joins from the observation side, which is large,
 to a small dimension.  The dimension is broadcast only after its row count
-is checked against a bound; above the bound the join falls back to a
-shuffled join that Spark plans on its own.  No observation row is ever
-dropped or repeated: dimension keys are unique.
+is checked against a bound; above the bound the join is left to Spark's
+planner, which shuffles both sides.  No observation row is ever dropped or
+repeated: dimension keys are unique.
 """
 
 from __future__ import annotations
@@ -15,56 +15,60 @@ from pyspark.sql import functions as F
 # Dimensions at or below this many rows are shipped whole to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+# Outcome of the row-count check per dimension plan, so a session checks each
+# dimension once rather than once per join.
+_checked: dict[int, bool] = {}
+
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim`` unchanged.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the dimension turns out to be large.
+    when the dimension turns out to be large, and its outcome is kept for
+    plans that are semantically the same.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
-def town_names(cities: DataFrame) -> DataFrame:
-    """(city_id, city) pairs of the town dimension."""
-    return cities.select("city_id", F.col("city_name").alias("city"))
-
-
-def country_names(countries: DataFrame) -> DataFrame:
-    """(country_code, country_name) pairs of the country dimension."""
-    return countries.select("country_code", "country_name")
+    key = hash((dim.semanticHash(), max_rows))
+    if key not in _checked:
+        _checked[key] = dim.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(dim) if _checked[key] else dim
 
 
-def add_city(df: DataFrame, cities: DataFrame, key: str = "city_id", out: str = "city") -> DataFrame:
-    """Adds ``out`` = the town name for ``key``; unknown or NULL ids give NULL."""
-    dim = bounded_broadcast(
-        cities.select(F.col("city_id").alias("__city_key"), F.col("city_name").alias(out))
+def town_dimension(cities: DataFrame) -> DataFrame:
+    """``(__city_key, city)``: the town name per town id, ready to join."""
+    return bounded_broadcast(
+        cities.select(F.col("city_id").alias("__city_key"), F.col("city_name").alias("city"))
     )
-    joined = df.join(dim, df[key] == dim["__city_key"], "left")
-    return joined.drop("__city_key")
 
 
-def replace_country(df: DataFrame, countries: DataFrame, column: str = "country") -> DataFrame:
-    """Replaces a two-letter code in ``column`` with the country name, in place.
-
-    Matching is exact: a lower-case or padded code, an unknown code and NULL
-    all give NULL, and the row is kept.
-    """
-    dim = bounded_broadcast(
+def country_dimension(countries: DataFrame) -> DataFrame:
+    """``(__country_key, __country_name)``: the country name per two-letter code, ready to join."""
+    return bounded_broadcast(
         countries.select(
             F.col("country_code").alias("__country_key"), F.col("country_name").alias("__country_name")
         )
     )
-    order = df.columns
-    joined = df.join(dim, df[column] == dim["__country_key"], "left")
-    return joined.withColumn(column, F.col("__country_name")).select(*order)
+
+
+def join_dimensions(df: DataFrame, cities: DataFrame, countries: DataFrame) -> DataFrame:
+    """Adds ``city`` (from ``city_id``) and ``__country_name`` (from the exact ``country`` code)."""
+    towns = town_dimension(cities)
+    names = country_dimension(countries)
+    joined = df.join(towns, df["city_id"] == towns["__city_key"], "left")
+    return joined.join(names, joined["country"] == names["__country_key"], "left")
+
+
+def add_city(df: DataFrame, cities: DataFrame, key: str = "city_id", out: str = "city") -> DataFrame:
+    """Adds ``out`` = the town name for ``key``; unknown or NULL ids give NULL."""
+    towns = town_dimension(cities).withColumnRenamed("city", out)
+    return df.join(towns, df[key] == towns["__city_key"], "left").drop("__city_key")
 
 
 def add_country(df: DataFrame, countries: DataFrame, code: str, out: str) -> DataFrame:
-    """Adds ``out`` = the country name for ``code``, keeping the code column."""
-    dim = bounded_broadcast(
-        countries.select(F.col("country_code").alias("__country_key"), F.col("country_name").alias(out))
-    )
-    return df.join(dim, df[code] == dim["__country_key"], "left").drop("__country_key")
+    """Adds ``out`` = the country name for ``code`` matched exactly, keeping the code column.
+
+    A lower-case or padded code, an unknown code and NULL all give NULL,
+    and the row is kept.
+    """
+    names = country_dimension(countries)
+    joined = df.join(names, df[code] == names["__country_key"], "left")
+    return joined.withColumnRenamed("__country_name", out).drop("__country_key")

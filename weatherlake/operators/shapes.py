@@ -2,7 +2,8 @@
 
 Every step here is a narrow transform (projection, expression or broadcast
 lookup), so the whole cleaning chain runs inside the scan's stages with no
-shuffle.
+shuffle.  Each shape is built as the two lookups and one projection, which
+keeps the plan small to analyse.
 """
 
 from __future__ import annotations
@@ -10,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weatherlake.functions.clock import parse_clock, with_date_parts
+from weatherlake.functions.clock import date_part_columns, parse_clock
 from weatherlake.functions.ids import extract_id
 from weatherlake.functions.temperature import to_celsius, to_fahrenheit
-from weatherlake.operators.lookups import add_city, replace_country
+from weatherlake.operators.lookups import join_dimensions
 from weatherlake.schemas import KELVIN_FIELDS, RAW_COLUMNS, SERVING_COLUMNS, STANDARD_COLUMNS, WIDE_COLUMNS
 
 
@@ -23,7 +24,8 @@ def typed_documents(stored_docs: DataFrame) -> DataFrame:
     Returns the raw columns ``_id, created_at, city_id, lat, lon, country,
     temp, max_temp, min_temp, feels_like, humidity``; ``city_name`` is left out.
     """
-    return stored_docs.withColumn("created_at", parse_clock("created_at")).select(*RAW_COLUMNS)
+    cols = [parse_clock("created_at").alias(c) if c == "created_at" else F.col(c) for c in RAW_COLUMNS]
+    return stored_docs.select(*cols)
 
 
 def project_raw(raw: DataFrame) -> DataFrame:
@@ -41,31 +43,37 @@ def standard_shape(
     ``temp_C`` and ``hour``; ``country`` becomes the country name.  Columns
     named in ``extra`` are kept after the standard ones.
     """
-    df = raw.withColumns(
-        {
-            "id": extract_id("_id"),
-            "temp_F": to_fahrenheit("temp"),
-            "temp_C": to_celsius("temp"),
-        }
-    )
-    df = with_date_parts(df, "created_at", parts=("hour",))
-    df = add_city(df, cities)
-    df = replace_country(df, countries)
-    return df.select(*STANDARD_COLUMNS, *extra)
+    derived = {
+        "country": F.col("__country_name"),
+        "id": extract_id("_id"),
+        "city": F.col("city"),
+        "temp_F": to_fahrenheit("temp"),
+        "temp_C": to_celsius("temp"),
+        "hour": F.hour("created_at"),
+    }
+    joined = join_dimensions(raw, cities, countries)
+    cols = [derived[c].alias(c) if c in derived else raw[c] for c in STANDARD_COLUMNS]
+    return joined.select(*cols, *[raw[c] for c in extra])
 
 
 def wide_shape(raw: DataFrame, cities: DataFrame, countries: DataFrame) -> DataFrame:
-    """The 20-column wide shape: every temperature in °F and °C, calendar parts and a row index."""
-    conversions = {}
+    """The 20-column wide shape: every temperature in °F and °C, calendar parts and a row index.
+
+    ``index`` is unique and never NULL; it depends on partitioning, so only
+    uniqueness is promised.
+    """
+    derived = {
+        "index": F.monotonically_increasing_id(),
+        "id": extract_id("_id"),
+        "country": F.col("__country_name"),
+        "city": F.col("city"),
+        **date_part_columns("created_at"),
+    }
     for c in KELVIN_FIELDS:
-        conversions[f"{c}_F"] = to_fahrenheit(c)
-        conversions[f"{c}_C"] = to_celsius(c)
-    df = raw.withColumns({"id": extract_id("_id"), **conversions})
-    df = with_date_parts(df, "created_at")
-    df = add_city(df, cities)
-    df = replace_country(df, countries)
-    df = with_row_index(df)
-    return df.select(*WIDE_COLUMNS)
+        derived[f"{c}_F"] = to_fahrenheit(c)
+        derived[f"{c}_C"] = to_celsius(c)
+    joined = join_dimensions(raw, cities, countries)
+    return joined.select(*[derived[c].alias(c) if c in derived else raw[c] for c in WIDE_COLUMNS])
 
 
 def serving_shape(standard: DataFrame) -> DataFrame:
