@@ -73,6 +73,7 @@ def with_typed_fields(
     sources: dict[str, str],
     prefix: str = "__",
     is_object: Column | None = None,
+    fence_input: bool = True,
 ) -> DataFrame:
     """Adds typed observation fields read from the VARIANT column ``v``.
 
@@ -87,13 +88,16 @@ def with_typed_fields(
     * ``<f>``: the typed value, NULL when missing, null or of the wrong kind.
 
     ``created_at`` (kind ``clock``) must be text of the form
-    yyyy-MM-dd HH:mm:ss naming a real time.
+    yyyy-MM-dd HH:mm:ss naming a real time.  ``fence_input=False`` skips the
+    fence on the input, for a ``v`` that a generator (such as ``explode``)
+    already produced.
     """
     names = list(sources)
     if is_object is not None:
         df = df.withColumn(f"{prefix}is_object", is_object)
         is_object = F.col(f"{prefix}is_object")
-    df = fence(df)
+    if fence_input:
+        df = fence(df)
     if is_object is None:
         # Only objects have a field at an empty-named path's parent: test with a one-field struct cast.
         is_object = F.try_variant_get(F.col(v), "$", "struct<`__`: variant>").isNotNull()
@@ -120,7 +124,7 @@ def with_typed_fields(
             ok = ok & F.col(f"{prefix}clock_{n}").isNotNull()
             read = F.col(f"{prefix}clock_{n}")
         else:
-            read = F.try_variant_get(F.col(f"{s}.`{n}`"), "$", FIELD_TYPES[n].simpleString())
+            read = F.col(f"{s}.`{n}`").try_cast(FIELD_TYPES[n])
         added[f"{prefix}has_{n}"] = F.col(f"{s}.`{n}`").isNotNull()
         added[f"{prefix}bad_{n}"] = k.isNotNull() & (k != F.lit("VOID")) & ~ok
         added[n] = F.when(ok, read)

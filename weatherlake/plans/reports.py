@@ -79,29 +79,31 @@ def bootstrap_band(
 ) -> DataFrame:
     """95% band of the mean °C per town and hour by resampling the daily values.
 
-    Each (town, hour) group holds one hourly mean per date, so a group grows
-    with the number of dates, not with the number of readings.  Groups are
-    resampled in pandas inside Spark tasks (``applyInPandas``); each group
-    has its own seed derived from ``seed``, the town and the hour, so the
-    band repeats from run to run.
+    A town's rows hold one hourly mean per hour and date, so a group grows
+    with the number of dates, not with the number of readings.  Each town is
+    resampled in pandas inside a Spark task (``applyInPandas``), all its
+    hours at once; every (town, hour) has its own seed derived from
+    ``seed``, the town and the hour, so the band repeats from run to run.
     """
     lo_q, hi_q = (1 - level) / 2 * 100, (1 + level) / 2 * 100
 
-    def resample(pdf: pd.DataFrame) -> pd.DataFrame:
-        values = pdf["temp_C"].dropna().to_numpy(dtype="float64")
-        city, hour = pdf["city"].iloc[0], int(pdf["hour"].iloc[0])
+    def band(city: str, hour: int, values: np.ndarray) -> tuple:
         n = len(values)
-        mean = float(values.mean()) if n else None
-        low = high = None
-        if n:
-            group_seed = [seed, hour, *city.encode("utf-8")] if city is not None else [seed, hour]
-            rng = np.random.default_rng(group_seed)
-            picks = rng.integers(0, n, size=(resamples, n))
-            means = values[picks].mean(axis=1)
-            low, high = (float(x) for x in np.percentile(means, [lo_q, hi_q]))
-        return pd.DataFrame(
-            {"city": [city], "hour": [hour], "n": [n], "temp_C": [mean], "band_low": [low], "band_high": [high]}
-        )
+        if n == 0:
+            return city, hour, 0, None, None, None
+        rng = np.random.default_rng([seed, hour, *city.encode("utf-8")])
+        means = values[rng.integers(0, n, size=(resamples, n))].mean(axis=1)
+        low, high = np.percentile(means, [lo_q, hi_q])
+        return city, hour, n, float(values.mean()), float(low), float(high)
+
+    def resample(pdf: pd.DataFrame) -> pd.DataFrame:
+        city = pdf["city"].iloc[0]
+        rows = [
+            band(city, int(hour), part["temp_C"].dropna().to_numpy(dtype="float64"))
+            for hour, part in pdf.groupby("hour", sort=True)
+        ]
+        return pd.DataFrame(rows, columns=["city", "hour", "n", "temp_C", "band_low", "band_high"])
 
     schema = "city string, hour int, n bigint, temp_C double, band_low double, band_high double"
-    return hourly.select("city", "hour", "temp_C").groupBy("city", "hour").applyInPandas(resample, schema)
+    towns = hourly.where(F.col("city").isNotNull()).select("city", "hour", "temp_C")
+    return towns.groupBy("city").applyInPandas(resample, schema)

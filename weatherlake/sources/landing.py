@@ -26,7 +26,7 @@ def _typed_documents(docs: DataFrame) -> DataFrame:
         F.when(F.col("__id_kind").startswith("OBJECT"), F.to_json(F.col("__id")))
         .when(F.col("__id_kind") == F.lit("STRING"), F.try_variant_get(F.col("__id"), "$", "string"))
     )
-    typed = jf.with_typed_fields(with_id, "__doc", {k: k for k in RAW_COLUMNS[1:]})
+    typed = jf.with_typed_fields(with_id, "__doc", {k: k for k in RAW_COLUMNS[1:]}, fence_input=False)
     # Array elements that are not objects give no document.
     objects = typed.where(F.col("__object"))
     return objects.select("snapshot_date", raw_id.alias("_id"), *RAW_COLUMNS[1:])
