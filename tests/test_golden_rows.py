@@ -88,3 +88,15 @@ def test_latest_conditions_one_row_per_town(hourly):
 
 def test_filter_city_ignores_case(readings):
     assert selections.filter_city(readings, "bERLIN").count() == 3
+
+
+def test_bootstrap_band_repeats_and_brackets_the_mean(hourly):
+    from weatherlake.plans.reports import bootstrap_band
+
+    first = by(bootstrap_band(hourly).collect(), "city", "hour")
+    again = by(bootstrap_band(hourly).collect(), "city", "hour")
+    assert first == again
+    berlin = first[("Berlin", 10)]
+    assert berlin["n"] == 2 and berlin["band_low"] <= berlin["temp_C"] <= berlin["band_high"]
+    paris = first[("Paris", 23)]
+    assert paris["band_low"] == paris["band_high"] == paris["temp_C"]

@@ -244,3 +244,12 @@ def stream_hourly_means(spark: SparkSession, folder: str) -> DataFrame:
     cleaned_stream = spark.readStream.schema(schema).parquet(cleansed)
     streams.hourly_means(cleaned_stream, f"{work}/hourly", f"{work}/hourly_checkpoint").awaitTermination()
     return spark.read.parquet(f"{work}/hourly")
+
+
+def stream_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The rejects table the ingest stream keeps: each rejected log position once, with its reason."""
+    work = work_folder(spark, "stream_rejects")
+    streams.ingest(
+        _record_stream(spark, folder), f"{work}/documents", f"{work}/rejects", f"{work}/checkpoint"
+    ).awaitTermination()
+    return spark.read.parquet(f"{work}/rejects").select("partition", "offset", "reason", "value")
