@@ -36,6 +36,12 @@ ODD_ROWS = [
     "flatten_payload",
     "stream_ingest",
     "stream_clean",
+    "message_rejects",
+    "landing_export",
+    "distinct_cities",
+    "freshness",
+    "last_rows",
+    "clean_standard",
 ]
 
 

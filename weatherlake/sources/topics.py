@@ -91,6 +91,5 @@ def publish(records: DataFrame, target: str, topic: str, fmt: str = "parquet", o
 
 def unkeyed(values: DataFrame, value: str = "value") -> DataFrame:
     """Records with no key, as producers of observations send them."""
-    return values.select(F.lit(None).cast("binary").alias("key"), F.col(value).alias("value"), *[
-        c for c in values.columns if c != value
-    ])
+    rest = [c for c in values.columns if c != value]
+    return values.select(F.lit(None).cast("binary").alias("key"), F.col(value).alias("value"), *rest)
