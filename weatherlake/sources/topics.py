@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weatherlake.operators.lookups import bounded_broadcast
 from weatherlake.schemas import TOPIC_RECORD_SCHEMA
 
 
@@ -54,7 +55,7 @@ def _after_current_end(
     spark: SparkSession, stream: DataFrame, source: str, topic: str, fmt: str
 ) -> DataFrame:
     # One row per topic partition: the last offset present now.  The table has
-    # as many rows as the topic has partitions, so it is broadcast.
+    # as many rows as the topic has partitions; it is broadcast after a size check.
     ends = (
         spark.read.format(fmt)
         .schema(TOPIC_RECORD_SCHEMA)
@@ -63,7 +64,7 @@ def _after_current_end(
         .groupBy("partition")
         .agg(F.max("offset").alias("__end"))
     )
-    joined = stream.join(F.broadcast(ends), "partition", "left")
+    joined = stream.join(bounded_broadcast(ends), "partition", "left")
     kept = joined.where(F.col("__end").isNull() | (F.col("offset") > F.col("__end")))
     return kept.select(*TOPIC_RECORD_SCHEMA.fieldNames())
 
