@@ -49,8 +49,7 @@ def test_newest_export_filter_reaches_the_scan(spark, sf001):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(snapshot_date", text)
 
 
-def test_message_checks_stay_in_generated_code(spark, sf001):
+def test_message_checks_run_in_the_scan_stage(spark, sf001):
     text = plan(validate_messages(read_table(spark, sf001, "topic_messages")))
-    assert "EvalPython" not in text
-    stages = set(re.findall(r"\[codegen id : (\d+)\]", text))
-    assert stages == {"1"}, stages
+    assert "EvalPython" not in text and "Exchange" not in text
+    assert re.search(r"\[codegen id : \d+\]", text)

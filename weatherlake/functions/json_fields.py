@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from weatherlake.functions.clock import parse_clock
 from weatherlake.schemas import FIELD_KINDS, FIELD_TYPES
@@ -67,6 +68,24 @@ def _kind_ok(k: Column, expected: str) -> Column:
     raise ValueError(f"unknown kind {expected}")
 
 
+def _typed_schema(sources: dict[str, str]) -> StructType:
+    """A ``from_json`` schema with each field at its path; clock fields are read as text."""
+    tree: dict = {}
+    for name, p in sources.items():
+        *parents, leaf = p.split(".")
+        node = tree
+        for part in parents:
+            node = node.setdefault(part, {})
+        node[leaf] = StringType() if FIELD_KINDS[name] == "clock" else FIELD_TYPES[name]
+
+    def build(node: dict) -> StructType:
+        return StructType(
+            [StructField(k, build(t) if isinstance(t, dict) else t) for k, t in node.items()]
+        )
+
+    return build(tree)
+
+
 def with_typed_fields(
     df: DataFrame,
     v: str,
@@ -74,13 +93,17 @@ def with_typed_fields(
     prefix: str = "__",
     is_object: Column | None = None,
     fence_input: bool = True,
+    text: str | None = None,
 ) -> DataFrame:
     """Adds typed observation fields read from the VARIANT column ``v``.
 
     ``sources`` maps each output field (a key of ``FIELD_KINDS``) to its
     JSON path below the root, e.g. ``{"temp": "main.temp"}``.  When paths
     are nested, ``is_object`` must tell whether ``v`` is a JSON object (for
-    example from the first character of its text).  Added columns:
+    example from the first character of its text).  When the JSON ``text``
+    column is given, values are read by ``from_json`` with a typed schema,
+    which is cheaper than casting each variant; kinds still come from the
+    variant, and a value is used only when its kind is right.  Added columns:
 
     * ``<prefix>object``: ``v`` is a JSON object;
     * ``<prefix>has_<f>``: the path is present (a null value counts);
@@ -109,13 +132,21 @@ def with_typed_fields(
     df = df.withColumn(s, as_struct)
     kinds = {f"{prefix}kind_{n}": kind(F.col(f"{s}.`{n}`")) for n in names}
     df = df.withColumns(kinds)
+    if text is not None:
+        parsed = f"{prefix}json"
+        df = df.withColumn(parsed, F.from_json(F.col(text), _typed_schema(sources)))
+
+        def value(n: str) -> Column:
+            return F.col(".".join([parsed, *(f"`{p}`" for p in sources[n].split("."))]))
+    else:
+
+        def value(n: str) -> Column:
+            if FIELD_KINDS[n] == "clock":
+                return F.try_variant_get(F.col(f"{s}.`{n}`"), "$", "string")
+            return F.col(f"{s}.`{n}`").try_cast(FIELD_TYPES[n])
+
     clock = [n for n in names if FIELD_KINDS[n] == "clock"]
-    df = df.withColumns(
-        {
-            f"{prefix}clock_{n}": parse_clock(F.try_variant_get(F.col(f"{s}.`{n}`"), "$", "string"))
-            for n in clock
-        }
-    )
+    df = df.withColumns({f"{prefix}clock_{n}": parse_clock(value(n)) for n in clock})
     added: dict[str, Column] = {f"{prefix}object": F.col(s).isNotNull()}
     for n in names:
         k = F.col(f"{prefix}kind_{n}")
@@ -124,7 +155,7 @@ def with_typed_fields(
             ok = ok & F.col(f"{prefix}clock_{n}").isNotNull()
             read = F.col(f"{prefix}clock_{n}")
         else:
-            read = F.col(f"{s}.`{n}`").try_cast(FIELD_TYPES[n])
+            read = value(n)
         added[f"{prefix}has_{n}"] = F.col(f"{s}.`{n}`").isNotNull()
         added[f"{prefix}bad_{n}"] = k.isNotNull() & (k != F.lit("VOID")) & ~ok
         added[n] = F.when(ok, read)

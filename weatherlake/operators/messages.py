@@ -52,7 +52,7 @@ def checked_fields(records: DataFrame) -> DataFrame:
     """Topic records plus ``__text``, the per-field checks and the typed fields (see ``with_typed_fields``)."""
     parsed = records.withColumn("__text", message_text("value"))
     parsed = parsed.withColumn("__v", jf.parse_json_text(F.col("__text")))
-    return jf.with_typed_fields(parsed, "__v", {k: k for k in MESSAGE_FIELDS})
+    return jf.with_typed_fields(parsed, "__v", {k: k for k in MESSAGE_FIELDS}, text="__text")
 
 
 def _reason() -> Column:
@@ -163,7 +163,7 @@ def flattened_replies(replies: DataFrame) -> DataFrame:
     """
     parsed = replies.withColumn("__v", jf.parse_json_text(F.col("body")))
     is_object = jf.top_kind(F.col("body")) == F.lit("{")
-    checked = jf.with_typed_fields(parsed, "__v", REPLY_PATHS, is_object=is_object)
+    checked = jf.with_typed_fields(parsed, "__v", REPLY_PATHS, is_object=is_object, text="body")
     missing = _any([~F.col(f"__has_{k}") for k in REPLY_PATHS])
     reason = F.when(~F.col("__object"), F.lit("malformed")).when(missing, F.lit("missing_key"))
     return checked.select(
