@@ -25,6 +25,8 @@ def test_extract_id_forms(spark):
     ]
     got = [r[0] for r in spark.createDataFrame(rows, "s string").select(extract_id("s")).collect()]
     assert got == [hex_id, hex_id, "bf558c72056cdf4ccc0a1b0a", None, None, None]
+    quoted = spark.createDataFrame(rows[:1], "s string").select(extract_id("s", keep_quotes=True)).first()[0]
+    assert quoted == f'"{hex_id}"'
 
 
 def test_conversions_round_half_away_from_zero(spark):

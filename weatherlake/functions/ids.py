@@ -14,13 +14,18 @@ OBJECT_ID_TEXT = r'^\{\s*"\$oid"\s*:\s*"([0-9a-fA-F]{24})"\s*\}$'
 BARE_OBJECT_ID = r"^[0-9a-fA-F]{24}$"
 
 
-def extract_id(c: Column | str) -> Column:
-    """The bare 24-hex object id inside a raw ``_id``, or NULL when there is none."""
+def extract_id(c: Column | str, keep_quotes: bool = False) -> Column:
+    """The bare 24-hex object id inside a raw ``_id``, or NULL when there is none.
+
+    ``keep_quotes=True`` returns the id wrapped in double quotes, the form
+    older cleaned datasets hold.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return (
+    bare = (
         F.when(col.rlike(OBJECT_ID_TEXT), F.regexp_extract(col, OBJECT_ID_TEXT, 1))
         .when(col.rlike(BARE_OBJECT_ID), col)
     )
+    return F.concat(F.lit('"'), bare, F.lit('"')) if keep_quotes else bare
 
 
 def replay_safe_id(topic: Column | str, partition: Column | str, offset: Column | str) -> Column:
