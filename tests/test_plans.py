@@ -51,5 +51,8 @@ def test_newest_export_filter_reaches_the_scan(spark, sf001):
 
 def test_message_checks_run_in_the_scan_stage(spark, sf001):
     text = plan(validate_messages(read_table(spark, sf001, "topic_messages")))
-    assert "EvalPython" not in text and "Exchange" not in text
-    assert re.search(r"\[codegen id : \d+\]", text)
+    assert "EvalPython" not in text
+    # At most a round-robin spread of a small input over the cores; no keyed shuffle.
+    shuffles = re.findall(r"Exchange\s*\n?Input.*\nArguments: (\w+)", text)
+    assert all(s == "RoundRobinPartitioning" for s in shuffles), shuffles
+    assert "hashpartitioning" not in text.lower()

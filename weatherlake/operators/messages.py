@@ -24,6 +24,7 @@ from weatherlake.functions import json_fields as jf
 from weatherlake.functions.clock import whole_second
 from weatherlake.functions.ids import replay_safe_id
 from weatherlake.functions.text import message_text
+from weatherlake.operators.partitioning import spread_for_cpu
 from weatherlake.schemas import CLOCK_FORMAT, MESSAGE_FIELDS, REJECT_REASONS
 
 POSITION = ["topic", "partition", "offset"]
@@ -50,7 +51,7 @@ def _any(cols: list[Column]) -> Column:
 
 def checked_fields(records: DataFrame) -> DataFrame:
     """Topic records plus ``__text``, the per-field checks and the typed fields (see ``with_typed_fields``)."""
-    parsed = records.withColumn("__text", message_text("value"))
+    parsed = spread_for_cpu(records).withColumn("__text", message_text("value"))
     parsed = parsed.withColumn("__v", jf.parse_json_text(F.col("__text")))
     return jf.with_typed_fields(parsed, "__v", {k: k for k in MESSAGE_FIELDS}, text="__text")
 
@@ -161,7 +162,7 @@ def flattened_replies(replies: DataFrame) -> DataFrame:
     object, and ``missing_key`` otherwise.  ``created_at`` is the fetch time
     truncated to the whole second.
     """
-    parsed = replies.withColumn("__v", jf.parse_json_text(F.col("body")))
+    parsed = spread_for_cpu(replies).withColumn("__v", jf.parse_json_text(F.col("body")))
     is_object = jf.top_kind(F.col("body")) == F.lit("{")
     checked = jf.with_typed_fields(parsed, "__v", REPLY_PATHS, is_object=is_object, text="body")
     missing = _any([~F.col(f"__has_{k}") for k in REPLY_PATHS])

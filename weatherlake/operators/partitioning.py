@@ -1,0 +1,25 @@
+"""Spreading CPU-heavy row work over the cluster's cores.
+
+Parsing JSON text costs far more per row than scanning it.  A small input
+stored as one file with one row group is read as a single split, so the
+whole parse would run in one task.  Inputs that already have at least one
+split per core are left as they are: for large data this adds no shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """``df`` round-robin repartitioned over the session's cores when it has fewer partitions.
+
+    Streaming DataFrames are returned unchanged; their micro-batches follow
+    the source's own partitioning.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from weatherlake.functions import json_fields as jf
 from weatherlake.functions.ids import OBJECT_ID_TEXT
+from weatherlake.operators.partitioning import spread_for_cpu
 from weatherlake.schemas import RAW_COLUMNS, STORED_DOC_SCHEMA
 from weatherlake.sources import lake
 
@@ -41,7 +42,7 @@ def scan_lines(lines: DataFrame, name: str = "landing_scan") -> tuple[DataFrame,
     ``Observation`` once an action has run, with no extra pass over the data.
     """
     observation = Observation(name)
-    parsed = lines.select(
+    parsed = spread_for_cpu(lines).select(
         "snapshot_date",
         jf.parse_json_text(F.col("line")).alias("__v"),
         jf.top_kind(F.col("line")).alias("__k"),
