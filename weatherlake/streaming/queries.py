@@ -23,8 +23,8 @@ from weatherlake.functions.ids import replay_safe_id
 from weatherlake.functions.stats import mean_from_sums, scaled_sum
 from weatherlake.functions.text import message_text, space_tokens
 from weatherlake.operators.aggregates import MEASURES, SCALE
-from weatherlake.operators.lookups import bounded_broadcast
 from weatherlake.operators.messages import classified, to_documents
+from weatherlake.operators.partitioning import spread_for_cpu
 from weatherlake.operators.shapes import standard_shape
 from weatherlake.schemas import RAW_COLUMNS
 from weatherlake.sources.documents import append_new
@@ -130,17 +130,22 @@ def ingest(
     Documents get the replay-safe ``_id`` of their log position; both
     tables are created on first write and hold each position once.
     """
-    checked = classified(records)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        accepted = batch.where(F.col("reason") == F.lit("accepted"))
-        append_new(to_documents(accepted), documents, "partition", "offset")
-        rejected = batch.where(F.col("reason") != F.lit("accepted")).select(
-            "partition", "offset", "reason", F.col("__text").alias("value")
-        )
-        append_new(rejected, rejects, "partition", "offset")
-
-    writer = checked.writeStream.outputMode("append").foreachBatch(_persisted(write))
+        # Classify the micro-batch as a static frame, spread over the cores when
+        # it arrives in fewer partitions (a topic with few partitions).
+        checked = classified(spread_for_cpu(batch)).persist()
+        try:
+            accepted = checked.where(F.col("reason") == F.lit("accepted"))
+            append_new(to_documents(accepted), documents, "partition", "offset")
+            rejected = checked.where(F.col("reason") != F.lit("accepted")).select(
+                "partition", "offset", "reason", F.col("__text").alias("value")
+            )
+            append_new(rejected, rejects, "partition", "offset")
+        finally:
+            checked.unpersist()
+
+    writer = records.writeStream.outputMode("append").foreachBatch(write)
     return _start(writer, checkpoint, available_now, None)
 
 
@@ -158,21 +163,22 @@ def clean(
     appended once per log position; the table also keeps ``partition`` and
     ``offset`` so replays can be recognised.
     """
-    cities = bounded_broadcast(cities)
-    countries = bounded_broadcast(countries)
-    checked = classified(records).where(F.col("reason") == F.lit("accepted"))
-    raw = checked.select(
-        replay_safe_id("topic", "partition", "offset").alias("_id"),
-        "partition",
-        "offset",
-        *RAW_COLUMNS[1:],
-    )
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        rows = standard_shape(batch, cities, countries, extra=("partition", "offset"))
-        append_new(rows, target, "partition", "offset")
+        checked = classified(spread_for_cpu(batch)).where(F.col("reason") == F.lit("accepted"))
+        raw = checked.select(
+            replay_safe_id("topic", "partition", "offset").alias("_id"),
+            "partition",
+            "offset",
+            *RAW_COLUMNS[1:],
+        ).persist()
+        try:
+            rows = standard_shape(raw, cities, countries, extra=("partition", "offset"))
+            append_new(rows, target, "partition", "offset")
+        finally:
+            raw.unpersist()
 
-    writer = raw.writeStream.outputMode("append").foreachBatch(_persisted(write))
+    writer = records.writeStream.outputMode("append").foreachBatch(write)
     return _start(writer, checkpoint, available_now, None)
 
 
