@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -98,8 +99,20 @@ def test_hourly_means_stream_equals_batch(spark, scratch, topic_dir, sf0001):
     assert spark.read.parquet(cleansed).select(*STANDARD_COLUMNS).count() == accepted.count()
 
 
-def test_starting_at_latest_skips_present_records(spark, scratch, topic_dir):
-    out = f"{scratch}/out"
-    latest = topics.read_topic_stream(spark, topic_dir, TOPIC, starting="latest")
-    streams.topic_capture(latest, out, f"{scratch}/ckpt").awaitTermination()
+def test_starting_at_latest_reads_only_later_records(spark, scratch, topic_dir):
+    out, ckpt, start = f"{scratch}/out", f"{scratch}/ckpt", f"{scratch}/start"
+
+    def run():
+        latest = topics.read_topic_stream(spark, topic_dir, TOPIC, starting="latest", start_offsets=start)
+        streams.topic_capture(latest, out, ckpt).awaitTermination()
+
+    run()
     assert not os.path.exists(out) or spark.read.parquet(out).count() == 0
+    # Records that arrive after the start: the same messages at later offsets.
+    later = pq.read_table(os.path.join(topic_dir, "part-0.parquet"))
+    shifted = later.set_column(
+        later.schema.get_field_index("offset"), "offset", pc.add(later.column("offset"), 10**9)
+    )
+    pq.write_table(shifted, os.path.join(topic_dir, "part-later.parquet"))
+    run()
+    assert spark.read.parquet(out).count() == later.num_rows

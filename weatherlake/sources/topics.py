@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherlake.operators.lookups import bounded_broadcast
 from weatherlake.schemas import TOPIC_RECORD_SCHEMA
+from weatherlake.sources import lake
 
 
 def read_topic_stream(
@@ -23,13 +23,17 @@ def read_topic_stream(
     starting: str = "earliest",
     fmt: str = "parquet",
     options: dict | None = None,
+    start_offsets: str | None = None,
 ) -> DataFrame:
     """A streaming DataFrame of ``topic``'s records with the Kafka source's columns.
 
-    For Kafka, ``source`` is the bootstrap servers.  For files, ``source``
-    is a folder or glob of record files; other topics in them are filtered
-    out, and ``starting="latest"`` skips every record already present when
-    the query is defined (only later records are read).
+    For Kafka, ``source`` is the bootstrap servers; Kafka keeps the starting
+    offsets in the query's checkpoint.  For files, ``source`` is a folder or
+    glob of record files and other topics in them are filtered out.
+    ``starting="latest"`` then skips every record present when the query
+    first starts: the last offset of each topic partition is recorded once
+    at ``start_offsets`` (a folder beside the checkpoint), and a restart
+    reads it back, so records that arrived after the first start are kept.
     """
     opts = dict(options or {})
     if fmt == "kafka":
@@ -47,26 +51,32 @@ def read_topic_stream(
         spark.readStream.format(fmt).schema(TOPIC_RECORD_SCHEMA).options(**opts).load(source)
     ).where(F.col("topic") == F.lit(topic))
     if starting == "latest":
-        stream = _after_current_end(spark, stream, source, topic, fmt)
+        if start_offsets is None:
+            raise ValueError("starting='latest' on a file topic needs start_offsets")
+        stream = _after_start(spark, stream, source, topic, fmt, start_offsets)
     return stream
 
 
-def _after_current_end(
-    spark: SparkSession, stream: DataFrame, source: str, topic: str, fmt: str
+def _after_start(
+    spark: SparkSession, stream: DataFrame, source: str, topic: str, fmt: str, store: str
 ) -> DataFrame:
-    # One row per topic partition: the last offset present now.  The table has
-    # as many rows as the topic has partitions; it is broadcast after a size check.
-    ends = (
-        spark.read.format(fmt)
-        .schema(TOPIC_RECORD_SCHEMA)
-        .load(source)
-        .where(F.col("topic") == F.lit(topic))
-        .groupBy("partition")
-        .agg(F.max("offset").alias("__end"))
-    )
-    joined = stream.join(bounded_broadcast(ends), "partition", "left")
-    kept = joined.where(F.col("__end").isNull() | (F.col("offset") > F.col("__end")))
-    return kept.select(*TOPIC_RECORD_SCHEMA.fieldNames())
+    """Records after the last offset each topic partition had when the query first started."""
+    if not lake.exists(spark, store):
+        ends = (
+            spark.read.format(fmt)
+            .schema(TOPIC_RECORD_SCHEMA)
+            .load(source)
+            .where(F.col("topic") == F.lit(topic))
+            .groupBy("partition")
+            .agg(F.max("offset").alias("end"))
+        )
+        ends.write.mode("errorifexists").parquet(store)
+    # One row per topic partition, so the whole table is a small literal map.
+    pairs = spark.read.parquet(store).collect()
+    if not pairs:
+        return stream
+    ends_map = F.create_map(*[F.lit(x) for r in pairs for x in (r["partition"], r["end"])])
+    return stream.where(F.col("offset") > F.coalesce(ends_map[F.col("partition")], F.lit(-1)))
 
 
 def publish(records: DataFrame, target: str, topic: str, fmt: str = "parquet", options: dict | None = None) -> None:
