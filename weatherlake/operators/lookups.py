@@ -49,11 +49,18 @@ def country_dimension(countries: DataFrame) -> DataFrame:
     )
 
 
-def join_dimensions(df: DataFrame, cities: DataFrame, countries: DataFrame) -> DataFrame:
-    """Adds ``city`` (from ``city_id``) and ``__country_name`` (from the exact ``country`` code)."""
+def join_dimensions(df: DataFrame, cities: DataFrame, countries: DataFrame | None) -> DataFrame:
+    """Adds ``city`` (from ``city_id``) and ``__country_name`` (from the exact ``country`` code).
+
+    With ``countries=None`` the country lookup is skipped and ``__country_name``
+    is NULL: Spark keeps an unused left join, so callers that never read the
+    country name save one lookup per row.
+    """
     towns = town_dimension(cities)
-    names = country_dimension(countries)
     joined = df.join(towns, df["city_id"] == towns["__city_key"], "left")
+    if countries is None:
+        return joined.withColumn("__country_name", F.lit(None).cast("string"))
+    names = country_dimension(countries)
     return joined.join(names, joined["country"] == names["__country_key"], "left")
 
 

@@ -38,7 +38,9 @@ def _docs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataF
 
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
-    return rd.standard_readings(*_docs(spark, folder))
+    # Only aggregates use these readings, and none of them reads the country name.
+    docs, cities, _ = _docs(spark, folder)
+    return rd.report_readings(docs, cities)
 
 
 def _hourly(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +48,8 @@ def _hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _wide(spark: SparkSession, folder: str) -> DataFrame:
-    return rd.wide_documents(*_docs(spark, folder))
+    docs, cities, _ = _docs(spark, folder)
+    return rd.report_wide(docs, cities)
 
 
 def default_town(spark: SparkSession, folder: str) -> str:
@@ -112,7 +115,7 @@ def project_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def project_wide(spark: SparkSession, folder: str) -> DataFrame:
-    return _wide(spark, folder)
+    return rd.wide_documents(*_docs(spark, folder))
 
 
 def project_serving(spark: SparkSession, folder: str) -> DataFrame:

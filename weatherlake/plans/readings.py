@@ -27,3 +27,17 @@ def standard_readings(stored_docs: DataFrame, cities: DataFrame, countries: Data
 def wide_documents(stored_docs: DataFrame, cities: DataFrame, countries: DataFrame) -> DataFrame:
     """Stored documents in the 20-column wide shape."""
     return wide_shape(typed_documents(stored_docs), cities, countries)
+
+
+def report_readings(stored_docs: DataFrame, cities: DataFrame) -> DataFrame:
+    """Readings for the aggregate reports, which never read the country name.
+
+    Same rows and values as ``standard_readings`` except that ``country``
+    is left NULL, which saves the country lookup on every reading.
+    """
+    return with_date(standard_shape(typed_documents(stored_docs), cities, None))
+
+
+def report_wide(stored_docs: DataFrame, cities: DataFrame) -> DataFrame:
+    """The wide shape for the per-town, day and hour reports, with ``country`` left NULL."""
+    return wide_shape(typed_documents(stored_docs), cities, None)
