@@ -18,6 +18,28 @@ TABLES = [
 ]
 
 
+# DuckDB's name for each Spark type the jobs return.
+DUCKDB_TYPES = {
+    "int": "INTEGER",
+    "bigint": "BIGINT",
+    "double": "DOUBLE",
+    "string": "VARCHAR",
+    "date": "DATE",
+    "timestamp_ntz": "TIMESTAMP",
+    "timestamp": "TIMESTAMP WITH TIME ZONE",
+    "binary": "BLOB",
+}
+
+
+def duckdb_types(sql: str, folder: str) -> list[str]:
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return [str(d[1]) for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
+
+
 def run_duckdb(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

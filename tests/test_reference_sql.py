@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.compare import assert_same_rows, run_duckdb
+from tests.compare import DUCKDB_TYPES, assert_same_rows, duckdb_types, run_duckdb
 from weatherlake.plans import jobs, pipelines
 from weatherlake.plans.reference_sql import available, reference_sql
 
@@ -21,6 +21,8 @@ def test_job_matches_reference_sql(spark, sf001, name):
     df = job(name)(spark, sf001)
     cols, want = run_duckdb(reference_sql(name), sf001)
     assert df.columns == cols, f"{name}: columns {df.columns} != {cols}"
+    spark_types = [DUCKDB_TYPES[f.dataType.simpleString()] for f in df.schema.fields]
+    assert spark_types == duckdb_types(reference_sql(name), sf001), name
     assert_same_rows(df.collect(), want, ordered=name in ORDERED, label=name)
 
 

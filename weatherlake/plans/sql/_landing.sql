@@ -40,7 +40,7 @@ landing_standard AS (
         c.city_name AS city,
         round((n.temp::DECIMAL(18,6) - 273.15) * 1.8 + 32, 2)::DOUBLE AS temp_F,
         round(n.temp::DECIMAL(18,6) - 273.15, 2)::DOUBLE AS temp_C,
-        hour(n.created_at) AS hour
+        hour(n.created_at)::INTEGER AS hour
     FROM landing_newest n
     LEFT JOIN cities c ON n.city_id = c.city_id
     LEFT JOIN countries k ON n.country = k.country_code

@@ -79,7 +79,7 @@ stream_clean_rows AS (
         c.city_name AS city,
         round((p.f_temp::DECIMAL(18,6) - 273.15) * 1.8 + 32, 2)::DOUBLE AS temp_F,
         round(p.f_temp::DECIMAL(18,6) - 273.15, 2)::DOUBLE AS temp_C,
-        hour(p.f_created_at) AS hour
+        hour(p.f_created_at)::INTEGER AS hour
     FROM msg_positions p
     LEFT JOIN cities c ON p.f_city_id = c.city_id
     LEFT JOIN countries k ON p.f_country = k.country_code

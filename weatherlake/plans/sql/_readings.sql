@@ -16,7 +16,7 @@ standard_docs AS (
         p.temp, p.max_temp, p.min_temp, p.feels_like, p.humidity, p.id, c.city_name AS city,
         round((p.temp::DECIMAL(18,6) - 273.15) * 1.8 + 32, 2)::DOUBLE AS temp_F,
         round(p.temp::DECIMAL(18,6) - 273.15, 2)::DOUBLE AS temp_C,
-        hour(p.created_at) AS hour
+        hour(p.created_at)::INTEGER AS hour
     FROM parsed_docs p
     LEFT JOIN cities c ON p.city_id = c.city_id
     LEFT JOIN countries k ON p.country = k.country_code
@@ -26,8 +26,8 @@ readings AS (
 ),
 wide_docs AS (
     SELECT
-        p.id, p.created_at, month(p.created_at) AS month, day(p.created_at) AS day,
-        hour(p.created_at) AS hour, p.city_id, c.city_name AS city, k.country_name AS country,
+        p.id, p.created_at, month(p.created_at)::INTEGER AS month, day(p.created_at)::INTEGER AS day,
+        hour(p.created_at)::INTEGER AS hour, p.city_id, c.city_name AS city, k.country_name AS country,
         p.lat, p.lon, p.humidity,
         round((p.min_temp::DECIMAL(18,6) - 273.15) * 1.8 + 32, 2)::DOUBLE AS min_temp_F,
         round((p.temp::DECIMAL(18,6) - 273.15) * 1.8 + 32, 2)::DOUBLE AS temp_F,

@@ -1,2 +1,2 @@
 -- Month, day of month and hour of every stored reading.
-SELECT _id, created_at, month(created_at) AS month, day(created_at) AS day, hour(created_at) AS hour FROM parsed_docs
+SELECT _id, created_at, month(created_at)::INTEGER AS month, day(created_at)::INTEGER AS day, hour(created_at)::INTEGER AS hour FROM parsed_docs
