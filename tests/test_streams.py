@@ -116,3 +116,26 @@ def test_starting_at_latest_reads_only_later_records(spark, scratch, topic_dir):
     pq.write_table(shifted, os.path.join(topic_dir, "part-later.parquet"))
     run()
     assert spark.read.parquet(out).count() == later.num_rows
+
+
+def test_clean_stream_survives_restart_with_replays(spark, scratch, topic_dir, sf0001):
+    cities, countries = read_table(spark, sf0001, "cities"), read_table(spark, sf0001, "countries")
+    out, ckpt = f"{scratch}/cleansed", f"{scratch}/ckpt"
+    streams.clean(stream(spark, topic_dir), cities, countries, out, ckpt).awaitTermination()
+    add_replayed_file(topic_dir, sf0001)
+    streams.clean(stream(spark, topic_dir), cities, countries, out, ckpt).awaitTermination()
+    got = spark.read.parquet(out)
+    accepted = messages.classified(read_table(spark, sf0001, "topic_messages")).where("reason = 'accepted'")
+    assert got.count() == accepted.select("partition", "offset").distinct().count()
+    assert got.select("id").distinct().count() == got.count()
+
+
+def test_word_count_counts_every_row_across_restarts(spark, scratch, topic_dir, sf0001):
+    out, ckpt = f"{scratch}/counts", f"{scratch}/ckpt"
+    streams.word_count(stream(spark, topic_dir), out, ckpt).awaitTermination()
+    add_replayed_file(topic_dir, sf0001)
+    streams.word_count(stream(spark, topic_dir), out, ckpt).awaitTermination()
+    every_file = spark.read.schema(read_table(spark, sf0001, "topic_messages").schema).parquet(topic_dir)
+    want = every_file.select(F.explode(space_tokens(message_text("value"))).alias("word")).groupBy("word").count()
+    got = spark.read.parquet(out)
+    assert got.count() == want.count() and got.subtract(want).count() == 0
