@@ -121,14 +121,10 @@ def read_exported_documents(spark: SparkSession, root: str, run_date: dt.date |
     ``_id`` is the compact JSON text ``{"$oid":"<hex>"}`` for object ids and
     the stored string otherwise.
     """
-    lines = read_landing_lines(spark, root, run_date)
-    v = F.try_parse_json(F.col("line"))
-    id_value = jf.field(v, "_id")
-    id_text = F.when(jf.kind(id_value).startswith("OBJECT"), F.to_json(id_value)).otherwise(
-        F.try_variant_get(id_value, "$", "string")
-    )
-    cols = [F.col("snapshot_date"), id_text.alias("_id")]
-    for f in STORED_DOC_SCHEMA.fields[1:]:
-        cols.append(F.try_variant_get(v, f"$.{f.name}", f.dataType.simpleString()).alias(f.name))
-    return lines.select(*cols)
+    # The export wrote every field with its stored type, so one typed from_json
+    # reads it back; a text field holding an object (the _id) comes back as
+    # that object's compact JSON text.
+    lines = spread_for_cpu(read_landing_lines(spark, root, run_date))
+    doc = F.from_json(F.col("line"), STORED_DOC_SCHEMA).alias("__doc")
+    return lines.select("snapshot_date", doc).select("snapshot_date", "__doc.*")
 
