@@ -14,6 +14,7 @@ from weatherlake.functions.text import space_tokens
 
 
 def test_extract_id_forms(spark):
+    # Made-up document ids in each stored form.
     hex_id = "65e10cc300ea1d88e32a0928"
     rows = [
         (f'{{"$oid": "{hex_id}"}}',),
