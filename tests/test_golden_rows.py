@@ -100,3 +100,32 @@ def test_bootstrap_band_repeats_and_brackets_the_mean(hourly):
     assert berlin["n"] == 2 and berlin["band_low"] <= berlin["temp_C"] <= berlin["band_high"]
     paris = first[("Paris", 23)]
     assert paris["band_low"] == paris["band_high"] == paris["temp_C"]
+
+
+def test_day_of_month_merges_months_but_dates_do_not(spark):
+    from pyspark.sql import Row
+
+    from weatherlake.plans.readings import wide_documents
+    from weatherlake.schemas import STORED_DOC_SCHEMA
+
+    # Two made-up Berlin readings at the same hour on 12 January and 12 February.
+    base = golden_docs(spark).first().asDict()
+    rows = [
+        Row(**{**base, "_id": "obs-a", "created_at": "2022-01-12 10:05:00"}),
+        Row(**{**base, "_id": "obs-b", "created_at": "2022-02-12 10:15:00"}),
+    ]
+    docs = spark.createDataFrame(rows, STORED_DOC_SCHEMA)
+    by_day = aggregates.city_day_hour_means(wide_documents(docs, towns(spark), countries(spark)))
+    assert by_day.count() == 1
+    hourly = aggregates.hourly_means(standard_readings(docs, towns(spark), countries(spark)))
+    assert hourly.count() == 2
+
+
+def test_sql_views_are_registered(spark, sf0001):
+    from weatherlake.plans import jobs
+
+    rows = jobs.sql_views(spark, sf0001).count()
+    assert spark.catalog.tableExists("mean_temp_by_city_and_day")
+    assert spark.catalog.tableExists("mean_temp_by_city_day_and_hour")
+    assert spark.sql("SELECT * FROM mean_temp_by_city_and_day").count() > 0
+    assert rows == spark.sql("SELECT * FROM mean_temp_by_city_day_and_hour").count()

@@ -82,3 +82,20 @@ def test_landing_scan_types_fields_one_by_one(spark):
     second = rows["obs-2"]
     assert second["city_id"] is None and second["created_at"] == dt.datetime(2024, 3, 1, 0, 1, 23)
     assert observation.get["unreadable_lines"] == 2
+
+
+def test_refresh_covers_a_document_stored_just_before_it(spark, scratch):
+    from pyspark.sql import Row
+
+    from tests.fixtures import countries, towns
+    from weatherlake.plans.cleaning import refresh_reports
+    from weatherlake.schemas import STORED_DOC_SCHEMA
+
+    docs = golden_docs(spark)
+    # A made-up reading stored right before the refresh, in an hour no other reading has.
+    late = Row(**{**docs.first().asDict(), "_id": "obs-late", "created_at": "2022-01-13 07:00:00"})
+    with_late = docs.union(spark.createDataFrame([late], STORED_DOC_SCHEMA))
+    paths = refresh_reports(with_late, towns(spark), countries(spark), scratch, "2024-03-29")
+    report = spark.read.parquet(paths["trusted"])
+    assert report.where("date = DATE'2022-01-13' AND hour = 7 AND city = 'Berlin'").count() == 1
+    assert spark.read.parquet(paths["serving"]).count() == with_late.count()
