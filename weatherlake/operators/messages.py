@@ -106,7 +106,9 @@ def message_rejects(records: DataFrame) -> DataFrame:
 
 def reject_summary(records: DataFrame) -> DataFrame:
     """Count of distinct log positions per outcome; all four outcomes always appear."""
-    outcomes = replay_dedup(classified(records).select(*POSITION, "reason"))
+    # Copies at one position are equal, so de-duplicating the (position, outcome)
+    # pairs is a plain hash aggregate with no per-group buffer.
+    outcomes = classified(records).select(*POSITION, "reason").distinct()
     counts = outcomes.agg(
         *[F.count_if(F.col("reason") == F.lit(o)).alias(o) for o in OUTCOMES]
     )
