@@ -1,7 +1,7 @@
 """Chart and map tables, named SQL views and the resampled band.
 
-These are the tables behind the notebook's and dashboard's charts; drawing
-is left to the caller, which receives small aggregated DataFrames.
+These are the tables behind the dashboard's charts and map; drawing is
+left to the caller, which receives small aggregated DataFrames.
 """
 
 from __future__ import annotations
