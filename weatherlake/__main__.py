@@ -35,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name, e.g. hourly_means")
     parser.add_argument("tables", nargs="?", help="folder holding <table>.parquet inputs")
     parser.add_argument("output", nargs="?", help="folder to write the result to")
+    parser.add_argument("--work", help="folder of a stream job's tables and checkpoint; reuse it to resume")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     found = available_jobs()
@@ -46,7 +47,8 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"weatherlake-{args.job}").getOrCreate()
-    found[args.job](spark, args.tables).write.mode("overwrite").parquet(args.output)
+    options = {"work": args.work} if args.work else {}
+    found[args.job](spark, args.tables, **options).write.mode("overwrite").parquet(args.output)
     return 0
 
 

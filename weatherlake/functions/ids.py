@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-OBJECT_ID_TEXT = r'^\{\s*"\$oid"\s*:\s*"([0-9a-fA-F]{24})"\s*\}$'
-BARE_OBJECT_ID = r"^[0-9a-fA-F]{24}$"
+OBJECT_ID_TEXT = r'^\{\s*"\$oid"\s*:\s*"([0-9a-fA-F]{24})"\s*\}\z'
+BARE_OBJECT_ID = r"^[0-9a-fA-F]{24}\z"
 
 
 def extract_id(c: Column | str, keep_quotes: bool = False) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from weatherlake.functions.clock import parse_clock
 from weatherlake.schemas import FIELD_KINDS, FIELD_TYPES
 
+_END_MARK = "end of text 5d0c6f0e"
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -35,12 +36,16 @@ def fence(df: DataFrame) -> DataFrame:
 def parse_json_text(text: Column) -> Column:
     """VARIANT of a JSON document, NULL when the text is not one whole JSON value.
 
-    ``try_parse_json`` stops after the first value, so text that continues
-    after a closing brace or bracket (``{"a": 1} junk``) is rejected here.
+    ``try_parse_json`` stops after the first value, so the text is parsed as
+    the first element of an array that ends with a mark.  Text that goes on
+    after its first value (``{"a": 1} junk``) then breaks the array or moves
+    the mark.
     """
-    trimmed = F.regexp_replace(text, r"\s+$", "")
-    ends_cleanly = ~trimmed.rlike(r"^\s*[\[{]") | trimmed.rlike(r"[\]}]$")
-    return F.when(ends_cleanly, F.try_parse_json(text))
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    whole = lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "string") == F.lit(_END_MARK), F.try_variant_get(v, "$[0]", "variant")
+    )
+    return F.get(F.transform(F.array(parsed), whole), F.lit(0))  # parsed once, used twice
 
 
 def top_kind(text: Column) -> Column:

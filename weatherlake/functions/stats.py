@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 
 
 def scaled_sum(c: str, decimals: int) -> Column:
-    """Exact sum of ``c`` in units of 10^-decimals."""
-    return F.sum(F.round(F.col(c) * F.lit(10**decimals)).cast("bigint"))
+    """Exact sum of ``c`` in units of 10^-decimals; NaN and infinite values don't count."""
+    return F.sum(_scaled(c, decimals))
+
+
+def _scaled(c: str, decimals: int) -> Column:
+    # Finer units need sums beyond 64 bits.
+    kind = "bigint" if decimals <= 2 else "decimal(18,0)"
+    return F.round(F.col(c) * F.lit(10**decimals)).try_cast(kind)
 
 
 def mean_from_sums(total: Column, n: Column, decimals: int) -> Column:
@@ -24,7 +30,7 @@ def mean_from_sums(total: Column, n: Column, decimals: int) -> Column:
 
 def exact_mean(c: str, decimals: int = 2) -> Column:
     """Mean of the non-NULL values of ``c``, which carry at most ``decimals`` places."""
-    return mean_from_sums(scaled_sum(c, decimals), F.count(c), decimals)
+    return mean_from_sums(scaled_sum(c, decimals), F.count(_scaled(c, decimals)), decimals)
 
 
 def mean_half_even(c: str, decimals: int = 2) -> Column:

@@ -28,7 +28,7 @@ SCALE = {
     "temp_F": 2,
     "temp_C": 2,
     "humidity": 0,
-    "feels_like": 2,
+    "feels_like": 6,  # as stored, not converted
     "min_temp_F": 2,
     "max_temp_F": 2,
     "feels_like_F": 2,
@@ -146,24 +146,23 @@ def hourly_profile_band(hourly: DataFrame, z: float = 1.96) -> DataFrame:
     )
 
 
-def freshness(hourly: DataFrame) -> DataFrame:
+def freshness(readings: DataFrame) -> DataFrame:
     """Latest date, and the latest hour on that date, per town plus one overall row (city NULL)."""
-    per_city = hourly.groupBy("city").agg(F.max(F.struct("date", "hour")).alias("latest"))
-    overall = per_city.agg(F.max("latest").alias("latest")).select(
-        F.lit(None).cast("string").alias("city"), "latest"
-    )
-    both = per_city.unionByName(overall)
-    return both.select(
+    day = F.unix_date("date")
+    known = readings.where(F.col("city").isNotNull() & F.col("date").isNotNull())
+    # One number orders dates and hours, so this is a hash aggregate over a single scan.
+    latest = known.rollup("city").agg(F.max(day * 24 + F.col("hour")).alias("latest"))
+    return latest.select(
         "city",
-        F.col("latest.date").alias("latest_date"),
-        F.col("latest.hour").alias("latest_hour"),
+        F.date_from_unix_date(F.floor(F.col("latest") / 24).cast("int")).alias("latest_date"),
+        F.pmod("latest", F.lit(24)).cast("int").alias("latest_hour"),
     )
 
 
-def table_shape(df: DataFrame) -> DataFrame:
-    """One row: the number of rows and of columns of ``df``."""
+def table_shape(df: DataFrame, columns: int | None = None) -> DataFrame:
+    """One row: the number of rows of ``df`` and of its columns, or the number given for them."""
     return df.agg(F.count(F.lit(1)).alias("rows")).select(
-        "rows", F.lit(len(df.columns)).cast("int").alias("columns")
+        "rows", F.lit(columns or len(df.columns)).cast("int").alias("columns")
     )
 
 

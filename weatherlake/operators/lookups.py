@@ -1,9 +1,8 @@
 """Dimension lookups: town names and country names.
 
 Both are many-to-one left joins from the observation side, which is large,
-to a small dimension.  The dimension is broadcast only after its row count
-is checked against a bound; above the bound the join is left to Spark's
-planner, which shuffles both sides.  No observation row is ever dropped or
+to a dimension.  Spark sends the dimension to every task while its size is
+below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides above.  No observation row is ever dropped or
 repeated: dimension keys are unique.
 """
 
@@ -12,40 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions at or below this many rows are shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-# Outcome of the row-count check per dimension plan, so a session checks each
-# dimension once rather than once per join.
-_checked: dict[int, bool] = {}
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the dimension turns out to be large, and its outcome is kept for
-    plans that are semantically the same.
-    """
-    key = hash((dim.semanticHash(), max_rows))
-    if key not in _checked:
-        _checked[key] = dim.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(dim) if _checked[key] else dim
-
 
 def town_dimension(cities: DataFrame) -> DataFrame:
     """``(__city_key, city)``: the town name per town id, ready to join."""
-    return bounded_broadcast(
-        cities.select(F.col("city_id").alias("__city_key"), F.col("city_name").alias("city"))
-    )
+    return cities.select(F.col("city_id").alias("__city_key"), F.col("city_name").alias("city"))
 
 
 def country_dimension(countries: DataFrame) -> DataFrame:
     """``(__country_key, __country_name)``: the country name per two-letter code, ready to join."""
-    return bounded_broadcast(
-        countries.select(
-            F.col("country_code").alias("__country_key"), F.col("country_name").alias("__country_name")
-        )
+    return countries.select(
+        F.col("country_code").alias("__country_key"), F.col("country_name").alias("__country_name")
     )
 
 

@@ -24,7 +24,6 @@ from weatherlake.functions import json_fields as jf
 from weatherlake.functions.clock import whole_second
 from weatherlake.functions.ids import replay_safe_id
 from weatherlake.functions.text import message_text
-from weatherlake.operators.partitioning import spread_for_cpu
 from weatherlake.schemas import CLOCK_FORMAT, MESSAGE_FIELDS, REJECT_REASONS
 
 POSITION = ["topic", "partition", "offset"]
@@ -51,7 +50,7 @@ def _any(cols: list[Column]) -> Column:
 
 def checked_fields(records: DataFrame) -> DataFrame:
     """Topic records plus ``__text``, the per-field checks and the typed fields (see ``with_typed_fields``)."""
-    parsed = spread_for_cpu(records).withColumn("__text", message_text("value"))
+    parsed = records.withColumn("__text", message_text("value"))
     parsed = parsed.withColumn("__v", jf.parse_json_text(F.col("__text")))
     return jf.with_typed_fields(parsed, "__v", {k: k for k in MESSAGE_FIELDS}, text="__text")
 
@@ -89,7 +88,7 @@ def validate_messages(records: DataFrame) -> DataFrame:
 
 def replay_dedup(records: DataFrame) -> DataFrame:
     """One record per log position (topic, partition, offset)."""
-    return records.dropDuplicates(POSITION)
+    return records.distinct()  # copies at one position are equal
 
 
 def message_rejects(records: DataFrame) -> DataFrame:
@@ -164,7 +163,7 @@ def flattened_replies(replies: DataFrame) -> DataFrame:
     object, and ``missing_key`` otherwise.  ``created_at`` is the fetch time
     truncated to the whole second.
     """
-    parsed = spread_for_cpu(replies).withColumn("__v", jf.parse_json_text(F.col("body")))
+    parsed = replies.withColumn("__v", jf.parse_json_text(F.col("body")))
     is_object = jf.top_kind(F.col("body")) == F.lit("{")
     checked = jf.with_typed_fields(parsed, "__v", REPLY_PATHS, is_object=is_object, text="body")
     missing = _any([~F.col(f"__has_{k}") for k in REPLY_PATHS])
@@ -183,13 +182,13 @@ def flatten_payload(replies: DataFrame) -> DataFrame:
     return flat.select("response_id", *[k for k in MESSAGE_FIELDS if k != "created_at"])
 
 
-def observation_messages(replies: DataFrame) -> DataFrame:
-    """Complete replies as messages: the eleven fields and the encoded ``value``."""
-    flat = flattened_replies(replies).where(F.col("reason").isNull())
+def observation_messages(flattened: DataFrame) -> DataFrame:
+    """Complete flattened replies as messages: the eleven fields and the encoded ``value``."""
+    flat = flattened.where(F.col("reason").isNull())
     value = encode_message({k: F.col(k) for k in MESSAGE_FIELDS})
     return flat.select("response_id", *MESSAGE_FIELDS, value.alias("value"))
 
 
-def reply_rejects(replies: DataFrame) -> DataFrame:
-    """Replies that give no message, with the reason."""
-    return flattened_replies(replies).where(F.col("reason").isNotNull()).select("response_id", "reason")
+def reply_rejects(flattened: DataFrame) -> DataFrame:
+    """Flattened replies that give no message, with the reason."""
+    return flattened.where(F.col("reason").isNotNull()).select("response_id", "reason")

@@ -27,8 +27,8 @@ SHAPES = {"standard": standard_shape, "wide": wide_shape}
 
 
 def cleaned(lines: DataFrame, cities: DataFrame, countries: DataFrame, shape: str = "standard"):
-    """The newest export's documents in the standard or wide shape, and the scan's observation."""
-    docs, observation = scan_lines(newest_lines(lines))
+    """The documents of landing lines in the standard or wide shape, and the scan's observation."""
+    docs, observation = scan_lines(lines)
     return SHAPES[shape](docs.select(*RAW_COLUMNS), cities, countries), observation
 
 
@@ -39,9 +39,10 @@ def clean_landing(
     root: str,
     run_date: dt.date | str,
     shape: str = "standard",
+    newest: bool = True,
 ) -> str:
-    """Cleans the newest export into ``<root>/cleansed/snapshot_date=<run_date>``; returns the path."""
-    frame, observation = cleaned(lines, cities, countries, shape)
+    """Cleans the newest export (or with ``newest=False`` all ``lines``) into ``<root>/cleansed/snapshot_date=<run_date>``; returns the path."""
+    frame, observation = cleaned(newest_lines(lines) if newest else lines, cities, countries, shape)
     path = lake.write_layer(frame, root, "cleansed", run_date)
     metrics = observation.get
     log.info("cleaned %s: %s unreadable of %s lines", path, metrics.get("unreadable_lines"), metrics.get("lines"))
@@ -51,7 +52,7 @@ def clean_landing(
 def refresh_reports(
     docs: DataFrame, cities: DataFrame, countries: DataFrame, root: str, run_date: dt.date | str
 ) -> dict[str, str]:
-    """Exports the collection, cleans the newest export and writes the served data.
+    """Exports the collection, cleans that export and writes the served data.
 
     Writes ``landing`` (the export), ``cleansed`` (standard shape), the
     serving rows at ``<root>/serving/snapshot_date=<d>`` and the hourly means
@@ -59,9 +60,8 @@ def refresh_reports(
     """
     spark = docs.sparkSession
     export_landing(docs, root, run_date)
-    newest = lake.latest_snapshot_date(spark, root, "landing")
-    lines = read_landing_lines(spark, root, newest)
-    cleansed = clean_landing(lines, cities, countries, root, run_date)
+    lines = read_landing_lines(spark, root, run_date)
+    cleansed = clean_landing(lines, cities, countries, root, run_date, newest=False)
     standard = spark.read.parquet(cleansed)
     serving = lake.dated_path(root, "serving", run_date)
     serving_shape(standard).write.mode("overwrite").parquet(serving)

@@ -20,7 +20,7 @@ from weatherlake.operators import aggregates, selections, shapes
 from weatherlake.operators.lookups import add_city, add_country
 from weatherlake.plans import readings as rd
 from weatherlake.plans import reports
-from weatherlake.schemas import KELVIN_FIELDS
+from weatherlake.schemas import KELVIN_FIELDS, STANDARD_COLUMNS
 from weatherlake.sources.tables import document_scan as scan_documents
 from weatherlake.sources.tables import read_table, table_path
 
@@ -175,11 +175,12 @@ def bootstrap_band(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def freshness(spark: SparkSession, folder: str) -> DataFrame:
-    return aggregates.freshness(_hourly(spark, folder))
+    return aggregates.freshness(_readings(spark, folder))
 
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
-    return aggregates.table_shape(rd.standard_documents(*_docs(spark, folder)))
+    # The lookups neither add nor drop rows, so the documents alone tell the size.
+    return aggregates.table_shape(read_table(spark, folder, "stored_docs"), len(STANDARD_COLUMNS))
 
 
 def distinct_cities(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from weatherlake.functions.text import space_tokens
 from weatherlake.operators import messages
 from weatherlake.plans import cleaning
 from weatherlake.plans.jobs import RUN_DATE, work_folder
-from weatherlake.schemas import DOCUMENT_COLUMNS, MESSAGE_FIELDS, STANDARD_COLUMNS
+from weatherlake.schemas import DOCUMENT_COLUMNS, MESSAGE_FIELDS, STANDARD_COLUMNS, TOPIC_RECORD_SCHEMA
 from weatherlake.sources import documents, lake, landing, topics
 from weatherlake.sources.tables import read_table
 from weatherlake.streaming import queries as streams
@@ -90,7 +90,7 @@ def layer_write(
     spark: SparkSession, folder: str, layer: str = "trusted", run_date: dt.date = RUN_DATE
 ) -> DataFrame:
     root = _new_lake(spark, "layer_write")
-    frame, _ = cleaning.cleaned(_lines(spark, folder), *_dims(spark, folder))
+    frame, _ = cleaning.cleaned(landing.newest_lines(_lines(spark, folder)), *_dims(spark, folder))
     path = lake.write_layer(frame, root, layer, run_date)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -169,7 +169,8 @@ def ingest_stamp(spark: SparkSession, folder: str) -> DataFrame:
 def publish_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Publishes every complete reply to the observation topic; rejected replies go to a rejects table."""
     work = work_folder(spark, "publish_observations")
-    replies = read_table(spark, folder, "api_responses")
+    messages.flattened_replies(read_table(spark, folder, "api_responses")).write.parquet(f"{work}/replies")
+    replies = spark.read.parquet(f"{work}/replies")  # parsed once for messages, rejects and the result
     out = messages.observation_messages(replies)
     topics.publish(topics.unkeyed(out.select("response_id", "value")), f"{work}/topic", OBSERVATION_TOPIC)
     messages.reply_rejects(replies).write.mode("append").parquet(f"{work}/rejects")
@@ -191,65 +192,74 @@ def document_append(spark: SparkSession, folder: str) -> DataFrame:
     checked = messages.classified(_records(spark, folder))
     docs = messages.to_documents(checked.where(F.col("reason") == F.lit("accepted")))
     target = f"{work}/documents"
-    documents.append_new(docs, target, "partition", "offset")
+    documents.append_new(docs, target, "partition", "offset", key="_id")
     return documents.read_table_in_order(spark, target, docs.schema)
 
 
 # --- streams ---
 
 
-def topic_scan(spark: SparkSession, folder: str) -> DataFrame:
-    work = work_folder(spark, "topic_scan")
+# Each takes ``work``, the folder of its tables and checkpoint.  A later run with the same folder
+# goes on where the last one stopped; without one, a run starts anew.
+
+
+def topic_scan(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    work = work or work_folder(spark, "topic_scan")
     streams.topic_capture(_record_stream(spark, folder), f"{work}/out", f"{work}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{work}/out")
+    return documents.read_table_in_order(spark, f"{work}/out", TOPIC_RECORD_SCHEMA)
 
 
-def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    work = work_folder(spark, "stream_word_count")
+def stream_word_count(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    work = work or work_folder(spark, "stream_word_count")
     streams.word_count(_record_stream(spark, folder), f"{work}/counts", f"{work}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{work}/counts")
+    schema = streams.word_counts(_records(spark, folder)).schema
+    return documents.read_table_in_order(spark, f"{work}/counts", schema)
 
 
-def stream_relay(spark: SparkSession, folder: str) -> DataFrame:
-    work = work_folder(spark, "stream_relay")
+def stream_relay(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    work = work or work_folder(spark, "stream_relay")
     streams.relay(_record_stream(spark, folder), f"{work}/{RELAY_TOPIC}", f"{work}/checkpoint").awaitTermination()
-    out = spark.read.parquet(f"{work}/{RELAY_TOPIC}")
-    return out.select("source_partition", "source_offset", "key", "value")
+    schema = streams.relayed_records(_records(spark, folder)).schema
+    return documents.read_table_in_order(spark, f"{work}/{RELAY_TOPIC}", schema)
 
 
-def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    work = work_folder(spark, "stream_ingest")
+def _ingest(spark: SparkSession, folder: str, work: str) -> DataFrame:
+    """Runs the ingest and returns the classified messages, for the schemas of its tables."""
     streams.ingest(
         _record_stream(spark, folder), f"{work}/documents", f"{work}/rejects", f"{work}/checkpoint"
     ).awaitTermination()
-    return spark.read.parquet(f"{work}/documents").select(*DOCUMENT_COLUMNS)
+    return messages.classified(_records(spark, folder))
 
 
-def stream_clean(spark: SparkSession, folder: str) -> DataFrame:
-    work = work_folder(spark, "stream_clean")
-    streams.clean(
-        _record_stream(spark, folder), *_dims(spark, folder), f"{work}/cleansed", f"{work}/checkpoint"
-    ).awaitTermination()
-    return spark.read.parquet(f"{work}/cleansed").select(*STANDARD_COLUMNS)
+def stream_ingest(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    work = work or work_folder(spark, "stream_ingest")
+    schema = messages.to_documents(_ingest(spark, folder, work)).schema
+    return documents.read_table_in_order(spark, f"{work}/documents", schema).select(*DOCUMENT_COLUMNS)
 
 
-def stream_hourly_means(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleans the topic as a stream, then keeps hourly means from the cleaned rows as a second stream."""
-    work = work_folder(spark, "stream_hourly_means")
-    cleansed = f"{work}/cleansed"
-    streams.clean(
-        _record_stream(spark, folder), *_dims(spark, folder), cleansed, f"{work}/clean_checkpoint"
-    ).awaitTermination()
-    schema = spark.read.parquet(cleansed).schema
-    cleaned_stream = spark.readStream.schema(schema).parquet(cleansed)
-    streams.hourly_means(cleaned_stream, f"{work}/hourly", f"{work}/hourly_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{work}/hourly")
+def stream_rejects(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """The rejects table the ingest stream keeps: each rejected log position once, with its reason."""
+    work = work or work_folder(spark, "stream_rejects")
+    schema = streams.rejected_records(_ingest(spark, folder, work)).schema
+    return documents.read_table_in_order(spark, f"{work}/rejects", schema)
 
 
-def stream_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """The rejects table the ingest stream keeps: each rejected log position once, with its reason."""
-    work = work_folder(spark, "stream_rejects")
-    streams.ingest(
-        _record_stream(spark, folder), f"{work}/documents", f"{work}/rejects", f"{work}/checkpoint"
-    ).awaitTermination()
-    return spark.read.parquet(f"{work}/rejects").select("partition", "offset", "reason", "value")
+def stream_clean(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    work = work or work_folder(spark, "stream_clean")
+    dims = _dims(spark, folder)
+    streams.clean(_record_stream(spark, folder), *dims, f"{work}/cleansed", f"{work}/checkpoint").awaitTermination()
+    schema = streams.cleaned_records(_records(spark, folder), *dims).schema
+    return documents.read_table_in_order(spark, f"{work}/cleansed", schema).select(*STANDARD_COLUMNS)
+
+
+def stream_hourly_means(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Cleans the topic as a stream, then keeps hourly means from the cleaned rows as a second stream."""
+    work = work or work_folder(spark, "stream_hourly_means")
+    cleansed, dims = f"{work}/cleansed", _dims(spark, folder)
+    streams.clean(_record_stream(spark, folder), *dims, cleansed, f"{work}/clean_checkpoint").awaitTermination()
+    schema = streams.cleaned_records(_records(spark, folder), *dims).schema
+    lake.make_folder(spark, cleansed)  # missing while no message was accepted
+    cleaned = spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(cleansed)
+    streams.hourly_means(cleaned, f"{work}/hourly", f"{work}/hourly_checkpoint").awaitTermination()
+    hourly = streams.hourly_from_sums(streams.hourly_sums(spark.createDataFrame([], schema))).schema
+    return documents.read_table_in_order(spark, f"{work}/hourly", hourly)

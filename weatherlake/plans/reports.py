@@ -92,6 +92,7 @@ def bootstrap_band(
         if n == 0:
             return city, hour, 0, None, None, None
         rng = np.random.default_rng([seed, hour, *city.encode("utf-8")])
+        values = np.sort(values)  # rows arrive in any order
         means = values[rng.integers(0, n, size=(resamples, n))].mean(axis=1)
         low, high = np.percentile(means, [lo_q, hi_q])
         return city, hour, n, float(values.mean()), float(low), float(high)

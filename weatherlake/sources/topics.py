@@ -48,7 +48,12 @@ def read_topic_stream(
     if starting not in ("earliest", "latest"):
         raise ValueError("starting must be 'earliest' or 'latest' for file topics")
     stream = (
-        spark.readStream.format(fmt).schema(TOPIC_RECORD_SCHEMA).options(**opts).load(source)
+        # Files may arrive late with an old time; by default Spark skips those older than a week.
+        spark.readStream.format(fmt)
+        .schema(TOPIC_RECORD_SCHEMA)
+        .option("maxFileAge", "36500d")
+        .options(**opts)
+        .load(source)
     ).where(F.col("topic") == F.lit(topic))
     if starting == "latest":
         if start_offsets is None:
@@ -84,7 +89,9 @@ def publish(records: DataFrame, target: str, topic: str, fmt: str = "parquet", o
 
     For Kafka, ``target`` is the bootstrap servers and only key and value
     are sent.  For files, records are appended to the folder ``target`` with
-    a ``topic`` column.
+    the columns of the Kafka source.  Records without a position get
+    partition 0 and offsets above those the folder holds; they rise but may
+    leave gaps.  A file topic takes one publisher at a time.
     """
     opts = dict(options or {})
     if fmt == "kafka":
@@ -97,7 +104,25 @@ def publish(records: DataFrame, target: str, topic: str, fmt: str = "parquet", o
             .save()
         )
         return
-    records.withColumn("topic", F.lit(topic)).write.mode("append").format(fmt).options(**opts).save(target)
+    placed = records.withColumn("topic", F.lit(topic))
+    if "offset" not in records.columns:
+        placed = placed.withColumns(
+            {
+                "partition": F.lit(0),
+                "offset": F.lit(_next_offset(records.sparkSession, target, fmt)) + F.monotonically_increasing_id(),
+                "timestamp": F.current_timestamp(),
+                "timestampType": F.lit(0),
+            }
+        )
+    placed.write.mode("append").format(fmt).options(**opts).save(target)
+
+
+def _next_offset(spark: SparkSession, target: str, fmt: str) -> int:
+    """One above the greatest offset in partition 0 of a file topic."""
+    if not lake.exists(spark, target):
+        return 0
+    held = spark.read.format(fmt).schema(TOPIC_RECORD_SCHEMA).load(target).where("partition = 0")
+    return held.agg(F.coalesce(F.max("offset") + 1, F.lit(0))).first()[0]
 
 
 def unkeyed(values: DataFrame, value: str = "value") -> DataFrame:

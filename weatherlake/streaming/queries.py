@@ -24,7 +24,6 @@ from weatherlake.functions.stats import mean_from_sums, scaled_sum
 from weatherlake.functions.text import message_text, space_tokens
 from weatherlake.operators.aggregates import MEASURES, SCALE
 from weatherlake.operators.messages import classified, to_documents
-from weatherlake.operators.partitioning import spread_for_cpu
 from weatherlake.operators.shapes import standard_shape
 from weatherlake.schemas import RAW_COLUMNS
 from weatherlake.sources.documents import append_new
@@ -96,6 +95,13 @@ def word_count(
     return _start(writer, checkpoint, available_now, None)
 
 
+def relayed_records(records: DataFrame) -> DataFrame:
+    """Records as the second topic holds them."""
+    return records.select(
+        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "key", "value"
+    )
+
+
 def relay(
     records: DataFrame, target: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -104,12 +110,7 @@ def relay(
     Relayed records keep key and value bytes (NULL kept, nothing parsed)
     and carry ``source_partition`` and ``source_offset``.
     """
-    out = records.select(
-        F.col("partition").alias("source_partition"),
-        F.col("offset").alias("source_offset"),
-        "key",
-        "value",
-    )
+    out = relayed_records(records)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         append_new(batch, target, "source_partition", "source_offset")
@@ -132,16 +133,11 @@ def ingest(
     """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        # Classify the micro-batch as a static frame, spread over the cores when
-        # it arrives in fewer partitions (a topic with few partitions).
-        checked = classified(spread_for_cpu(batch)).persist()
+        checked = classified(batch).persist()
         try:
             accepted = checked.where(F.col("reason") == F.lit("accepted"))
-            append_new(to_documents(accepted), documents, "partition", "offset")
-            rejected = checked.where(F.col("reason") != F.lit("accepted")).select(
-                "partition", "offset", "reason", F.col("__text").alias("value")
-            )
-            append_new(rejected, rejects, "partition", "offset")
+            append_new(to_documents(accepted), documents, "partition", "offset", key="_id")
+            append_new(rejected_records(checked), rejects, "partition", "offset")
         finally:
             checked.unpersist()
 
@@ -149,6 +145,21 @@ def ingest(
     return _start(writer, checkpoint, available_now, None)
 
 
+def rejected_records(checked: DataFrame) -> DataFrame:
+    """Rows of the rejects table from classified messages."""
+    rejected = checked.where(F.col("reason") != F.lit("accepted"))
+    return rejected.select("partition", "offset", "reason", F.col("__text").alias("value"))
+
+
+def cleaned_records(records: DataFrame, cities: DataFrame, countries: DataFrame) -> DataFrame:
+    """Accepted messages in the standard shape, with their log position."""
+    accepted = classified(records).where(F.col("reason") == F.lit("accepted"))
+    raw = accepted.select(
+        replay_safe_id("topic", "partition", "offset").alias("_id"), "partition", "offset", *RAW_COLUMNS[1:]
+    )
+    return standard_shape(raw, cities, countries, extra=("partition", "offset"))
+
+
 def clean(
     records: DataFrame,
     cities: DataFrame,
@@ -165,18 +176,12 @@ def clean(
     """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        checked = classified(spread_for_cpu(batch)).where(F.col("reason") == F.lit("accepted"))
-        raw = checked.select(
-            replay_safe_id("topic", "partition", "offset").alias("_id"),
-            "partition",
-            "offset",
-            *RAW_COLUMNS[1:],
-        ).persist()
+        batch.persist()
         try:
-            rows = standard_shape(raw, cities, countries, extra=("partition", "offset"))
+            rows = cleaned_records(batch, cities, countries)
             append_new(rows, target, "partition", "offset")
         finally:
-            raw.unpersist()
+            batch.unpersist()
 
     writer = records.writeStream.outputMode("append").foreachBatch(write)
     return _start(writer, checkpoint, available_now, None)
