@@ -118,14 +118,17 @@ def fit_chain(
         .join(F.broadcast(sample), "id")  # at most LABELLED_ROWS short rows
         .select("id", features("text").alias("features"), *categories)
         .orderBy("id")
-        .toPandas()
+        .toArrow()
+        .combine_chunks()
     )
-    rows = [np.asarray(r, dtype=np.int64) for r in found["features"]]
+    sizes = found["features"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
+    flat = found["features"].combine_chunks().flatten().to_numpy()
+    rows = np.split(flat, np.cumsum(sizes)[:-1]) if len(sizes) else []
     fold = np.arange(len(rows)) % FOLDS
     earlier = np.zeros((len(rows), 0))
     chain = []
     for category in categories:
-        target = found[category].to_numpy(dtype=np.float64)
+        target = found[category].to_numpy().astype(np.float64)
         predicted = np.zeros(len(rows))
         for number in range(FOLDS):
             own, others = np.flatnonzero(fold == number), np.flatnonzero(fold != number)
