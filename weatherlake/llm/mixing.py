@@ -167,9 +167,13 @@ def mix_texts(docs: DataFrame, text_column: str = "text", source_column: str = "
     copies = numbered.join(mixed, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.array_max("parts.times"))))
     words = F.regexp_extract_all(F.col(f"doc.{text_column}"), F.lit(WORD_AND_SPACE), F.lit(0))
     own = F.filter("parts", lambda p: p["times"] >= F.col("copy"))
-    picked = F.flatten(F.transform(own, lambda p: F.slice("words", p["from"] + 1, p["words"])))
+    # As a lambda's argument the words are split off once, not again for every part.
+    picked = F.transform(
+        F.array(words),
+        lambda w: F.array_join(F.flatten(F.transform(own, lambda p: F.slice(w, p["from"] + 1, p["words"]))), ""),
+    )
     whole = F.aggregate(own, F.lit(0), lambda n, p: n + p["words"]) == F.col("size")
-    text = F.when(whole, F.col(f"doc.{text_column}")).otherwise(F.array_join(picked, ""))
-    return copies.withColumn("words", words).select(
+    text = F.when(whole, F.col(f"doc.{text_column}")).otherwise(F.get(picked, F.lit(0)))
+    return copies.select(
         *(text.alias(c) if c == text_column else F.col(f"doc.`{c}`") for c in docs.columns)
     )
