@@ -44,6 +44,12 @@ ODD_ROWS = [
     "freshness",
     "last_rows",
     "clean_standard",
+    "daily_extremes",
+    "reading_gaps",
+    "daily_weather",
+    "export_audit",
+    "dedup_documents",
+    "arrival_delay",
 ]
 
 

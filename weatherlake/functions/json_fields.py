@@ -73,6 +73,12 @@ def _kind_ok(k: Column, expected: str) -> Column:
     raise ValueError(f"unknown kind {expected}")
 
 
+def typed_value(v: Column, path: str, expected: str, to: str) -> Column:
+    """The value at ``$.path`` as type ``to``; NULL when missing, null or not of the ``expected`` kind."""
+    found = field(v, path)
+    return F.when(_kind_ok(kind(found), expected), F.try_variant_get(found, "$", to))
+
+
 def _typed_schema(sources: dict[str, str]) -> StructType:
     """A ``from_json`` schema with each field at its path; clock fields are read as text."""
     tree: dict = {}

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from weatherlake.functions.clock import calendar_date
 from weatherlake.functions.stats import exact_mean, mean_from_sums, mean_half_even, scaled_sum
+from weatherlake.functions.temperature import to_celsius
 
 # The three measures of the dashboard reports.
 MEASURES = ["temp_F", "temp_C", "humidity"]
@@ -61,6 +62,16 @@ def daily_means(readings: DataFrame) -> DataFrame:
     return kept.groupBy("date", "city").agg(*_means(MEASURES)).select("date", "city", *MEASURES)
 
 
+def daily_extremes(readings: DataFrame) -> DataFrame:
+    """Lowest and highest °C per date and town; NaN doesn't count."""
+    number = lambda c: F.when(~F.isnan(c), F.col(c))
+    kept = readings.where(F.col("city").isNotNull() & F.col("date").isNotNull())
+    found = kept.groupBy("date", "city").agg(
+        F.min(number("min_temp")).alias("least"), F.max(number("max_temp")).alias("most")
+    )
+    return found.select("date", "city", to_celsius("least").alias("min_temp_C"), to_celsius("most").alias("max_temp_C"))
+
+
 def city_means(readings: DataFrame) -> DataFrame:
     """Mean humidity, °F, °C and kelvin feels-like per town; NULL town is its own group."""
     cols = ["humidity", "temp_F", "temp_C", "feels_like"]

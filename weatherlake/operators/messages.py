@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weatherlake.functions import json_fields as jf
@@ -115,6 +115,25 @@ def reject_summary(records: DataFrame) -> DataFrame:
     return counts.select(F.expr(f"stack({len(OUTCOMES)}, {pairs}) AS (reason, messages)"))
 
 
+def arrival_delay(records: DataFrame, utc_offset_hours: int = 1) -> DataFrame:
+    """Accepted log positions per whole hour from reading to arrival, and the share arrived by then.
+
+    ``created_at`` is a local clock ``utc_offset_hours`` ahead of UTC.
+    """
+    clock = F.col("created_at")
+    seconds = (
+        F.datediff(clock, F.lit("1970-01-01").cast("date")).cast("bigint") * 86_400
+        + F.hour(clock) * 3_600 + F.minute(clock) * 60 + F.second(clock)
+    )
+    micros = F.unix_micros("timestamp") - (seconds - utc_offset_hours * 3_600) * 1_000_000
+    accepted = classified(records).where((F.col("reason") == "accepted") & clock.isNotNull())
+    delays = accepted.select(*POSITION, F.floor(micros / 3_600_000_000).alias("delay_hours")).distinct()
+    counts = delays.groupBy("delay_hours").agg(F.count("*").alias("messages"))
+    # One row per hour of delay from here on.
+    so_far = F.sum("messages").over(Window.orderBy("delay_hours"))
+    return counts.select("delay_hours", "messages", (so_far / F.sum("messages").over(Window.partitionBy())).alias("arrived"))
+
+
 def decode_message(records: DataFrame) -> DataFrame:
     """Typed fields of every record, with unparsable text kept aside in ``corrupt``.
 

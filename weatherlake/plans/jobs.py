@@ -9,6 +9,7 @@ which on a cluster is the shared folder every executor can reach.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from datetime import date
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherlake.functions import clock, ids, temperature
-from weatherlake.operators import aggregates, selections, shapes
+from weatherlake.operators import aggregates, collection, forecast, replies, selections, shapes
 from weatherlake.operators.lookups import add_city, add_country
 from weatherlake.plans import readings as rd
 from weatherlake.plans import reports
@@ -24,6 +25,8 @@ from weatherlake.schemas import KELVIN_FIELDS, STANDARD_COLUMNS
 from weatherlake.sources.tables import document_scan as scan_documents
 from weatherlake.sources.tables import read_table, table_path
 
+log = logging.getLogger(__name__)
+
 # Defaults of the parameterised jobs.
 REPORT_HOUR = 14
 RUN_DATE = date(2024, 3, 29)
@@ -239,3 +242,26 @@ def sql_views(spark: SparkSession, folder: str) -> DataFrame:
     docs = _docs(spark, folder)
     reports.register_views(spark, rd.standard_readings(*docs), rd.wide_documents(*docs))
     return reports.city_day_hour_by_sql(spark)
+
+
+def daily_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    return aggregates.daily_extremes(_readings(spark, folder))
+
+
+def reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    docs, cities, _ = _docs(spark, folder)
+    return collection.reading_gaps(docs, cities)
+
+
+def daily_weather(spark: SparkSession, folder: str) -> DataFrame:
+    return replies.daily_weather(read_table(spark, folder, "api_responses"), read_table(spark, folder, "cities"))
+
+
+def temperature_forecast(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
+    """Forecast for ``day``, by default the latest date with readings, so that its error can be logged."""
+    hourly = _hourly(spark, folder)
+    latest = hourly.agg(F.max("date")).first()[0]
+    found = forecast.temperature_forecast(hourly, day or latest or RUN_DATE)
+    if latest and day in (None, latest):
+        log.info("mean absolute error of the forecast for %s: %s °C", latest, forecast.forecast_error(found, hourly))
+    return found

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from weatherlake.functions.clock import report_label, run_label, whole_second
 from weatherlake.functions.text import message_text as text_of
 from weatherlake.functions.text import space_tokens
-from weatherlake.operators import messages
+from weatherlake.operators import collection, messages
 from weatherlake.plans import cleaning
 from weatherlake.plans.jobs import RUN_DATE, work_folder
-from weatherlake.schemas import DOCUMENT_COLUMNS, MESSAGE_FIELDS, STANDARD_COLUMNS, TOPIC_RECORD_SCHEMA
+from weatherlake.schemas import DOCUMENT_COLUMNS, MESSAGE_FIELDS, STANDARD_COLUMNS, STORED_DOC_SCHEMA, TOPIC_RECORD_SCHEMA
 from weatherlake.sources import documents, lake, landing, topics
 from weatherlake.sources.tables import read_table
 from weatherlake.streaming import queries as streams
@@ -108,6 +108,30 @@ def refresh_reports(spark: SparkSession, folder: str, run_date: dt.date = RUN_DA
     return spark.read.parquet(paths["trusted"])
 
 
+def export_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.export_audit(_lines(spark, folder))
+
+
+def restore_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuilds the document table from all exports; what can't be used goes to a quarantine table."""
+    work = work_folder(spark, "restore_collection")
+    landing.landing_copies(_lines(spark, folder)).write.parquet(f"{work}/copies")
+    copies = spark.read.parquet(f"{work}/copies")  # the exports are parsed once for both tables
+    copies.where("problem IS NOT NULL").select("snapshot_date", "problem", "text").write.parquet(f"{work}/quarantine")
+    landing.newest_copies(copies).write.parquet(f"{work}/documents")
+    return spark.read.schema(STORED_DOC_SCHEMA).parquet(f"{work}/documents")
+
+
+def dedup_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Keeps one document per reading; a second table lists each removed id and the id kept for it."""
+    work = work_folder(spark, "dedup_documents")
+    docs = read_table(spark, folder, "stored_docs")
+    collection.distinct_readings(docs).write.parquet(f"{work}/documents")
+    kept = spark.read.parquet(f"{work}/documents")
+    collection.removed_documents(docs, kept).write.parquet(f"{work}/removed")
+    return kept
+
+
 def date_labels(spark: SparkSession, folder: str) -> DataFrame:
     days = _lines(spark, folder).select("snapshot_date").distinct()
     return days.select(
@@ -136,6 +160,10 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     return messages.reject_summary(_records(spark, folder))
 
 
+def arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return messages.arrival_delay(_records(spark, folder))
+
+
 def replay_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return messages.replay_dedup(_records(spark, folder))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weatherlake.functions import json_fields as jf
@@ -18,14 +18,20 @@ from weatherlake.schemas import RAW_COLUMNS, STORED_DOC_SCHEMA
 from weatherlake.sources import lake
 
 
-def _typed_documents(docs: DataFrame) -> DataFrame:
-    """Typed raw columns of landing documents in ``__doc``; a mistyped value gives NULL in that field only."""
+def _with_id(docs: DataFrame) -> tuple[DataFrame, Column]:
+    """``docs`` with helper columns, and the id of the document in ``__doc`` as text."""
     with_id = docs.withColumn("__id", jf.field(F.col("__doc"), "_id"))
     with_id = with_id.withColumn("__id_kind", jf.kind(F.col("__id")))
     raw_id = (
         F.when(F.col("__id_kind").startswith("OBJECT"), F.to_json(F.col("__id")))
         .when(F.col("__id_kind") == F.lit("STRING"), F.try_variant_get(F.col("__id"), "$", "string"))
     )
+    return with_id, raw_id
+
+
+def _typed_documents(docs: DataFrame) -> DataFrame:
+    """Typed raw columns of landing documents in ``__doc``; a mistyped value gives NULL in that field only."""
+    with_id, raw_id = _with_id(docs)
     typed = jf.with_typed_fields(with_id, "__doc", {k: k for k in RAW_COLUMNS[1:]}, fence_input=False)
     # Array elements that are not objects give no document.
     objects = typed.where(F.col("__object"))
@@ -65,6 +71,66 @@ def json_scan(lines: DataFrame) -> DataFrame:
     return scan_lines(lines)[0]
 
 
+def _documents_and_rest(lines: DataFrame) -> DataFrame:
+    """Every document of every line in ``__doc``.
+
+    An unreadable line gives one row with its text in ``unreadable``; ``[]`` gives one empty row.
+    """
+    parsed = jf.fence(
+        lines.select("snapshot_date", "line", jf.parse_json_text(F.col("line")).alias("__v"), jf.top_kind(F.col("line")).alias("__k"))
+    )
+    readable = F.col("__v").isNotNull() & F.col("__k").isin("{", "[")
+    docs = F.when(F.col("__k") == "{", F.array("__v")).otherwise(F.try_variant_get("__v", "$", "array<variant>"))
+    return parsed.select(
+        "snapshot_date", F.when(~readable, F.col("line")).alias("unreadable"), F.explode_outer(F.when(readable, docs)).alias("__doc")
+    )
+
+
+def landing_copies(lines: DataFrame) -> DataFrame:
+    """Every exported copy of every document with the stored columns, and what can't be restored.
+
+    ``problem`` is NULL for a usable copy; ``unreadable`` lines and documents with ``no_id`` keep
+    their text in ``text``.
+    """
+    rows, raw_id = _with_id(_documents_and_rest(lines))
+    names = STORED_DOC_SCHEMA.fieldNames()[1:]
+    typed = jf.with_typed_fields(rows.withColumn("_id", raw_id), "__doc", {k: k for k in names}, fence_input=False)
+    # Times stay the exported text, also one that is no real time.
+    created = F.when(F.col("__kind_created_at") == "STRING", F.try_variant_get("__fields.created_at", "$", "string"))
+    problem = F.when(F.col("unreadable").isNotNull(), "unreadable").when(F.col("_id").isNull(), "no_id")
+    return typed.where(F.col("__object") | F.col("unreadable").isNotNull()).select(
+        "snapshot_date",
+        problem.alias("problem"),
+        F.when(problem.isNotNull(), F.coalesce("unreadable", F.to_json("__doc"))).alias("text"),
+        "_id",
+        created.alias("created_at"),
+        *names[1:],
+    )
+
+
+def newest_copies(copies: DataFrame) -> DataFrame:
+    """One document per ``_id``: its copy in the newest export that holds a usable one, as a whole."""
+    names = STORED_DOC_SCHEMA.fieldNames()
+    copy = F.struct("snapshot_date", *names[1:])
+    newest = copies.where("problem IS NULL").groupBy("_id").agg(F.max(copy).alias("copy"))
+    return newest.select("_id", *(F.col(f"copy.{c}") for c in names[1:]))
+
+
+def export_audit(lines: DataFrame) -> DataFrame:
+    """Per export its documents, those it ``added``, those ``lost`` since earlier ones and unreadable lines."""
+    rows, raw_id = _with_id(_documents_and_rest(lines))
+    held = rows.groupBy(raw_id.alias("_id"), "snapshot_date").agg(F.count("unreadable").alias("unreadable_lines"))
+    first = F.min("snapshot_date").over(Window.partitionBy("_id"))  # a row per export that holds the document
+    daily = held.withColumn("first", first).groupBy("snapshot_date").agg(
+        F.count("_id").alias("documents"),
+        F.count_if(F.col("_id").isNotNull() & (F.col("first") == F.col("snapshot_date"))).alias("added"),
+        F.sum("unreadable_lines").alias("unreadable_lines"),
+    )
+    # All documents so far less those held are lost; one row per export.
+    so_far = F.sum("added").over(Window.orderBy("snapshot_date"))
+    return daily.select("snapshot_date", "documents", "added", (so_far - F.col("documents")).alias("lost"), "unreadable_lines")
+
+
 def newest_lines(lines: DataFrame) -> DataFrame:
     """Lines of the newest export only, even when that export holds no document.
 
