@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.fixtures import golden_docs, towns
 from weatherlake.functions.text import message_text, space_tokens
 from weatherlake.operators import aggregates, messages
 from weatherlake.operators.shapes import standard_shape
+from weatherlake.plans import pipelines
+from weatherlake.plans.readings import report_readings
 from weatherlake.schemas import RAW_COLUMNS, STANDARD_COLUMNS
 from weatherlake.sources import topics
 from weatherlake.sources.tables import read_table
@@ -139,3 +143,24 @@ def test_word_count_counts_every_row_across_restarts(spark, scratch, topic_dir,
     want = every_file.select(F.explode(space_tokens(message_text("value"))).alias("word")).groupBy("word").count()
     got = spark.read.parquet(out)
     assert got.count() == want.count() and got.subtract(want).count() == 0
+
+
+def test_late_hour_replaces_only_its_date(spark, scratch):
+    cleaned = report_readings(golden_docs(spark), towns(spark)).drop("date")
+    for part, rows in enumerate((cleaned.where("day(created_at) = 11 or hour = 9"), cleaned.where("day(created_at) = 12 and hour = 10"))):
+        rows.write.mode("append").parquet(f"{scratch}/cleaned")
+        if part:
+            kept = {p.name for p in Path(f"{scratch}/hourly/date=2022-01-11").glob("*.parquet")}
+        stream = spark.readStream.schema(cleaned.schema).parquet(f"{scratch}/cleaned")
+        streams.hourly_means(stream, f"{scratch}/hourly", f"{scratch}/checkpoint").awaitTermination()
+    assert kept == {p.name for p in Path(f"{scratch}/hourly/date=2022-01-11").glob("*.parquet")}
+    found = spark.read.parquet(f"{scratch}/hourly").select("date", "hour", "city", "temp_C")
+    want = aggregates.hourly_means(aggregates.with_date(cleaned)).select(*found.columns)
+    assert found.count() == want.count() and found.exceptAll(want).count() == 0
+
+
+def test_json_scan_logs_unreadable_lines(spark, odd, caplog):
+    with caplog.at_level("INFO", "weatherlake.plans.pipelines"):
+        pipelines.json_scan(spark, odd)
+    lines = sum(r["unreadable_lines"] for r in pipelines.export_audit(spark, odd).collect())
+    assert f"{lines} unreadable of" in caplog.text

@@ -11,6 +11,7 @@ the topic as it is at start and stop.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from weatherlake.sources import documents, lake, landing, topics
 from weatherlake.sources.tables import read_table
 from weatherlake.streaming import queries as streams
 
+log = logging.getLogger(__name__)
+
 OBSERVATION_TOPIC = "weather.current"
 RELAY_TOPIC = "weather.relay"
 REPLAY_TOPIC = "weather.replay"
@@ -60,7 +63,13 @@ def _new_lake(spark: SparkSession, job: str) -> str:
 
 
 def json_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.json_scan(_lines(spark, folder))
+    """Every exported document, typed and stored as a table; logs how many lines were unreadable."""
+    work = work_folder(spark, "json_scan")
+    docs, observation = landing.scan_lines(_lines(spark, folder))
+    docs.write.parquet(f"{work}/documents")
+    counts = observation.get
+    log.info("%s unreadable of %s exported lines", counts.get("unreadable_lines"), counts.get("lines"))
+    return spark.read.schema(docs.schema).parquet(f"{work}/documents")
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ from weatherlake.operators.aggregates import MEASURES, SCALE
 from weatherlake.operators.messages import classified, to_documents
 from weatherlake.operators.shapes import standard_shape
 from weatherlake.schemas import RAW_COLUMNS
-from weatherlake.sources.documents import append_new
+from weatherlake.sources.documents import append_new, read_table_in_order
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -103,13 +103,24 @@ def relayed_records(records: DataFrame) -> DataFrame:
 
 
 def relay(
-    records: DataFrame, target: str, checkpoint: str, available_now: bool = True
+    records: DataFrame,
+    target: str,
+    checkpoint: str,
+    available_now: bool = True,
+    topic: str | None = None,
+    options: dict | None = None,
 ) -> StreamingQuery:
     """Forwards every record unchanged to a second topic folder, once per source position.
 
     Relayed records keep key and value bytes (NULL kept, nothing parsed)
-    and carry ``source_partition`` and ``source_offset``.
+    and carry ``source_partition`` and ``source_offset``.  With ``topic``,
+    records go to that Kafka topic of the servers ``target`` instead, at
+    least once and without their source position.
     """
+    if topic:
+        sink = records.select("key", "value").writeStream.format("kafka").options(**(options or {}))
+        sink = sink.option("kafka.bootstrap.servers", target).option("topic", topic)
+        return _start(sink, checkpoint, available_now, None)
     out = relayed_records(records)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
@@ -209,13 +220,19 @@ def hourly_means(
     Groups are never closed: a late message updates the hour of its own
     ``created_at`` however late it arrives.  State holds one row per
     (date, hour, town), which grows with calendar time and towns, not with
-    the number of messages.  Each micro-batch rewrites the complete table.
+    the number of messages.  The table has a folder per date; a micro-batch
+    replaces only the dates whose means it changes.
     """
     use_rocksdb_state(cleaned.sparkSession)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        hourly_from_sums(batch).write.mode("overwrite").parquet(target)
-
-    writer = hourly_sums(cleaned).writeStream.outputMode("complete").foreachBatch(write)
+        changed = hourly_from_sums(batch)
+        days = [r["date"] for r in changed.select("date").distinct().collect()]
+        held = read_table_in_order(batch.sparkSession, target, changed.schema).where(F.col("date").isin(days))
+        rows = held.join(changed, ["date", "hour", "city"], "left_anti").unionByName(changed)
+        writer = rows.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("date").parquet(target)
+
+    writer = hourly_sums(cleaned).writeStream.outputMode("update").foreachBatch(_persisted(write))
     return _start(writer, checkpoint, available_now, None)
 
