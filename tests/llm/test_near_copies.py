@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from weatherlake.llm import embeddings, shared, simhash
+from weatherlake.llm import components, embeddings, shared, simhash
 from weatherlake.llm.components import connected_components
 
 TEXTS = "id string, text string, component_id string, value int"
@@ -26,6 +26,16 @@ def test_components_follow_long_chains(spark):
     assert len(found) == 301 and {r.component for r in found} == {0}
 
 
+@pytest.mark.parametrize("most_hubs", [10_000, 20, 0])
+def test_components_around_hubs(spark, monkeypatch, most_hubs):
+    monkeypatch.setattr(components, "MOST_HUBS", most_hubs)
+    smallest = [(n, 5) for n in range(2_000, 2_300)]
+    largest = [(9_999, n) for n in range(-300, 0)]
+    rows = smallest + largest + [(2_001, 7), (7, 6), (2_001, 7), (None, 3), (4, 4)]
+    found = {r.node: r.component for r in connected_components(spark.createDataFrame(rows, "node long, other long")).collect()}
+    assert found == {n: 5 for n in (5, 6, 7, *range(2_000, 2_300))} | {n: -300 for n in (9_999, *range(-300, 0))}
+
+
 @pytest.mark.parametrize("limit", [50_000, 7])
 def test_trie_join_finds_what_all_pairs_find(spark, monkeypatch, limit):
     monkeypatch.setattr(simhash, "GROUP_LIMIT", limit)

@@ -8,25 +8,39 @@ from pyspark.sql import functions as F
 from weatherlake.llm.shared import stored
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("other").alias("least"))
+#: Keys that may hold over one in this many rows: there are no more of them than this, so they are
+#: sent to every task, and their rows stay where they are.
+MOST_HUBS = 10_000
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _look_up(rows: DataFrame, values: DataFrame, key: str, total: int) -> DataFrame:
+    """``rows`` with the columns of ``values``, which has one row per ``key`` (nulls where none).
+
+    ``total`` is the number of rows or more.  Rows with a frequent key are joined without a
+    shuffle, so a key that holds a third of them doesn't end up in one task.
+    """
+    hubs = rows.groupBy(key).count().where(F.col("count") * MOST_HUBS > total).select(key)
+    at_hubs = rows.join(F.broadcast(hubs.join(values, key, "left")), key)
+    elsewhere = rows.join(F.broadcast(hubs), key, "left_anti").join(values, key, "left")
+    return at_hubs.unionByName(elsewhere)
+
+
+def _with_least(links: DataFrame, end: str, total: int) -> DataFrame:
+    """Adds ``least``, the smallest smaller neighbour of the node in column ``end`` (null: none)."""
+    least = links.groupBy(F.col("node").alias("end")).agg(F.min("other").alias("least"))
+    return _look_up(links.withColumn("end", F.col(end)), least, "end", total)
+
+
+def _large_star(links: DataFrame, total: int) -> DataFrame:
     """Hangs every larger neighbour of a node on the smallest node of its neighbourhood."""
-    both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
-    least = _least_neighbours(both).select("node", F.least("node", "least").alias("least"))
-    larger = both.where("other > node").join(least, "node")
-    return larger.select(F.col("other").alias("node"), F.col("least").alias("other"))
+    return _with_least(links, "other", total).select("node", F.coalesce("least", "other").alias("other"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, total: int) -> DataFrame:
     """Hangs a node and its smaller neighbours on the smallest of them."""
-    least = _least_neighbours(links)
-    moved = links.join(least, "node").where("other > least")
-    return moved.select(F.col("other").alias("node"), F.col("least").alias("other")).unionByName(
-        least.select("node", F.col("least").alias("other"))
-    )
+    moved = F.when(F.col("other") > F.col("least"), F.col("other")).otherwise(F.col("node"))
+    ends = _with_least(links, "node", total).select(F.explode(F.array("node", moved)).alias("node"), "least")
+    return ends.withColumnRenamed("least", "other")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -49,6 +63,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == before or state[0] == 0:
             break
         before = state
-        links = stored(_small_star(_large_star(links).distinct()).distinct())
+        hung = stored(_large_star(links, state[0]).distinct())
+        links = stored(_small_star(hung, state[0]).distinct())
     roots = links.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct()
     return links.withColumnRenamed("other", "component").unionByName(roots)
+
+
+def name_components(members: DataFrame) -> DataFrame:
+    """Adds ``name``, the smallest ``least`` of all members with the same ``component``."""
+    members = stored(members)
+    names = members.groupBy("component").agg(F.min("least").alias("name"))
+    return _look_up(members, names, "component", members.count())

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weatherlake.llm.components import connected_components
+from weatherlake.llm.components import connected_components, name_components
 from weatherlake.llm.shared import deal_groups, merge_sets, over_whole_groups, stored
 
 #: Vectors compared at once; larger groups are compared chunk by chunk.
@@ -182,11 +182,10 @@ def embedding_groups(
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     component = connected_components(found.select("node", "other"))
-    named = nodes.select("node", "least").join(component, "node")
-    names = named.groupBy("component").agg(F.min("least").alias("name"))
+    named = name_components(nodes.select("node", "least").join(component, "node")).select("node", "name")
     grouped = (
         nodes.join(links, "node", "left")
-        .join(component.join(names, "component").select("node", "name"), "node", "left")
+        .join(named, "node", "left")
         .select(
             "label",
             "embedding",

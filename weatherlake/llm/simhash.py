@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weatherlake.llm.components import connected_components
+from weatherlake.llm.components import connected_components, name_components
 from weatherlake.llm.shared import deal_groups, merge_sets, over_whole_groups, stored
 
 BITS = 64
@@ -146,8 +146,7 @@ def simhash_groups(
     member = values.join(found.withColumnRenamed("node", "value"), "value", "left").withColumn(
         "component", F.coalesce("component", "value")
     )
-    names = member.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = member.join(names, "component").select("value", "component_id")
+    named = name_components(member).select("value", F.col("name").alias("component_id"))
     return rows.join(named, "value").select(
         F.col("id").alias(id_column),
         F.lower(F.lpad(F.hex("value"), 16, "0")).alias("fingerprint"),
