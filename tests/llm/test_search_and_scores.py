@@ -58,3 +58,22 @@ def test_scores_use_exact_counts_and_beat_word_frequencies(spark, monkeypatch, c
     if common > 50:
         assert sum(r.score for r in held) > 0.75 * sum(r.base_score for r in held)
     assert language_model.score_texts(docs.limit(0), train).count() == 0
+
+
+def test_rare_words_are_contexts_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TOKENS_AT_ONCE", 900)
+    rng = np.random.default_rng(5)
+    follows = rng.integers(0, 400, 400)
+
+    def text() -> str:
+        return " ".join(f"k{w} v{follows[w]}" for w in rng.integers(0, 400, 12))
+
+    docs = spark.createDataFrame([(f"d{i}", text()) for i in range(400)], "doc_id string, text string")
+    scores = []
+    for common in (1 << 19, 60, 1):  # all words are common, a few are, none is
+        monkeypatch.setattr(language_model, "COMMON", common)
+        found = language_model.score_texts(docs, F.substring("doc_id", -1, 1) != "7").collect()
+        scores.append({r.doc_id: r.score for r in found})
+        held = [r for r in found if r.doc_id[-1] == "7"]
+        assert sum(r.score for r in held) > 0.75 * sum(r.base_score for r in held)
+    assert len(scores[0]) == 400 and scores[1] == pytest.approx(scores[0]) and scores[2] == pytest.approx(scores[0])

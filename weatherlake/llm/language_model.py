@@ -25,6 +25,7 @@ TOKENS_AT_ONCE = 3_000_000
 TUNING = 10
 ROUNDS = 60
 END = xxhash.xxh64_intdigest(b"\n")  # no word holds white space
+RARE = np.uint64(1 << 63)
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -94,123 +95,168 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class Model:
     """What every task knows: the common words and pairs with their counts, and the weights.
 
+    A key is the number of a common word, or the hash of a rare one with the top bit set.  Contexts
+    are keys of words, too; the start of a text has the number after the last common word.
     Counts have two rows: all training texts, and those among them that are held out for tuning.
-    A context is the number of a common word, or one more for all rare words together, or two
-    more for the start of a text.
     """
 
     words: np.ndarray
     counts: np.ndarray
-    contexts: np.ndarray
     tokens: np.ndarray
     types: int
     groups: int
+    least: int
     pairs: np.ndarray | None = None
     pair_counts: np.ndarray | None = None
     weights: np.ndarray | None = None
 
-    def number(self, word: np.ndarray) -> np.ndarray:
-        """The number of each common word; the number of common words for all others."""
+    def key(self, word: np.ndarray) -> np.ndarray:
         at = np.searchsorted(self.words, word)
-        return np.where(np.r_[self.words, np.uint64(0)][at] == word, at, len(self.words))
+        return np.where(np.r_[self.words, np.uint64(0)][at] == word, at.astype(np.uint64), word | RARE)
 
     def keys(self, part: Gathered) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's context, and its word: a number if common, else a hash with the top bit set."""
-        context = self.number(part.before)
-        context[part.before == 0] = len(self.words) + 1
-        number = self.number(part.word)
-        word = np.where(number < len(self.words), number.astype(np.uint64), part.word | np.uint64(1 << 63))
-        return context.astype(np.uint32), word
-
-    def group(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Rare words meet by word, so that their counts add up; common ones by pair."""
-        rare = word >> np.uint64(63) == 1
-        mixed = np.where(rare, word, (word + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) + context) * np.uint64(0xD6E8FEB86659FD93)
+        """The keys of each token's context and word."""
+        context = self.key(part.before)
+        context[part.before == 0] = len(self.words)
+        return context, self.key(part.word)
+
+    def known(self, key: np.ndarray, row: int) -> np.ndarray:
+        """Counts of common words; those of rare ones mean nothing."""
+        return self.counts[row][np.where(key < RARE, key, 0).astype(np.int64)]
+
+    def group(self, key: np.ndarray) -> np.ndarray:
+        mixed = (key + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
         return ((mixed >> np.uint64(33)) % np.uint64(self.groups)).astype(np.int32)
 
+    def first_group(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Rare words meet by word, so that their counts add up; others by context if that is rare, else by pair."""
+        pair = (word + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) + context
+        return self.group(np.where(word >= RARE, word, np.where(context >= RARE, context, pair)))
+
     def bucket(self, context_count: np.ndarray) -> np.ndarray:
         return np.frexp(context_count.astype(np.float64))[1]  # bits of the count
 
     def log10(self, pair: np.ndarray, word: np.ndarray, context: np.ndarray) -> np.ndarray:
-        """Log probabilities from the counts of pairs and words and the contexts' numbers."""
-        seen = self.contexts[0][context]
-        weight = self.weights[self.bucket(seen)]
-        parts = (1 / (self.types + 1), word / max(1, self.tokens[0]), pair / np.maximum(1, seen))
+        """Log probabilities from the counts of pairs, words and contexts."""
+        weight = self.weights[self.bucket(context)]
+        parts = (1 / (self.types + 1), word / max(1, self.tokens[0]), pair / np.maximum(1, context))
         return np.log10(sum(weight[:, n] * part for n, part in enumerate(parts)))
 
 
 def _pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One number for pairs of a context and a common word."""
+    """One number for pairs of a common context and a common word."""
     return (word << np.uint64(32)) | context
 
 
-def _unique_pairs(context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts pairs by word and context, and where each new pair starts."""
-    order = np.lexsort((context, word))
-    c, w = context[order], word[order]
-    return order, np.flatnonzero(np.r_[True, (c[1:] != c[:-1]) | (w[1:] != w[:-1])]) if len(order) else order
+def _unique_pairs(second: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts pairs by ``first``, then ``second``, and where each new pair starts."""
+    order = np.lexsort((second, first))
+    s, f = second[order], first[order]
+    return order, np.flatnonzero(np.r_[True, (s[1:] != s[:-1]) | (f[1:] != f[:-1])]) if len(order) else order
+
+
+def _added(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of the stretches that start at ``first``."""
+    return np.add.reduceat(values.astype(np.int64), first) if len(first) else np.zeros(0, np.int64)
+
+
+def _counts(model: Model, key: np.ndarray, pair_count: np.ndarray, row: int) -> np.ndarray:
+    """Counts of the sorted words, or contexts, of pairs: known for common ones, added up for rare ones."""
+    first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, np.int64)
+    summed = np.repeat(_added(pair_count, first), np.diff(np.r_[first, len(key)]))
+    return np.where(key < RARE, model.known(key, row), summed)
+
+
+def _dealt(
+    group: np.ndarray, groups: int, home: int, shares: dict[str, np.ndarray], done: dict[str, np.ndarray | pa.Array]
+) -> Iterator[pa.RecordBatch]:
+    """A row for each group with its share, packed; the one for ``home`` also carries what is done."""
+    order = np.argsort(group, kind="stable")
+    edges = np.searchsorted(group[order], np.arange(groups + 1))
+    for g in range(groups):
+        own = order[edges[g] : edges[g + 1]]
+        if len(own) or g == home:
+            row = {"group": pa.array([g], pa.int32())} | {name: pa.array([_packed(x[own])]) for name, x in shares.items()}
+            for name, x in done.items():
+                x = x if g == home else x[:0]
+                row[name] = (
+                    pa.array([_packed(x)]) if isinstance(x, np.ndarray) else pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
+                )
+            yield pa.record_batch(row)
 
 
-def _word_counts(model: Model, word: np.ndarray, pair_count: np.ndarray, row: int) -> np.ndarray:
-    """Counts of the words of sorted pairs: known for common ones, added up for rare ones."""
-    common = word >> np.uint64(63) == 0
-    first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
-    summed = np.repeat(np.add.reduceat(pair_count, first), np.diff(np.r_[first, len(word)])) if len(word) else pair_count
-    known = model.counts[row][np.where(common, word, 0).astype(np.int64)] if len(model.words) else 0
-    return np.where(common, known, summed)
+def _joined(table: pa.Table, *names: str) -> list[np.ndarray]:
+    return [np.concatenate([_unpacked(x.as_py()) for x in table[name]]) for name in names]
 
 
 def _count_pairs(model):
     """Each group's pairs in training texts with their counts, packed."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = model.value
         for part in _gather(batches):
-            context, word = model.value.keys(part)
+            context, word = m.keys(part)
             keep = part.train[part.text]
             context, word, tuning = context[keep], word[keep], part.tuning[part.text][keep]
             order, first = _unique_pairs(context, word)
-            if not len(order):
-                continue
-            total = np.diff(np.r_[first, len(order)]).astype(np.uint32)
-            tuned = np.add.reduceat(tuning[order].astype(np.uint32), first).astype(np.uint32)
+            total, tuned = np.diff(np.r_[first, len(order)]), _added(tuning[order], first)
             context, word = context[order][first], word[order][first]
-            group = model.value.group(context, word)
-            for g in range(model.value.groups):
-                own = group == g
-                if own.any():
-                    data = [_packed(x[own]) for x in (context, word, total, tuned)]
-                    yield pa.record_batch([pa.array([g], pa.int32()), *(pa.array([d]) for d in data)], ["group", "context", "word", "total", "tuned"])
+            shares = {"context": context, "word": word, "total": total.astype(np.uint32), "tuned": tuned.astype(np.uint32)}
+            yield from _dealt(m.first_group(context, word), m.groups, -1, shares, {})
 
     return run
 
 
-def _tuning_cells(model):
-    """Adds up a group's pairs; gives the common ones, and how often held-out pairs have which estimates."""
+def _steps(estimate: np.ndarray) -> np.ndarray:
+    """Estimates to a quarter of a power of two; 0 stays 0."""
+    return np.where(estimate > 0, 1 + np.round(-4 * np.log2(np.maximum(estimate, 1e-30))), 0).astype(np.int64)
+
+
+def _cells(m: Model, seen: np.ndarray, low: np.ndarray, total: np.ndarray, tuned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often held-out pairs have which estimates, all made without the held-out texts."""
+    held = tuned > 0
+    high = _steps((total - tuned)[held] / np.maximum(1, seen[held]))
+    cell, at = np.unique((m.bucket(seen[held]).astype(np.int64) << 40) | (low[held] << 20) | high, return_inverse=True)
+    return cell, np.bincount(at, tuned[held], minlength=len(cell)).astype(np.int64)
+
+
+def _tune_by_word(model):
+    """Adds up a group's pairs: gives cells and common pairs, and sends pairs with a rare context on to its group."""
 
     def run(table: pa.Table) -> pa.Table:
         m = model.value
-        context, word, total, tuned = (
-            np.concatenate([_unpacked(x.as_py()) for x in table[c]]) for c in ("context", "word", "total", "tuned")
-        )
+        context, word, total, tuned = _joined(table, "context", "word", "total", "tuned")
         order, first = _unique_pairs(context, word)
-        total, tuned = (np.add.reduceat(x[order].astype(np.int64), first) for x in (total, tuned))
+        total, tuned = _added(total[order], first), _added(tuned[order], first)
         context, word = context[order][first], word[order][first]
-        common = (total * COMMON >= m.tokens[0]) & (word >> np.uint64(63) == 0)
-        words = _word_counts(m, word, total, 0) - _word_counts(m, word, tuned, 1)
-        held = tuned > 0
-        seen = (m.contexts[0] - m.contexts[1])[context[held]]
-        # Estimates without the held-out texts, to a quarter of a power of two; 0 stays 0.
-        steps = lambda p: np.where(p > 0, 1 + np.round(-4 * np.log2(np.maximum(p, 1e-30))), 0).astype(np.int64)
-        low = steps(words[held] / max(1, m.tokens[0] - m.tokens[1]))
-        high = steps((total - tuned)[held] / np.maximum(1, seen))
-        cell, at = np.unique((m.bucket(seen).astype(np.int64) << 40) | (low << 20) | high, return_inverse=True)
-        return pa.table(
-            {
-                "pair": np.r_[np.zeros(len(cell), bool), np.ones(common.sum(), bool)],
-                "key": np.r_[cell, _pair_keys(context, word)[common].view(np.int64)],
-                "n": np.r_[np.bincount(at, tuned[held], minlength=len(cell)).astype(np.int64), total[common]],
-            }
-        )
+        words = _counts(m, word, total, 0) - _counts(m, word, tuned, 1)
+        low = _steps(words / max(1, m.tokens[0] - m.tokens[1]))
+        rare, common = context >= RARE, total >= m.least
+        seen = (m.known(context, 0) - m.known(context, 1))[~rare]
+        cell, n = _cells(m, seen, low[~rare], total[~rare], tuned[~rare])
+        done = {
+            "pair": np.r_[np.zeros(len(cell), np.uint8), np.ones(common.sum(), np.uint8)],
+            "key": np.r_[cell, _pair_keys(context, word)[common].view(np.int64)],
+            "n": np.r_[n, total[common]],
+        }
+        shares = {"context": context, "word": word, "total": total, "tuned": tuned, "low": low}
+        shares = {name: x[rare] for name, x in shares.items()}
+        return pa.Table.from_batches(_dealt(m.group(context[rare]), m.groups, table["group"][0].as_py(), shares, done))
+
+    return run
+
+
+def _tune_by_context(model):
+    """Cells of a group's pairs with rare contexts, after what is done already."""
+
+    def run(table: pa.Table) -> pa.Table:
+        m = model.value
+        context, word, total, tuned, low, pair, key, n = _joined(table, "context", "word", "total", "tuned", "low", "pair", "key", "n")
+        order = np.argsort(context)  # each pair comes once
+        context, total, tuned = context[order], total[order], tuned[order]
+        seen = _counts(m, context, total, 0) - _counts(m, context, tuned, 1)
+        cell, more = _cells(m, seen, low[order], total, tuned)
+        return pa.table({"pair": np.r_[pair, np.zeros(len(cell), np.uint8)].astype(bool), "key": np.r_[key, cell], "n": np.r_[n, more]})
 
     return run
 
@@ -236,7 +282,7 @@ def mixture_weights(cells: np.ndarray, counts: np.ndarray, types: int) -> np.nda
 
 
 def _score_common(model):
-    """Scores tokens whose pair or counts are common; sends the others to their groups, packed."""
+    """Scores tokens whose pair is common; sends the others to their groups, packed."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m, task, sent = model.value, TaskContext.get().partitionId(), 0
@@ -244,71 +290,72 @@ def _score_common(model):
             context, word = m.keys(part)
             key = _pair_keys(context, word)
             at = np.searchsorted(m.pairs, key)
-            known = (np.r_[m.pairs, np.uint64(0)][at] == key) & (word >> np.uint64(63) == 0) & (at < len(m.pairs))
-            count = m.counts[0][word[known].astype(np.int64)] if known.any() else np.zeros(0)
-            text, size = part.text[known], len(part.ids)
-            score = m.log10(m.pair_counts[at[known]], count, context[known])
-            sums = [np.bincount(text, x, minlength=size) for x in (count > 0, np.log10(count + 1.0), score)]
+            common = (np.r_[m.pairs, np.uint64(0)][at] == key) & (word < RARE) & (context < RARE) & (at < len(m.pairs))
+            size = len(part.ids)
             number = (task << 36) + (sent << 24) + np.arange(size)
             sent += 1
-            rest = ~known
+            sums = _sums(m, part.text[common], size, m.pair_counts[at[common]], m.known(word[common], 0), m.known(context[common], 0))
+            sums[0] = np.bincount(part.text, minlength=size)
+            rest = np.flatnonzero(~common)
+            rest = rest[np.lexsort((context[rest], word[rest]))]
             context, word, text = context[rest], word[rest], part.text[rest]
-            train = part.train[text]
-            group = m.group(context, word)
-            order = np.lexsort((text, context, word, group))
-            edges = np.searchsorted(group[order], np.arange(m.groups + 1))
-            tokens = np.bincount(part.text, minlength=size)
-            home = (task + sent) % m.groups  # the group that carries what is known already
-            for g in range(m.groups):
-                own = order[edges[g] : edges[g + 1]]
-                if len(own) or g == home:
-                    data = [_packed(x[own]) for x in (context, word, text, train.astype(np.uint8))]
-                    head = [pa.array([x], t) for x, t in ((g, pa.int32()), (int(number[0]), pa.int64()), (size, pa.int64()))]
-                    there = g == home
-                    lists = [pa.array([x.tolist() if there else []], pa.list_(pa.float64())) for x in (tokens, *sums)]
-                    ids = pa.ListArray.from_arrays(pa.array([0, size if there else 0], pa.int32()), part.ids)
-                    yield pa.RecordBatch.from_arrays(
-                        [*head, *(pa.array([d]) for d in data), ids, *lists],
-                        ["group", "number", "size", "context", "word", "text", "train", "ids", "tokens", "known", "base", "score"],
-                    )
+            shares = {"context": context, "word": word, "text": number[text], "train": part.train[text].astype(np.uint8)}
+            done = {"ids": part.ids, "number": number, "sums": sums.ravel()}
+            yield from _dealt(m.first_group(context, word), m.groups, (task + sent) % m.groups, shares, done)
 
     return run
 
 
-def _score_rest(model):
-    """Adds up a group's pairs and scores their tokens; one row for each text that has any."""
+def _sums(m: Model, text: np.ndarray, size: int, pair: np.ndarray, word: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """For each text 0 (its tokens are counted once, elsewhere), known tokens, and both scores, from the tokens' counts."""
+    values = (word > 0, np.log10(word + 1.0), m.log10(pair, word, context))
+    return np.array([np.zeros(size), *(np.bincount(text, x, minlength=size) for x in values)])
+
+
+def _with_done(
+    m: Model, table: pa.Table, text: np.ndarray, pair: np.ndarray, word: np.ndarray, context: np.ndarray
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Ids (null if another group has them), numbers and sums of texts: those that came along and those of the tokens."""
+    ids = table["ids"].combine_chunks().flatten()
+    sums = [_unpacked(x.as_py()).reshape(4, -1) for x in table["sums"]]
+    texts, at = np.unique(text, return_inverse=True)
+    sums = np.concatenate([*sums, _sums(m, at, len(texts), pair, word, context)], axis=1)
+    return pa.concat_arrays([ids, pa.nulls(len(texts), ids.type)]), np.r_[_joined(table, "number")[0], texts], sums
+
+
+def _score_by_word(model):
+    """Adds up a group's pairs and scores their tokens; sends those with a rare context on to its group."""
 
     def run(table: pa.Table) -> pa.Table:
         m = model.value
-        sizes = table["size"].to_numpy()
-        starts = np.cumsum(sizes) - sizes
-        number = np.concatenate([n + np.arange(s) for n, s in zip(table["number"].to_numpy(), sizes)])
-        context, word, text, train = (
-            [_unpacked(x.as_py()) for x in table[c]] for c in ("context", "word", "text", "train")
-        )
-        text = np.concatenate([t + s for t, s in zip(text, starts)]).astype(np.int64)
-        context, word, train = np.concatenate(context), np.concatenate(word), np.concatenate(train)
+        context, word, text, train = _joined(table, "context", "word", "text", "train")
         order, first = _unique_pairs(context, word)
-        columns = {c: np.zeros(len(number)) for c in ("tokens", "known", "base", "score")}
-        if len(order):
-            pair = np.add.reduceat(train[order].astype(np.int64), first)
-            context, word = context[order][first], word[order][first]
-            count = _word_counts(m, word, pair, 0)
-            score = m.log10(pair, count, context)
-            each = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(order)]))
-            for name, value in (("known", count > 0), ("base", np.log10(count + 1.0)), ("score", score)):
-                columns[name] = np.bincount(text[order], value[each].astype(np.float64), minlength=len(number))
-        ids = np.full(len(number), -1)
-        at = 0
-        for row, (start, size) in enumerate(zip(starts, sizes)):
-            if len(table["ids"][row]):
-                ids[start : start + size] = at + np.arange(size)
-                at += size
-                for name in columns:
-                    columns[name][start : start + size] += table[name][row].values.to_numpy()
-        id_column = table["ids"].combine_chunks().flatten().take(pa.array(ids, mask=ids < 0))
-        some = (columns["score"] != 0) | (ids >= 0)
-        return pa.table({"number": number, "id": id_column, **columns}).filter(pa.array(some))
+        context, word, text, train = context[order], word[order], text[order], train[order]
+        pair = _added(train, first)
+        each = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(order)]))
+        count, pair = _counts(m, word[first], pair, 0)[each], pair[each]
+        rare = context >= RARE
+        ids, number, sums = _with_done(m, table, text[~rare], pair[~rare], count[~rare], m.known(context[~rare], 0))
+        shares = {"context": context, "word": word, "text": text, "train": train, "count": count}
+        shares = {name: x[rare] for name, x in shares.items()}
+        done = {"ids": ids, "number": number, "sums": sums.ravel()}
+        return pa.Table.from_batches(_dealt(m.group(context[rare]), m.groups, table["group"][0].as_py(), shares, done))
+
+    return run
+
+
+def _score_by_context(model):
+    """Scores a group's tokens with rare contexts; rows for each text that has any, and for what is done already."""
+
+    def run(table: pa.Table) -> pa.Table:
+        m = model.value
+        context, word, text, train, count = _joined(table, "context", "word", "text", "train", "count")
+        order, first = _unique_pairs(word, context)
+        pair = _added(train[order], first)
+        each = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(order)]))
+        seen = _counts(m, context[order][first], pair, 0)
+        ids, number, sums = _with_done(m, table, text[order], pair[each], count[order], seen[each])
+        return pa.table({"number": number, "id": ids, **dict(zip(("tokens", "known", "base", "score"), sums))})
 
     return run
 
@@ -319,9 +366,8 @@ def score_texts(
     """Scores every text under a model learnt from those for which ``train`` is true.
 
     A token is a lower-cased word or the end of the text.  Its probability mixes three
-    maximum-likelihood estimates: uniform, of the word, and of the word after the one before it
-    (rare words before it count together).  The weights depend on how frequent the context is and
-    are learnt on held-out training texts.
+    maximum-likelihood estimates: uniform, of the word, and of the word after the one before it.
+    The weights depend on how frequent that one is and are learnt on held-out training texts.
 
     Returns one row per row of ``docs``: the id, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (add-one word frequencies) and ``score``; scores
@@ -339,21 +385,19 @@ def score_texts(
     schema = "word long, total long, tuned long"
     words = stored(rows.where("train").mapInArrow(_count_words, schema).groupBy("word").agg(F.sum("total").alias("total"), F.sum("tuned").alias("tuned")))
     types, tokens, tuned = words.agg(F.count("*"), F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("tuned"), F.lit(0))).first()
-    common = words.where(F.col("total") * COMMON >= tokens).toArrow()  # at most COMMON rows
+    least = max(1, -(-tokens // COMMON))
+    common = words.where(F.col("total") >= least).toArrow()  # at most COMMON rows
     hashes = common["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     counts = np.array([common[c].to_numpy()[order] for c in ("total", "tuned")])
-    end = words.where(F.col("word") == int(np.uint64(END).view(np.int64))).first() or (0, 0, 0)
-    totals = np.array([tokens, tuned])
-    ends = np.array(end[1:])
-    is_end = hashes[order] == np.uint64(END)
-    rare = totals - counts.sum(1) - (0 if is_end.any() else ends)
-    contexts = np.column_stack([counts, rare, ends])
-    model = Model(hashes[order], counts, contexts, totals, types, tokens // TOKENS_AT_ONCE + 1)
-
-    packed = "context binary, word binary"
-    pairs = rows.where("train").mapInArrow(_count_pairs(shared := context.broadcast(model)), f"group int, {packed}, total binary, tuned binary")
-    found = pairs.groupBy("group").applyInArrow(_tuning_cells(shared), "pair boolean, key long, n long")
+    texts = words.where(F.col("word") == int(np.uint64(END).view(np.int64))).first() or (0, 0, 0)
+    counts = np.column_stack([counts, texts[1:]])  # each text starts once
+    model = Model(hashes[order], counts, np.array([tokens, tuned]), types, tokens // TOKENS_AT_ONCE + 1, least)
+
+    binary = lambda names: ", ".join(f"{name} binary" for name in names.split())
+    pairs = rows.where("train").mapInArrow(_count_pairs(shared := context.broadcast(model)), f"group int, {binary('context word total tuned')}")
+    found = pairs.groupBy("group").applyInArrow(_tune_by_word(shared), f"group int, {binary('context word total tuned low pair key n')}")
+    found = found.groupBy("group").applyInArrow(_tune_by_context(shared), "pair boolean, key long, n long")
     found = found.groupBy("pair", "key").agg(F.sum("n").alias("n")).toArrow()  # at most COMMON pairs and some thousand cells
     is_pair, key, n = (found[c].to_numpy(zero_copy_only=False) for c in ("pair", "key", "n"))
     is_pair = is_pair.astype(bool)
@@ -362,13 +406,16 @@ def score_texts(
     model.pairs, model.pair_counts = key[is_pair].view(np.uint64)[order], n[is_pair][order]
 
     id_type = rows.schema["id"].dataType
-    sums = [T.StructField(c, T.ArrayType(T.DoubleType())) for c in ("tokens", "known", "base", "score")]
-    fields = [T.StructField("group", T.IntegerType()), T.StructField("number", T.LongType()), T.StructField("size", T.LongType())]
-    fields += [T.StructField(c, T.BinaryType()) for c in ("context", "word", "text", "train")]
-    sent = rows.mapInArrow(_score_common(shared := context.broadcast(model)), T.StructType([*fields, T.StructField("ids", T.ArrayType(id_type)), *sums]))
+
+    def sent(names: str) -> T.StructType:
+        fields = [T.StructField("group", T.IntegerType()), *(T.StructField(c, T.BinaryType()) for c in names.split())]
+        return T.StructType([*fields, T.StructField("ids", T.ArrayType(id_type)), *(T.StructField(c, T.BinaryType()) for c in ("number", "sums"))])
+
+    parts = rows.mapInArrow(_score_common(shared := context.broadcast(model)), sent("context word text train"))
+    parts = parts.groupBy("group").applyInArrow(_score_by_word(shared), sent("context word text train count"))
     numbers = [T.StructField(c, T.DoubleType()) for c in ("tokens", "known", "base", "score")]
-    parts = sent.groupBy("group").applyInArrow(
-        _score_rest(shared), T.StructType([T.StructField("number", T.LongType()), T.StructField("id", id_type), *numbers])
+    parts = parts.groupBy("group").applyInArrow(
+        _score_by_context(shared), T.StructType([T.StructField("number", T.LongType()), T.StructField("id", id_type), *numbers])
     )
     scored = parts.groupBy("number").agg(F.max("id").alias("id"), *(F.sum(c).alias(c) for c in ("tokens", "known", "base", "score")))
     per_token = float(np.log10(float(tokens + types + 1)))
