@@ -23,12 +23,13 @@ def test_secrets_are_found_counted_and_masked(spark):
         "token: token: abcdefghijk " + "0af" * 12,
         None,
         "",
+        *(f"example {n}: {shared}" for n in range(8)),
     ]
     docs = spark.createDataFrame([(i, t, f"s{i}", 7) for i, t in enumerate(texts)], "doc_id long, text string, source string, spans int")
     found = secrets.find_secrets(docs)
     report = {r.doc_id: r for r in secrets.secret_report(found).collect()}
     assert report[0].spans == "assign:3:29,live:35:58" and report[0].n_assign == 1
-    assert report[1].spans == "" and report[1].owners == 2
+    assert report[1].spans == "" and report[1].owners == 10
     assert report[2].n_access == 1 and report[3].n_assign == 0 and report[3].n_hex == 1
     assert report[4].spans == report[5].spans == ""
     masked = secrets.mask_secrets(docs, found)
@@ -37,6 +38,20 @@ def test_secrets_are_found_counted_and_masked(spark):
     assert secrets.find_secrets(docs.limit(0)).count() == 0
 
 
+def test_copies_and_few_owners_do_not_make_a_secret_an_example(spark):
+    # All credentials here are made up for the test.
+    copied, pair, one_owner = "Zk3" + "xQ9v" * 5, "Ab1" + "Cd2e" * 5, "Mn4" + "Op5q" * 5
+    rows = [(f"key {copied}", f"s{i}") for i in range(12)]
+    rows += [(f"first {pair}", "s1"), (f"second {pair}", "s2")]
+    rows += [(f"file {i} {one_owner}", "s3") for i in range(12)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, source string")
+    found = secrets.find_secrets(docs)
+    report = {r.doc_id: r for r in secrets.secret_report(found).collect()}
+    assert all("live:" in r.spans for r in report.values())
+    assert [(report[i].repositories, report[i].owners) for i in (0, 12, 14)] == [(1, 1), (2, 2), (12, 1)]
+    assert all(r.text.endswith("[SECRET]") for r in secrets.mask_secrets(docs, found).collect())
+
+
 def test_chain_learns_categories_and_uses_earlier_ones(spark):
     rng = random.Random(5)
     rows = []

@@ -1,4 +1,4 @@
-"""Secrets in texts, told from copied examples by how many owners share them."""
+"""Secrets in texts, told from copied examples by how many owners and repositories share them."""
 
 from __future__ import annotations
 
@@ -15,8 +15,9 @@ KINDS = (
     ("hex", r"[0-9a-f]{32,}", 0, 32),
     ("live", r"[A-Za-z0-9+/_=-]{20,}", 0, 20),
 )
-#: Owners that may share a secret before it counts as a copied example.
-MOST_OWNERS = 1
+#: Owners, and repositories, that may share a secret; a copied example has more of both.
+MOST_OWNERS = 4
+MOST_REPOSITORIES = 9
 SPAN = "struct<start:int,kind:int,end:int,secret:bigint>"
 
 
@@ -71,8 +72,10 @@ def find_secrets(
 
     Spans of the known kinds (assignments, access keys, long hexadecimal strings) always count.
     Other random-looking strings are candidates: over the whole corpus, each one's distinct
-    repositories and owners are counted.  One that several owners share is a copied example; one
-    that belongs to ``MOST_OWNERS`` looks live and adds a span of kind ``live``.
+    repositories and owners are counted.  Copies of a text count once, for the first of their
+    owners, because copying a text doesn't make its secrets examples.  A candidate with more than
+    ``MOST_OWNERS`` and more than ``MOST_REPOSITORIES`` is a copied example; any other looks live
+    and adds a span of kind ``live``.
 
     Returns the id, ``text_hash``, ``spans`` (an array of start, kind, end and a hash of the
     secret; ends exclusive, in code points), ``known`` (the spans of known kinds), and for the
@@ -96,14 +99,17 @@ def find_secrets(
         "id", "text_hash", "repository", "owner", F.explode(F.concat("known", "candidates")).alias("span")
     ).distinct()
     owners = (
-        spans.groupBy(F.col("span.secret").alias("secret"), "owner", "repository")
+        spans.groupBy(F.col("span.secret").alias("secret"), "text_hash")
+        .agg(F.min(F.struct("owner", "repository")).alias("first"))
+        .groupBy("secret", F.col("first.owner").alias("owner"), F.col("first.repository").alias("repository"))
         .agg(F.lit(1).alias("one"))
         .groupBy("secret", "owner")
         .agg(F.count("*").alias("repositories"))
         .groupBy("secret")
         .agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners"))
     )
-    live = (F.col("span.kind") < len(KINDS) - 1) | (F.col("owners") <= MOST_OWNERS)
+    example = (F.col("owners") > MOST_OWNERS) & (F.col("repositories") > MOST_REPOSITORIES)
+    live = (F.col("span.kind") < len(KINDS) - 1) | ~example
     counted = (
         spans.withColumn("secret", F.col("span.secret"))
         .join(owners, "secret")
