@@ -92,3 +92,16 @@ def test_page_text_is_the_article_only(spark):
     assert main_text("<div><p>One, two.</p><p>three</p></div><script>if (a<b) '</p>'") == "One, two.\n\nthree"
     rows = spark.createDataFrame([(None,), ("",), ("plain &lt; text",), ("<p" * 50_000,)], "h string")
     assert [r[0] for r in rows.select(article_text(F.col("h"))).collect()] == ["", "", "plain < text", ""]
+
+
+def test_names_of_wrappers_do_not_hide_the_article():
+    story = "<p>One, two, three words.</p><p>Then, at last, some more of them.</p>"
+    text = "One, two, three words.\n\nThen, at last, some more of them."
+    comments = "<div class=comments><p>Nice, very nice.</p></div>"
+    assert main_text(f'<div class="content has-sidebar">{story}</div><p>Imprint</p>').startswith(text)
+    assert main_text(f'<article class="post with-comments">{story}{comments}</article>') == text
+    log = "<pre>" + "no commas here " * 60 + "</pre>"
+    assert main_text(f'<main><div class="content has-sidebar">{story * 3}</div>{comments}{log}</main>').startswith(text)
+    assert main_text('<div class="content has-sidebar">One, two.</div>Bye').startswith("One, two.")
+    advert = "<div class=ad>Buy it, really, now, and tell all of your many friends about it.</div>"
+    assert main_text(f"{advert}<article><h1>Short</h1><p>One, two, three words.</p></article>") == "Short\n\nOne, two, three words."

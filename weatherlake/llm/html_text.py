@@ -23,7 +23,8 @@ INLINE = frozenset(
     "sub sup time tt u var wbr".split()
 )
 EMPTY = frozenset("area base col embed hr input link meta param source track".split())
-#: Elements, and words in a class, id or role, that mark what surrounds an article.
+#: Elements that surround an article, and words in a class, id or role that hint at it.  Wrappers of
+#: articles have such words, too ("has-sidebar"), so these only lower the score.
 OUTSIDE = frozenset("nav header footer aside form button select menu dialog head".split())
 OUTSIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
@@ -35,6 +36,8 @@ NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.IGNORECASE)
 #: Share of the best container's score from which a sibling belongs to the text.
 SIBLING = 0.2
+#: What a listed word leaves of the points of the text inside.
+HINTED = 0.2
 
 
 @dataclass
@@ -42,9 +45,12 @@ class Element:
     tag: str
     parent: Element | None
     outside: bool
+    hinted: bool = False
+    weight: float = 1.0
     score: float = 0.0
     length: int = 0
     linked: int = 0
+    prose: int = 0
     blocks: list[int] = field(default_factory=list)
 
     def density(self) -> float:
@@ -52,13 +58,15 @@ class Element:
 
 
 def _is_outside(tag: str, attributes: str) -> bool:
-    if tag in OUTSIDE:
-        return True
+    return tag in OUTSIDE or tag not in WHOLE and bool(HIDDEN.search(attributes))
+
+
+def _is_hinted(tag: str, attributes: str) -> bool:
     if tag in WHOLE or not attributes:
         return False
     names = " ".join("".join(m) for m in NAMED.findall(attributes))
     words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)
-    return not OUTSIDE_WORDS.isdisjoint(w.lower() for w in words) or bool(HIDDEN.search(attributes))
+    return not OUTSIDE_WORDS.isdisjoint(w.lower() for w in words)
 
 
 def _blocks(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
@@ -79,6 +87,7 @@ def _blocks(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
             while up:
                 up.length += len(text)
                 up.linked += min(links, len(text))
+                up.prose += len(text) * (node.tag == "p")
                 up = up.parent
         links, in_link = 0, False
 
@@ -109,7 +118,7 @@ def _blocks(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
             continue
         if node.parent and (node.tag == "p" or node.tag == tag == "li"):  # closed by what follows
             node = node.parent
-        node = Element(tag, node, node.outside or _is_outside(tag, attributes))
+        node = Element(tag, node, node.outside or _is_outside(tag, attributes), _is_hinted(tag, attributes))
         elements.append(node)
     parts.append(page[at:])
     end_block()
@@ -122,11 +131,17 @@ def main_text(page: str | None) -> str:
     Every block passes points for its length and commas to its container, and half of them to the
     next one out; links reduce a container's score.  The text is what the best container, or the
     article around it, and its siblings with a fair share of the score hold.  Menus, headers,
-    footers, sidebars, notices, adverts, forms and comments never count.
+    footers, asides and forms never count.  An element whose names hint at a sidebar, notice, advert
+    or comments has a lower score and is left out, unless it holds the best container or most of the
+    page's paragraph text.
     """
     elements, blocks = _blocks(page or "")
+    held = lambda e: e.prose if elements[0].prose else e.length  # some pages have no paragraphs
+    beside = {id(e) for e in elements if e.hinted and 2 * held(e) <= held(elements[0])}
+    for e in elements[1:]:  # parents come first
+        e.weight = e.parent.weight * (HINTED if id(e) in beside else 1)
     for node, text in blocks:
-        points = 1 + text.count(",") + min(len(text) / 100, 3)
+        points = node.weight * (1 + text.count(",") + min(len(text) / 100, 3))
         holder = node.parent if node.tag != "div" and node.parent else node
         holder.score += points
         if holder.parent:
@@ -136,6 +151,10 @@ def main_text(page: str | None) -> str:
     worth = {id(e): e.score * (1 - e.density()) for e in elements}
     best = max(elements, key=lambda e: (worth[id(e)], e.length))
     up: Element | None = best
+    while up:
+        beside.discard(id(up))
+        up = up.parent
+    up = best
     while up:
         if up.tag in ("article", "main"):
             best = up
@@ -144,14 +163,14 @@ def main_text(page: str | None) -> str:
     chosen = {id(best)} | {
         id(e)
         for e in elements
-        if e.parent is best.parent and best.parent and worth[id(e)] > 0 and worth[id(e)] >= SIBLING * worth[id(best)]
+        if e.parent is best.parent and best.parent and id(e) not in beside and worth[id(e)] > 0 and worth[id(e)] >= SIBLING * worth[id(best)]
     }
     kept = []
     for node, text in blocks:
         up = node
-        while up and id(up) not in chosen:
+        while up and id(up) not in chosen and id(up) not in beside:
             up = up.parent
-        if up:
+        if up and id(up) in chosen:
             kept.append(text)
     return "\n\n".join(kept)
 
