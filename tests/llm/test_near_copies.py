@@ -97,3 +97,11 @@ def test_no_vectors_give_no_rows(spark):
 
 def test_checkpoint_keeps_the_session_folder(spark):
     assert shared.stored(spark.range(3)).count() == 3 and spark.sparkContext.getCheckpointDir()
+
+
+def test_vectors_are_compared_within_each_length(spark):
+    near = [(1, 7, [1.0, 2.0, 3.0, 4.0]), (2, 7, [1.0, 2.0, 3.0, 4.1]), (3, 7, [1.0, 2.0, 3.0]), (4, 7, [1.0, 2.0, 3.1])]
+    rows = [*near, (5, 7, [1.0] * 50_000)]
+    vectors = spark.createDataFrame(rows, "vec_id long, label int, embedding array<float>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.embedding_groups(vectors).collect()}
+    assert found == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5)}

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +44,13 @@ def band_plan(largest: int, cosine: float) -> tuple[int, int]:
     return bits, math.ceil(math.log(MISS) / math.log1p(-shared)) if shared < 1 else 1
 
 
+def _by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table | pa.RecordBatch]]:
+    """The rows of each length of vector."""
+    lengths = pc.list_value_length(rows["embedding"]).to_numpy()
+    for length in np.unique(lengths):
+        yield int(length), rows.filter(pa.array(lengths == length))
+
+
 def _units(table: pa.Table | pa.RecordBatch, dimension: int) -> np.ndarray:
     vectors = table["embedding"]
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
@@ -98,10 +107,10 @@ def linked_pairs(units: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarr
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int))
 
 
-def _count_links(dimension: int, cosine: float):
+def _count_links(cosine: float):
     """Each vector's links in its groups: how many copies they reach, and the smallest node of its set."""
 
-    def work(table: pa.Table) -> pa.RecordBatch:
+    def of_length(dimension: int, table: pa.Table) -> pa.RecordBatch:
         units = _units(table, dimension)
         column = {c: table[c].to_numpy() for c in ("group", "node", "members", "band", "chunk", "alone")}
         keys = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(units), -1)
@@ -126,6 +135,10 @@ def _count_links(dimension: int, cosine: float):
             {"node": column["node"][some], "other": column["node"][label][some], "links": links[some]}
         )
 
+    def work(table: pa.Table) -> pa.RecordBatch:
+        found = [of_length(*rows) for rows in _by_length(table)]
+        return pa.record_batch({c: pa.concat_arrays([x[c] for x in found]) for c in ("node", "other", "links")})
+
     return over_whole_groups(work, GROUP_LIMIT)
 
 
@@ -146,11 +159,10 @@ def embedding_groups(
     Returns one row per row of ``vectors``: the id, ``n_links`` (other rows linked directly),
     ``component_id`` (the smallest id in its group) and ``kept`` (whether the row gives its group
     its name).  Equal vectors are merged first and counted, so copies are never compared with each
-    other.  The rest meet in buckets of equal sign patterns; ``MISS`` bounds the chance that a
+    other, and only vectors of one length are.  The rest meet in buckets of equal sign patterns; ``MISS`` bounds the chance that a
     pair at the threshold meets in none.  No pair below the threshold is linked.
 
-    Vectors that are null or zero, hold a null or non-finite component or have fewer components
-    than the longest link with nothing, like those without a label: no links, and their own id as
+    Vectors that are null or zero or hold a null or non-finite component link with nothing, like those without a label: no links, and their own id as
     ``component_id``.  Rows with a null id count as members but never name a group.
     """
     rows = vectors.select(
@@ -159,26 +171,29 @@ def embedding_groups(
     usable = rows.where(F.col("label").isNotNull() & _usable(F.col("embedding")))
     groups = usable.groupBy("label", "embedding").agg(F.count("*").alias("members"), F.min("id").alias("least"))
     nodes = stored(groups.withColumn("node", F.monotonically_increasing_id()))
-    dimension = nodes.agg(F.max(F.size("embedding"))).first()[0] or 1
     largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 1
     bits, bands = band_plan(largest, cosine)
 
     def keyed(batches):
         for batch in batches:
-            keys = band_keys(_units(batch, dimension), bits, bands)
-            lists = pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * bands, keys.ravel())
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "bands"])
-
-    full = nodes.where(F.size("embedding") == dimension).select("node", "members", "label", "embedding")
+            for dimension, rows in _by_length(batch):
+                keys = band_keys(_units(rows, dimension), bits, bands)
+                lists = pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * bands, keys.ravel())
+                yield pa.RecordBatch.from_arrays([*rows.columns, lists], [*rows.schema.names, "bands"])
+
+    # A length that no label has twice gives no pair; a stray huge vector needs no rotation then.
+    length = F.size("embedding").alias("length")
+    lengths = nodes.groupBy("label", length).count().where("count > 1").select("length").distinct()
+    full = nodes.join(F.broadcast(lengths), F.size("embedding") == F.col("length"), "left_semi").select("node", "members", "label", "embedding")
     schema = T.StructType([*full.schema.fields, T.StructField("bands", T.ArrayType(T.LongType()))])
     met = (
         full.mapInArrow(keyed, schema)
         .select("*", F.posexplode("bands").alias("band", "key"))
-        .withColumn("bucket", F.xxhash64("label", "band", "key"))
+        .withColumn("bucket", F.xxhash64("label", F.size("embedding"), "band", "key"))
         .drop("label", "key")
     )
     dealt = deal_groups(met, "bucket", GROUP_LIMIT, salt="node").drop("bucket")
-    found = stored(dealt.mapInArrow(_count_links(dimension, cosine), "node long, other long, links long"))
+    found = stored(dealt.mapInArrow(_count_links(cosine), "node long, other long, links long"))
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     component = connected_components(found.select("node", "other"))
