@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherlake.llm import embeddings, html_text, language_model, mixing, packing, secrets, simhash, token_counts, top_products, toxicity
+from weatherlake.llm import (
+    embeddings,
+    html_text,
+    language_model,
+    mixing,
+    packing,
+    repeated_text,
+    secrets,
+    simhash,
+    token_counts,
+    top_products,
+    toxicity,
+)
 from weatherlake.sources.tables import read_table
 
 
@@ -79,3 +91,15 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scored = language_model.score_texts(read_table(spark, folder, "documents"), train=~held_out)
     return scored.withColumn("held_out", held_out)
+
+
+def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in strings of 200 bytes that the corpus repeats, and a digest of the rest."""
+    found = repeated_text.repeated_spans(read_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
