@@ -113,7 +113,8 @@ class Block:
         below = np.uint64(min(64, self.bucket_bits + 8 * width) - self.bucket_bits)
         cuts = np.searchsorted(values, np.arange(1, 1 << self.bucket_bits, dtype=np.uint64) << below)
         rest = (values & ((np.uint64(1) << below) - np.uint64(1))).view(np.uint8).reshape(-1, 8)[:, :width]
-        parts = [part.tobytes() for part in np.split(rest, cuts)]
+        # Byte by byte: the leading bytes of sorted keys hardly change, so the shuffle compresses them.
+        parts = [part.T.tobytes() for part in np.split(rest, cuts)]
         some = [i for i, part in enumerate(parts) if part]
         columns = [[block] * len(some), some, [width] * len(some), [parts[i] for i in some]]
         return pa.table([pa.array(c, t) for c, t in zip(columns, ASKED_TYPES)], ["block", "bucket", "width", "keys"])
@@ -147,9 +148,9 @@ def _shared_keys(bucket: pa.Table) -> pa.Table:
     width = bucket["width"][0].as_py()
     parts = []
     for keys in bucket["keys"]:
-        short = np.frombuffer(keys.as_buffer(), np.uint8).reshape(-1, width)
-        wide = np.zeros((len(short), 8), np.uint8)
-        wide[:, :width] = short
+        short = np.frombuffer(keys.as_buffer(), np.uint8).reshape(width, -1)
+        wide = np.zeros((short.shape[1], 8), np.uint8)
+        wide[:, :width] = short.T
         parts.append(wide.view(np.uint64).ravel())
     keys = np.sort(np.concatenate(parts))
     twice = np.append(np.unique(keys[1:][keys[1:] == keys[:-1]]), np.uint64(0xFFFFFFFFFFFFFFFF))
