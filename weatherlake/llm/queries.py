@@ -6,10 +6,13 @@ DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherlake.llm import (
+    alignment,
     embeddings,
     html_text,
     language_model,
@@ -103,3 +106,10 @@ def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in each document, with a digest of their groups."""
+    digest = lambda groups: hashlib.sha256(groups.encode()).hexdigest()
+    found = alignment.aligned_tokens(read_table(spark, folder, "documents"), describe=digest)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
