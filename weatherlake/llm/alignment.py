@@ -32,7 +32,7 @@ from weatherlake.llm.shared import stored
 #: How the first tokenizer splits a text before it joins bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text whose pairs share runs, in bytes.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 #: Parts into which the first ids are dealt.
 PARTS = 256
 #: Runs that are merged at once, and records that a merge takes from a run at a time.
