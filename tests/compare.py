@@ -28,6 +28,7 @@ DUCKDB_TYPES = {
     "timestamp_ntz": "TIMESTAMP",
     "timestamp": "TIMESTAMP WITH TIME ZONE",
     "binary": "BLOB",
+    "boolean": "BOOLEAN",
 }
 
 

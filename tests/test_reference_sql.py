@@ -50,6 +50,12 @@ ODD_ROWS = [
     "export_audit",
     "dedup_documents",
     "arrival_delay",
+    "silence_alarms",
+    "incremental_refresh",
+    "faulty_readings",
+    "nearest_town",
+    "complete_hours",
+    "heating_degree_days",
 ]
 
 

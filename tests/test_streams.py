@@ -19,6 +19,7 @@ from weatherlake.plans.readings import report_readings
 from weatherlake.schemas import RAW_COLUMNS, STANDARD_COLUMNS
 from weatherlake.sources import topics
 from weatherlake.sources.tables import read_table
+from weatherlake.sources.versions import VersionedTable
 from weatherlake.streaming import queries as streams
 
 TOPIC = "weather.current"
@@ -71,7 +72,7 @@ def test_word_count_equals_batch_count(spark, scratch, topic_dir, sf0001):
     streams.word_count(stream(spark, topic_dir), out, ckpt).awaitTermination()
     records = read_table(spark, sf0001, "topic_messages")
     want = records.select(F.explode(space_tokens(message_text("value"))).alias("word")).groupBy("word").count()
-    got = spark.read.parquet(out)
+    got = VersionedTable(spark, out).read(want.schema)
     assert got.count() == want.count()
     assert got.subtract(want).count() == 0
 
@@ -93,11 +94,11 @@ def test_hourly_means_stream_equals_batch(spark, scratch, topic_dir, sf0001):
     streams.clean(stream(spark, topic_dir), cities, countries, cleansed, f"{scratch}/c1").awaitTermination()
     cleaned = spark.readStream.schema(spark.read.parquet(cleansed).schema).parquet(cleansed)
     streams.hourly_means(cleaned, f"{scratch}/hourly", f"{scratch}/c2").awaitTermination()
-    got = spark.read.parquet(f"{scratch}/hourly")
     records = read_table(spark, sf0001, "topic_messages").dropDuplicates(["topic", "partition", "offset"])
     accepted = messages.classified(records).where("reason = 'accepted'")
     raw = accepted.select(F.lit(None).cast("string").alias("_id"), *RAW_COLUMNS[1:])
     want = aggregates.hourly_means(aggregates.with_date(standard_shape(raw, cities, countries)))
+    got = VersionedTable(spark, f"{scratch}/hourly", "date").read(want.schema)
     assert got.count() == want.count()
     assert got.select(*want.columns).subtract(want).count() == 0
     assert spark.read.parquet(cleansed).select(*STANDARD_COLUMNS).count() == accepted.count()
@@ -141,7 +142,7 @@ def test_word_count_counts_every_row_across_restarts(spark, scratch, topic_dir,
     streams.word_count(stream(spark, topic_dir), out, ckpt).awaitTermination()
     every_file = spark.read.schema(read_table(spark, sf0001, "topic_messages").schema).parquet(topic_dir)
     want = every_file.select(F.explode(space_tokens(message_text("value"))).alias("word")).groupBy("word").count()
-    got = spark.read.parquet(out)
+    got = VersionedTable(spark, out).read(want.schema)
     assert got.count() == want.count() and got.subtract(want).count() == 0
 
 
@@ -150,12 +151,12 @@ def test_late_hour_replaces_only_its_date(spark, scratch):
     for part, rows in enumerate((cleaned.where("day(created_at) = 11 or hour = 9"), cleaned.where("day(created_at) = 12 and hour = 10"))):
         rows.write.mode("append").parquet(f"{scratch}/cleaned")
         if part:
-            kept = {p.name for p in Path(f"{scratch}/hourly/date=2022-01-11").glob("*.parquet")}
+            kept = {p.name for p in Path(f"{scratch}/hourly/date=2022-01-11").rglob("*.parquet")}
         stream = spark.readStream.schema(cleaned.schema).parquet(f"{scratch}/cleaned")
         streams.hourly_means(stream, f"{scratch}/hourly", f"{scratch}/checkpoint").awaitTermination()
-    assert kept == {p.name for p in Path(f"{scratch}/hourly/date=2022-01-11").glob("*.parquet")}
-    found = spark.read.parquet(f"{scratch}/hourly").select("date", "hour", "city", "temp_C")
-    want = aggregates.hourly_means(aggregates.with_date(cleaned)).select(*found.columns)
+    assert kept == {p.name for p in Path(f"{scratch}/hourly/date=2022-01-11").rglob("*.parquet")}
+    want = aggregates.hourly_means(aggregates.with_date(cleaned)).select("date", "hour", "city", "temp_C")
+    found = VersionedTable(spark, f"{scratch}/hourly", "date").read(want.schema)
     assert found.count() == want.count() and found.exceptAll(want).count() == 0
 
 

@@ -49,6 +49,13 @@ def whole_second(c: Column | str) -> Column:
     )
 
 
+def utc_instant(c: Column | str) -> Column:
+    """The instant at which a clock without a zone shows this time in UTC, whatever the session's zone."""
+    col = F.col(c) if isinstance(c, str) else c
+    second = F.extract(F.lit("SECOND"), col)
+    return F.make_timestamp(F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.minute(col), second, F.lit("UTC"))
+
+
 def run_label(c: Column | str) -> Column:
     """Run date label used in file names, e.g. 20240308."""
     return F.date_format(c, "yyyyMMdd")

@@ -174,13 +174,13 @@ def encode_message(fields: dict[str, Column]) -> Column:
     ).cast("binary")
 
 
-def flattened_replies(replies: DataFrame) -> DataFrame:
+def flattened_replies(replies: DataFrame, keep: tuple[str, ...] = ("response_id",)) -> DataFrame:
     """Provider replies classified and flattened into observation fields.
 
     ``reason`` is NULL for a reply holding all ten fields (a null value
     counts as present), ``malformed`` when the body is NULL or not a JSON
     object, and ``missing_key`` otherwise.  ``created_at`` is the fetch time
-    truncated to the whole second.
+    truncated to the whole second.  The columns in ``keep`` come first.
     """
     parsed = replies.withColumn("__v", jf.parse_json_text(F.col("body")))
     is_object = jf.top_kind(F.col("body")) == F.lit("{")
@@ -188,7 +188,7 @@ def flattened_replies(replies: DataFrame) -> DataFrame:
     missing = _any([~F.col(f"__has_{k}") for k in REPLY_PATHS])
     reason = F.when(~F.col("__object"), F.lit("malformed")).when(missing, F.lit("missing_key"))
     return checked.select(
-        "response_id",
+        *keep,
         reason.alias("reason"),
         whole_second("fetched_at").alias("created_at"),
         *REPLY_PATHS,

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherlake.functions import clock, ids, temperature
-from weatherlake.operators import aggregates, collection, forecast, replies, selections, shapes
+from weatherlake.operators import aggregates, collection, forecast, percentiles, places, quality, replies, selections, series, shapes
 from weatherlake.operators.lookups import add_city, add_country
 from weatherlake.plans import readings as rd
 from weatherlake.plans import reports
@@ -253,6 +253,31 @@ def reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return collection.reading_gaps(docs, cities)
 
 
+def faulty_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.faulty_readings(read_table(spark, folder, "stored_docs"))
+
+
+def nearest_town(spark: SparkSession, folder: str, within_km: float = 50) -> DataFrame:
+    return places.nearest_town(read_table(spark, folder, "stored_docs"), read_table(spark, folder, "cities"), within_km)
+
+
+def complete_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return series.complete_hours(_hourly(spark, folder))
+
+
+def heating_degree_days(spark: SparkSession, folder: str) -> DataFrame:
+    return series.heating_degree_days(complete_hours(spark, folder))
+
+
+def temperature_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentiles per month and town, read from a stored table of daily summaries."""
+    docs, cities, _ = _docs(spark, folder)
+    work = work_folder(spark, "temperature_percentiles")
+    percentiles.daily_summaries(docs).write.parquet(f"{work}/summaries")
+    monthly = percentiles.period_percentiles(spark.read.parquet(f"{work}/summaries"), F.trunc("date", "month"), "month")
+    return add_city(monthly, cities).where("city IS NOT NULL").select("month", "city_id", "city", "readings", "p05", "p50", "p95")
+
+
 def daily_weather(spark: SparkSession, folder: str) -> DataFrame:
     return replies.daily_weather(read_table(spark, folder, "api_responses"), read_table(spark, folder, "cities"))
 

@@ -20,11 +20,13 @@ from weatherlake.functions.clock import report_label, run_label, whole_second
 from weatherlake.functions.text import message_text as text_of
 from weatherlake.functions.text import space_tokens
 from weatherlake.operators import collection, messages
-from weatherlake.plans import cleaning
+from weatherlake.plans import cleaning, incremental
 from weatherlake.plans.jobs import RUN_DATE, work_folder
 from weatherlake.schemas import DOCUMENT_COLUMNS, MESSAGE_FIELDS, STANDARD_COLUMNS, STORED_DOC_SCHEMA, TOPIC_RECORD_SCHEMA
 from weatherlake.sources import documents, lake, landing, topics
 from weatherlake.sources.tables import read_table
+from weatherlake.sources.versions import VersionedTable
+from weatherlake.streaming import alarms
 from weatherlake.streaming import queries as streams
 
 log = logging.getLogger(__name__)
@@ -117,6 +119,17 @@ def refresh_reports(spark: SparkSession, folder: str, run_date: dt.date = RUN_DA
     return spark.read.parquet(paths["trusted"])
 
 
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies all exports in order of their dates and returns the report after the newest one."""
+    root, lines = _new_lake(spark, "incremental_refresh"), _lines(spark, folder)
+    path = None
+    for (day,) in sorted(lines.select("snapshot_date").distinct().collect()):  # one row per export
+        path = incremental.apply_export(lines.where(F.col("snapshot_date") == F.lit(day)), read_table(spark, folder, "cities"), root, day)
+    if path is None:
+        raise ValueError("no landing export to read")
+    return spark.read.parquet(path)
+
+
 def export_audit(spark: SparkSession, folder: str) -> DataFrame:
     return landing.export_audit(_lines(spark, folder))
 
@@ -250,7 +263,7 @@ def stream_word_count(spark: SparkSession, folder: str, work: str | None = None)
     work = work or work_folder(spark, "stream_word_count")
     streams.word_count(_record_stream(spark, folder), f"{work}/counts", f"{work}/checkpoint").awaitTermination()
     schema = streams.word_counts(_records(spark, folder)).schema
-    return documents.read_table_in_order(spark, f"{work}/counts", schema)
+    return VersionedTable(spark, f"{work}/counts").read(schema)
 
 
 def stream_relay(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
@@ -299,4 +312,12 @@ def stream_hourly_means(spark: SparkSession, folder: str, work: str | None = Non
     cleaned = spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(cleansed)
     streams.hourly_means(cleaned, f"{work}/hourly", f"{work}/hourly_checkpoint").awaitTermination()
     hourly = streams.hourly_from_sums(streams.hourly_sums(spark.createDataFrame([], schema))).schema
-    return documents.read_table_in_order(spark, f"{work}/hourly", hourly)
+    return VersionedTable(spark, f"{work}/hourly", "date").read(hourly)
+
+
+def silence_alarms(spark: SparkSession, folder: str, work: str | None = None, hours: float = 3) -> DataFrame:
+    """Each town's silences of some hours, from its last message before to the next one after."""
+    work = work or work_folder(spark, "silence_alarms")
+    found, checkpoint = f"{work}/silences", f"{work}/checkpoint"
+    alarms.watch_silences(_record_stream(spark, folder), found, checkpoint, hours).awaitTermination()
+    return alarms.read_silences(spark, found, read_table(spark, folder, "cities"), hours)

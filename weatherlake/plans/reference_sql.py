@@ -31,11 +31,12 @@ def available() -> list[str]:
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for job ``name``."""
     body = _strip_comments((SQL_DIR / f"{name}.sql").read_text())
-    shared = []
-    for part in sorted(SQL_DIR.glob("_*.sql")):
+    shared, text = [], body
+    for part in sorted(SQL_DIR.glob("_*.sql"), reverse=True):  # a file may use those before it
         ctes = _strip_comments(part.read_text())
-        if any(re.search(rf"\b{n}\b", body) for n in _cte_names(ctes)):
-            shared.append(ctes)
+        if any(re.search(rf"\b{n}\b", text) for n in _cte_names(ctes)):
+            shared.insert(0, ctes)
+            text += ctes
     if not shared:
         return body
     prefix = "WITH " + ",\n".join(shared)

@@ -22,7 +22,8 @@ WRITABLE_LAYERS = ("cleansed", "trusted")
 _SNAPSHOT_DIR = re.compile(r"^snapshot_date=(\d{4}-\d{2}-\d{2})$")
 
 
-def _fs_path(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and ``path`` in its terms."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -30,12 +31,12 @@ def _fs_path(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the (possibly distributed) file system."""
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = file_system(spark, path)
     fs.mkdirs(hpath)
 
 
@@ -51,7 +52,7 @@ def dated_path(root: str, layer: str, run_date: dt.date | str, dataset: str | No
 
 def snapshot_dates(spark: SparkSession, root: str, layer: str = "landing") -> list[dt.date]:
     """Dates of the snapshots of ``layer``, from the folder listing (no data is read)."""
-    fs, hpath = _fs_path(spark, f"{root.rstrip('/')}/{layer}")
+    fs, hpath = file_system(spark, f"{root.rstrip('/')}/{layer}")
     if not fs.exists(hpath):
         return []
     dates = []

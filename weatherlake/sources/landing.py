@@ -29,13 +29,16 @@ def _with_id(docs: DataFrame) -> tuple[DataFrame, Column]:
     return with_id, raw_id
 
 
-def _typed_documents(docs: DataFrame) -> DataFrame:
-    """Typed raw columns of landing documents in ``__doc``; a mistyped value gives NULL in that field only."""
+def typed_documents(docs: DataFrame, keep: tuple[str, ...] = ("snapshot_date",)) -> DataFrame:
+    """Typed raw columns of landing documents in ``__doc``; a mistyped value gives NULL in that field only.
+
+    The columns in ``keep`` come first.
+    """
     with_id, raw_id = _with_id(docs)
     typed = jf.with_typed_fields(with_id, "__doc", {k: k for k in RAW_COLUMNS[1:]}, fence_input=False)
     # Array elements that are not objects give no document.
     objects = typed.where(F.col("__object"))
-    return objects.select("snapshot_date", raw_id.alias("_id"), *RAW_COLUMNS[1:])
+    return objects.select(*keep, raw_id.alias("_id"), *RAW_COLUMNS[1:])
 
 
 def scan_lines(lines: DataFrame, name: str = "landing_scan") -> tuple[DataFrame, Observation]:
@@ -63,7 +66,7 @@ def scan_lines(lines: DataFrame, name: str = "landing_scan") -> tuple[DataFrame,
         .when(F.col("__k") == F.lit("["), F.try_variant_get(F.col("__v"), "$", "array<variant>"))
     )
     exploded = parsed.where(readable).select("snapshot_date", F.explode(docs).alias("__doc"))
-    return _typed_documents(exploded), observation
+    return typed_documents(exploded), observation
 
 
 def json_scan(lines: DataFrame) -> DataFrame:
@@ -86,6 +89,12 @@ def _documents_and_rest(lines: DataFrame) -> DataFrame:
     )
 
 
+def document_versions(lines: DataFrame) -> DataFrame:
+    """Every exported document in ``__doc``, with a digest of its content in ``version``."""
+    docs = _documents_and_rest(lines).where(jf.kind(F.col("__doc")).startswith("OBJECT"))
+    return docs.select(F.sha2(F.to_json("__doc"), 256).alias("version"), "__doc")
+
+
 def landing_copies(lines: DataFrame) -> DataFrame:
     """Every exported copy of every document with the stored columns, and what can't be restored.
 

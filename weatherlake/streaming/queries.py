@@ -26,7 +26,8 @@ from weatherlake.operators.aggregates import MEASURES, SCALE
 from weatherlake.operators.messages import classified, to_documents
 from weatherlake.operators.shapes import standard_shape
 from weatherlake.schemas import RAW_COLUMNS
-from weatherlake.sources.documents import append_new, read_table_in_order
+from weatherlake.sources.documents import append_new
+from weatherlake.sources.versions import VersionedTable
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -43,7 +44,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def _start(writer, checkpoint: str, available_now: bool, query_name: str | None) -> StreamingQuery:
+def start_query(writer, checkpoint: str, available_now: bool, query_name: str | None = None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
@@ -52,7 +53,7 @@ def _start(writer, checkpoint: str, available_now: bool, query_name: str | None)
     return writer.start()
 
 
-def _persisted(fn):
+def with_persisted_batch(fn):
     def run(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
         try:
@@ -68,7 +69,7 @@ def topic_capture(
 ) -> StreamingQuery:
     """Writes every record of the stream, repeats included, to a Parquet folder."""
     writer = records.writeStream.format("parquet").option("path", target).outputMode("append")
-    return _start(writer, checkpoint, available_now, None)
+    return start_query(writer, checkpoint, available_now)
 
 
 def word_counts(records: DataFrame) -> DataFrame:
@@ -80,19 +81,20 @@ def word_counts(records: DataFrame) -> DataFrame:
 def word_count(
     records: DataFrame, target: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keeps the full token count table at ``target``, rewritten after every micro-batch.
+    """Keeps the full token count table at ``target`` (a ``VersionedTable``), replaced after every micro-batch.
 
     Counts are never evicted.  Each micro-batch replaces the table with the
     complete counts, so re-running a batch after a failure writes the same
     table again.
     """
     use_rocksdb_state(records.sparkSession)
+    table = VersionedTable(records.sparkSession, target)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        table.replace(batch)
 
     writer = word_counts(records).writeStream.outputMode("complete").foreachBatch(write)
-    return _start(writer, checkpoint, available_now, None)
+    return start_query(writer, checkpoint, available_now)
 
 
 def relayed_records(records: DataFrame) -> DataFrame:
@@ -120,14 +122,14 @@ def relay(
     if topic:
         sink = records.select("key", "value").writeStream.format("kafka").options(**(options or {}))
         sink = sink.option("kafka.bootstrap.servers", target).option("topic", topic)
-        return _start(sink, checkpoint, available_now, None)
+        return start_query(sink, checkpoint, available_now)
     out = relayed_records(records)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         append_new(batch, target, "source_partition", "source_offset")
 
-    writer = out.writeStream.outputMode("append").foreachBatch(_persisted(write))
-    return _start(writer, checkpoint, available_now, None)
+    writer = out.writeStream.outputMode("append").foreachBatch(with_persisted_batch(write))
+    return start_query(writer, checkpoint, available_now)
 
 
 def ingest(
@@ -153,7 +155,7 @@ def ingest(
             checked.unpersist()
 
     writer = records.writeStream.outputMode("append").foreachBatch(write)
-    return _start(writer, checkpoint, available_now, None)
+    return start_query(writer, checkpoint, available_now)
 
 
 def rejected_records(checked: DataFrame) -> DataFrame:
@@ -195,7 +197,7 @@ def clean(
             batch.unpersist()
 
     writer = records.writeStream.outputMode("append").foreachBatch(write)
-    return _start(writer, checkpoint, available_now, None)
+    return start_query(writer, checkpoint, available_now)
 
 
 def hourly_sums(cleaned: DataFrame) -> DataFrame:
@@ -220,19 +222,19 @@ def hourly_means(
     Groups are never closed: a late message updates the hour of its own
     ``created_at`` however late it arrives.  State holds one row per
     (date, hour, town), which grows with calendar time and towns, not with
-    the number of messages.  The table has a folder per date; a micro-batch
-    replaces only the dates whose means it changes.
+    the number of messages.  The table is a ``VersionedTable`` with a part per
+    date; a micro-batch replaces only the dates whose means it changes, and a
+    stop at any moment leaves all hours in place.
     """
     use_rocksdb_state(cleaned.sparkSession)
+    table = VersionedTable(cleaned.sparkSession, target, "date")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         changed = hourly_from_sums(batch)
         days = [r["date"] for r in changed.select("date").distinct().collect()]
-        held = read_table_in_order(batch.sparkSession, target, changed.schema).where(F.col("date").isin(days))
-        rows = held.join(changed, ["date", "hour", "city"], "left_anti").unionByName(changed)
-        writer = rows.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("date").parquet(target)
+        held = table.read(changed.schema, days)
+        table.replace(held.join(changed, ["date", "hour", "city"], "left_anti").unionByName(changed), days)
 
-    writer = hourly_sums(cleaned).writeStream.outputMode("update").foreachBatch(_persisted(write))
-    return _start(writer, checkpoint, available_now, None)
+    writer = hourly_sums(cleaned).writeStream.outputMode("update").foreachBatch(with_persisted_batch(write))
+    return start_query(writer, checkpoint, available_now)
 
