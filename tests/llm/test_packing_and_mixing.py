@@ -69,3 +69,10 @@ def test_mixture_meets_targets_and_repeats_nothing_too_often(spark):
 def test_pipeline_runs_on_documents_with_odd_rows(spark, odd):
     packed = corpus_pipeline.run(spark, odd)
     assert packed.count() > 0 and "sequence_id" in packed.columns
+
+
+def test_mixture_does_not_depend_on_how_rows_are_split(spark):
+    rows = [(i, " ".join(["word"] * (i % 40)), f"s{i % 4}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    first, second = (sorted(map(tuple, mixing.mixture_report(d).collect())) for d in (docs, docs.repartition(7, "text")))
+    assert first == second

@@ -105,3 +105,26 @@ def test_names_of_wrappers_do_not_hide_the_article():
     assert main_text('<div class="content has-sidebar">One, two.</div>Bye').startswith("One, two.")
     advert = "<div class=ad>Buy it, really, now, and tell all of your many friends about it.</div>"
     assert main_text(f"{advert}<article><h1>Short</h1><p>One, two, three words.</p></article>") == "Short\n\nOne, two, three words."
+
+
+def test_long_texts_without_spaces_are_counted_exactly():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, pick = SentencePieceProcessor(model_file=path), random.Random(7)
+    parts = [" ", "  ", "\n", "\n\n", "\t", "a", "the", "▁", "é", "日本", "word", "1.5", "unbelievably"]
+    for _ in range(400):
+        text = "".join(pick.choices(parts, k=pick.randint(1, 150)))
+        assert count_tokens(text, path, pick.choice([8, 20, 50]), pick.choice([2, 6, 20])) == len(model.encode(text)), text
+    for text in ("List of words\n" + "alpha\nbeta\n" * 14_000, "a" * 300_000, "日本語" * 60_000):
+        assert count_tokens(text, path) == len(model.encode(text))
+
+
+def test_articles_come_without_their_comments():
+    prose = "A short article, with commas, and enough words to count as prose."
+    remarks = "<li><p>I disagree, strongly, with every part of this, and so should you, dear reader.</p></li>" * 20
+    for name in ('id="comments"', 'class="comment-list open"'):
+        comments = f"<section {name}><ul>{remarks}</ul></section>"
+        assert main_text(f"<body><article><p>{prose}</p></article>{comments}</body>") == prose
+        assert main_text(f"<body><article><p>{prose}</p>{comments}</article></body>") == prose
+    assert main_text(f"<article class='with-comments'><svg/><p>{prose}</p><title-card>Card</title-card><p>{prose}</p></article>") == f"{prose}\n\nCard\n\n{prose}"
+    assert main_text(f"<header>Site</header><article><header><h1>Title</h1></header><p>{prose}</p></article>") == f"Title\n\n{prose}"
+    assert main_text("<div>" * 50_000 + f"<p>{prose}</p>" + "</div>" * 50_000) == prose

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 #: Comments, elements whose content is no markup, declarations and tags; cut-off ones end with the page.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title)\b.*?(?:</\1\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])[^>]*/>"""
+    r"""|<(script|style|noscript|template|textarea|iframe|svg|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)"""
     r"""|<[!?][^>]*(?:>|\Z)|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)(?:>|\Z)|<(/?)([a-z][^\s/>]*)([^>]*)(?:>|\Z)""",
     re.IGNORECASE | re.DOTALL,
 )
@@ -31,6 +33,8 @@ OUTSIDE_WORDS = frozenset(
     "cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo "
     "related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: First words of the names that reader comments have; these never belong to the article.
+COMMENT_WORDS = frozenset("comment comments commentlist disqus replies respond".split())
 WHOLE = frozenset("html body main".split())
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.IGNORECASE)
@@ -46,33 +50,36 @@ class Element:
     parent: Element | None
     outside: bool
     hinted: bool = False
+    in_article: bool = False
     weight: float = 1.0
     score: float = 0.0
     length: int = 0
     linked: int = 0
     prose: int = 0
-    blocks: list[int] = field(default_factory=list)
 
     def density(self) -> float:
         return self.linked / self.length if self.length else 0.0
 
 
-def _is_outside(tag: str, attributes: str) -> bool:
-    return tag in OUTSIDE or tag not in WHOLE and bool(HIDDEN.search(attributes))
+def _words_of_names(attributes: str) -> list[list[str]]:
+    """The words of each class, id and role."""
+    names = " ".join("".join(m) for m in NAMED.findall(attributes)).split()
+    return [[w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)] for name in names]
 
 
-def _is_hinted(tag: str, attributes: str) -> bool:
-    if tag in WHOLE or not attributes:
+def _is_outside(tag: str, attributes: str, in_article: bool, names: list[list[str]]) -> bool:
+    if tag in WHOLE:
         return False
-    names = " ".join("".join(m) for m in NAMED.findall(attributes))
-    words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)
-    return not OUTSIDE_WORDS.isdisjoint(w.lower() for w in words)
+    if tag == "header" and in_article:  # an article's own header holds its title
+        return False
+    return tag in OUTSIDE or bool(HIDDEN.search(attributes)) or any(n and n[0] in COMMENT_WORDS for n in names)
 
 
 def _blocks(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
     """The elements of a page and its blocks of text, each with the element that holds it."""
     node = Element("html", None, False)
     elements, blocks = [node], []
+    open_tags = Counter(["html"])
     parts: list[str] = []
     links, in_link, at = 0, False, 0
 
@@ -81,14 +88,10 @@ def _blocks(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text and not node.outside:
-            node.blocks.append(len(blocks))
             blocks.append((node, text))
-            up = node
-            while up:
-                up.length += len(text)
-                up.linked += min(links, len(text))
-                up.prose += len(text) * (node.tag == "p")
-                up = up.parent
+            node.length += len(text)
+            node.linked += min(links, len(text))
+            node.prose += len(text) * (node.tag == "p")
         links, in_link = 0, False
 
     for found in MARKUP.finditer(page):
@@ -110,18 +113,27 @@ def _blocks(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
         if tag in EMPTY:
             continue
         if end:
-            up = node
-            while up and up.tag != tag:
-                up = up.parent
-            if up and up.parent:
-                node = up.parent
+            while open_tags[tag] and node.parent:  # an end tag without an element closes nothing
+                open_tags[node.tag] -= 1
+                node, closed = node.parent, node.tag
+                if closed == tag:
+                    break
             continue
         if node.parent and (node.tag == "p" or node.tag == tag == "li"):  # closed by what follows
+            open_tags[node.tag] -= 1
             node = node.parent
-        node = Element(tag, node, node.outside or _is_outside(tag, attributes), _is_hinted(tag, attributes))
+        names = _words_of_names(attributes) if attributes else []
+        outside = node.outside or _is_outside(tag, attributes, node.in_article, names)
+        hinted = tag not in WHOLE and not OUTSIDE_WORDS.isdisjoint(w for name in names for w in name)
+        node = Element(tag, node, outside, hinted, node.in_article or tag == "article")
+        open_tags[tag] += 1
         elements.append(node)
     parts.append(page[at:])
     end_block()
+    for e in reversed(elements[1:]):  # from the leaves up
+        e.parent.length += e.length
+        e.parent.linked += e.linked
+        e.parent.prose += e.prose
     return elements, blocks
 
 
@@ -130,8 +142,8 @@ def main_text(page: str | None) -> str:
 
     Every block passes points for its length and commas to its container, and half of them to the
     next one out; links reduce a container's score.  The text is what the best container, or the
-    article around it, and its siblings with a fair share of the score hold.  Menus, headers,
-    footers, asides and forms never count.  An element whose names hint at a sidebar, notice, advert
+    article around it, and its siblings with a fair share of the score hold.  Menus, page headers,
+    footers, asides, forms and reader comments never count.  An element whose names hint at a sidebar, notice, advert
     or comments has a lower score and is left out, unless it holds the best container or most of the
     page's paragraph text.
     """
@@ -165,14 +177,11 @@ def main_text(page: str | None) -> str:
         for e in elements
         if e.parent is best.parent and best.parent and id(e) not in beside and worth[id(e)] > 0 and worth[id(e)] >= SIBLING * worth[id(best)]
     }
-    kept = []
-    for node, text in blocks:
-        up = node
-        while up and id(up) not in chosen and id(up) not in beside:
-            up = up.parent
-        if up and id(up) in chosen:
-            kept.append(text)
-    return "\n\n".join(kept)
+    kept: set[int] = set()  # elements whose nearest chosen or left-out ancestor is a chosen one
+    for e in elements:
+        if id(e) in chosen or id(e) not in beside and id(e.parent) in kept:
+            kept.add(id(e))
+    return "\n\n".join(text for node, text in blocks if id(node) in kept)
 
 
 def article_text(page: Column) -> Column:

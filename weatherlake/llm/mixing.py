@@ -19,8 +19,6 @@ LEAST_BLOCKS = 256
 SHARD_SLOTS = 65_536
 #: Documents that are laid end to end in one window.
 RUN_ROWS = 5_000
-#: Sources up to which their table is sent to every task; more are joined by a shuffle.
-SOURCES_SENT = 100_000
 #: Primes; one that doesn't divide the number of blocks steps through all of them.
 STEPS = (611_953, 746_773, 882_377, 1_020_379, 1_159_523, 1_299_709, 1_441_049, 1_583_539)
 
@@ -71,7 +69,8 @@ def drawn_blocks(sources: DataFrame, seed: int = 0) -> DataFrame:
     # Slots are laid out in runs first, so that no source is spread by a single task.
     runs = ranges.withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / SHARD_SLOTS))))
     first = F.col("run") * SHARD_SLOTS
-    slots = runs.repartition("number", "run").withColumn(
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few rows now, many once they are spread
+    slots = runs.repartition(tasks, "number", "run").withColumn(
         "slot", F.explode(F.sequence(first, F.least(first + SHARD_SLOTS, "slots") - 1))
     )
     turn = F.floor(F.col("slot") / F.col("blocks"))
@@ -87,29 +86,28 @@ def drawn_blocks(sources: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def _with_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    few = sources.limit(SOURCES_SENT + 1).count() <= SOURCES_SENT
-    small = F.broadcast(sources) if few else sources
-    return rows.alias("d").join(small.alias("s"), F.expr("d.source <=> s.source")).drop(F.col("s.source"))
+    return rows.alias("d").join(sources.alias("s"), F.expr("d.source <=> s.source")).drop(F.col("s.source"))
 
 
 def mixed_parts(rows: DataFrame) -> DataFrame:
     """How often the mixture takes each part of each document.
 
-    ``rows`` has a unique ``row``, ``source`` and ``size`` in words.  The documents of a source
-    are laid end to end and cut into its blocks; blocks and slots are joined by index.  Adds the
+    ``rows`` has a unique ``row``, ``source``, ``size`` in words and ``place``, a hash of the
+    document.  The documents of a source are laid end to end in the order of their hashes and cut
+    into its blocks; blocks and slots are joined by index.  Adds the
     source's columns, ``taken`` (words, repeats counted) and ``parts``: ``from`` and ``words`` of
     each part in document order and the ``times`` it is taken.
     """
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     sources = stored(source_targets(sizes))
     known = _with_sources(rows, sources).withColumn(
-        "run", F.pmod(F.xxhash64("row"), F.ceil(F.col("rows") / RUN_ROWS).cast("long"))
+        "run", F.pmod(F.xxhash64("place"), F.ceil(F.col("rows") / RUN_ROWS).cast("long"))
     )
     # Where a document starts: the words of earlier runs and of earlier documents in its run.
     runs = known.groupBy("number", "run").agg(F.sum("size").alias("run_size"))
     earlier = Window.partitionBy("number").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     run_starts = runs.select("number", "run", F.coalesce(F.sum("run_size").over(earlier), F.lit(0)).alias("run_start"))
-    within = Window.partitionBy("number", "run").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("number", "run").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     placed = (
         known.withColumn("start", F.coalesce(F.sum("size").over(within), F.lit(0)))
         .join(run_starts, ["number", "run"])
@@ -126,7 +124,7 @@ def mixed_parts(rows: DataFrame) -> DataFrame:
     high = F.least("end", (F.col("block") + 1) * words)
     part = F.struct((low - F.col("start")).cast("int").alias("from"), (high - low).cast("int").alias("words"), F.col("times").cast("int").alias("times"))
     taken = (
-        cut.join(times, ["number", "block"])
+        cut.join(times.hint("merge"), ["number", "block"])  # as many rows as blocks: nothing to broadcast
         .groupBy("row")
         .agg(F.sum((high - low) * F.col("times")).alias("taken"), F.collect_list(part).alias("parts"))
     )
@@ -147,11 +145,12 @@ def mixture_report(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Returns the id, ``size`` (words), ``source_size``, ``target`` (words to take from its source)
     and ``taken`` (words the mixture takes, repeats counted, at most twice the size).  Null texts
     have no words, null is a source of its own, and repeated rows are documents of their own.  The
-    same table gives the same mixture.
+    same rows give the same mixture, however they are split.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"))
+    place = F.xxhash64(id_column, text_column).alias("place")
+    rows = docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"), place)
     numbered = stored(rows.withColumn("row", F.monotonically_increasing_id()))
-    parts = mixed_parts(numbered.select("row", "source", "size")).drop("size", "parts")
+    parts = mixed_parts(numbered.select("row", "source", "size", "place")).drop("size", "parts")
     return numbered.join(parts, "row").select(F.col("id").alias(id_column), "size", "source_size", "target", "taken")
 
 
@@ -161,8 +160,15 @@ def mix_texts(docs: DataFrame, text_column: str = "text", source_column: str = "
     A document comes once for each time any of its words are taken, with just these words and the
     white space after them; one that the mixture doesn't reach is left out.
     """
-    numbered = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
-    rows = numbered.select("row", F.col(f"doc.{source_column}").alias("source"), word_count(F.col(f"doc.{text_column}")).alias("size"))
+    hashed = [F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+    place = F.xxhash64(*hashed).alias("place")
+    numbered = stored(docs.select(F.struct("*").alias("doc"), place, F.monotonically_increasing_id().alias("row")))
+    rows = numbered.select(
+        "row",
+        F.col(f"doc.{source_column}").alias("source"),
+        word_count(F.col(f"doc.{text_column}")).alias("size"),
+        "place",
+    )
     mixed = mixed_parts(rows).select("row", "size", "parts").where("parts is not null")
     copies = numbered.join(mixed, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.array_max("parts.times"))))
     words = F.regexp_extract_all(F.col(f"doc.{text_column}"), F.lit(WORD_AND_SPACE), F.lit(0))

@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def shared_folder(session: SparkSession) -> str:
+    """The folder that the driver and all executors share: the session's ``spark.checkpoint.dir``."""
+    folder = session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()
+    if not folder:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    return folder.rstrip("/")
+
+
 def stored(frame: DataFrame) -> DataFrame:
-    """``frame`` written to the checkpoint folder and read from there from now on.
+    """``frame`` written to the shared folder and read from there from now on.
 
-    A lost executor then costs a reread, not a recomputation.  The folder is the session's
-    ``spark.checkpoint.dir``; only a session without one gets a temporary folder.
+    A lost executor then costs a reread, not a recomputation.
     """
-    session = frame.sparkSession
-    context = session.sparkContext
+    context = frame.sparkSession.sparkContext
     if not context.getCheckpointDir():
-        folder = session.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
+        context.setCheckpointDir(shared_folder(frame.sparkSession))
     return frame.checkpoint()
 
 
