@@ -7,13 +7,13 @@ for the next one, so a lost executor repeats one stage at most.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherlake.llm import mixing, packing, queries, secrets, simhash, toxicity
+from weatherlake.llm.shared import shared_folder
 from weatherlake.sources.tables import read_table
 
 
@@ -59,8 +59,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies all stages to the documents of a data folder and returns the last one's result."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    folder = f"{(root or tempfile.mkdtemp(prefix='corpus-')).rstrip('/')}/corpus/{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/corpus/{uuid.uuid4().hex}"
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
