@@ -29,10 +29,9 @@ def test_top_products_match_brute_force_with_ties(spark, monkeypatch, block):
     assert top_products.top_products(data.where("id = 0"), data.where("id < 3")).count() == 2
 
 
-@pytest.mark.parametrize("common", [1 << 19, 50])
-def test_scores_use_exact_counts_and_beat_word_frequencies(spark, monkeypatch, common):
-    monkeypatch.setattr(language_model, "COMMON", common)
-    monkeypatch.setattr(language_model, "TOKENS_AT_ONCE", 700)
+@pytest.mark.parametrize("block", [1 << 24, 3_000])
+def test_scores_use_exact_counts_and_beat_word_frequencies(spark, monkeypatch, block):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", block)
     rng = np.random.default_rng(4)
     follows = rng.integers(0, 60, (60, 2))
 
@@ -55,13 +54,11 @@ def test_scores_use_exact_counts_and_beat_word_frequencies(spark, monkeypatch, c
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(counts[w] > 0 for w in t), total)
         assert r.base_score == pytest.approx(base) and r.score < 0
     held = [r for i, r in found.items() if i % 5 == 2]
-    if common > 50:
-        assert sum(r.score for r in held) > 0.75 * sum(r.base_score for r in held)
+    assert sum(r.score for r in held) > 0.75 * sum(r.base_score for r in held)
     assert language_model.score_texts(docs.limit(0), train).count() == 0
 
 
 def test_rare_words_are_contexts_of_their_own(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "TOKENS_AT_ONCE", 900)
     rng = np.random.default_rng(5)
     follows = rng.integers(0, 400, 400)
 
@@ -70,10 +67,32 @@ def test_rare_words_are_contexts_of_their_own(spark, monkeypatch):
 
     docs = spark.createDataFrame([(f"d{i}", text()) for i in range(400)], "doc_id string, text string")
     scores = []
-    for common in (1 << 19, 60, 1):  # all words are common, a few are, none is
-        monkeypatch.setattr(language_model, "COMMON", common)
+    for block, buckets in ((1 << 24, 7), (5_000, 7), (900, 3)):  # however texts and counts are dealt out
+        monkeypatch.setattr(language_model, "BLOCK_BYTES", block)
+        monkeypatch.setattr(language_model, "LEAST_BUCKETS", buckets)
         found = language_model.score_texts(docs, F.substring("doc_id", -1, 1) != "7").collect()
         scores.append({r.doc_id: r.score for r in found})
         held = [r for r in found if r.doc_id[-1] == "7"]
         assert sum(r.score for r in held) > 0.75 * sum(r.base_score for r in held)
     assert len(scores[0]) == 400 and scores[1] == pytest.approx(scores[0]) and scores[2] == pytest.approx(scores[0])
+
+
+def test_scores_equal_a_direct_computation(spark, monkeypatch):
+    """The mixture computed word by word, with the weights that the job learnt."""
+    learnt = []
+    learn = language_model.mixture_weights
+    monkeypatch.setattr(language_model, "mixture_weights", lambda *given: learnt.append(learn(*given)) or learnt[-1])
+    rng = np.random.default_rng(9)
+    texts = [" ".join(f"w{int(w)}" for w in rng.zipf(1.6, int(rng.integers(1, 40))) % 50) for _ in range(150)] + [None, "w1 unseen"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") < 120).collect()}
+    tokens = [["", *(t or "").split(), ""] for t in texts]  # an end is also where the next text starts
+    words = Counter(w for t in tokens[:120] for w in t[1:])
+    pairs = Counter(p for t in tokens[:120] for p in zip(t, t[1:]))
+    total, (weights,) = sum(words.values()), learnt
+    for i, text in enumerate(tokens):
+        score = 0.0
+        for before, word in zip(text, text[1:]):
+            uniform, single, double = weights[words[before].bit_length()]
+            score += math.log10(uniform / (len(words) + 1) + single * words[word] / total + double * pairs[before, word] / max(1, words[before]))
+        assert found[i] == pytest.approx(score)

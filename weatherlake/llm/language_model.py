@@ -1,31 +1,33 @@
-"""Scores of texts under an n-gram language model learnt from the corpus by deleted interpolation."""
+"""Scores of texts under an n-gram language model learnt from the corpus by deleted interpolation.
+
+The counts of all words and word pairs fit no single machine.  Texts are dealt to blocks of fixed
+size, and each block asks for the counts of the different words and pairs it holds: its keys go to
+buckets, which add up all blocks' counts and answer.  A text is scored where it lies, in one go.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weatherlake.llm.shared import stored
 
-#: Words, and pairs, that are one in this many or more are common.  There can't be more of them
-#: than this, so their counts are sent to every task; counts of the others stay distributed.
-COMMON = 1 << 19
-#: Tokens that a task gathers before it sends them on, and that one group holds on average.
-TOKENS_AT_ONCE = 3_000_000
+#: Text whose keys are asked for together, and text whose keys share a bucket, in bytes.
+BLOCK_BYTES = 1 << 24
+BUCKET_BYTES = 1 << 24
+#: Buckets of small inputs, as a power of two.
+LEAST_BUCKETS = 7
 #: One in this many training texts is held out to learn the mixture weights.
 TUNING = 10
 ROUNDS = 60
 END = xxhash.xxh64_intdigest(b"\n")  # no word holds white space
-RARE = np.uint64(1 << 63)
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -41,170 +43,61 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-@dataclass
-class Gathered:
-    """Tokens of whole texts: each token's text, hash and the hash of the token before (0: none)."""
-
-    ids: pa.Array
-    train: np.ndarray
-    tuning: np.ndarray
-    text: np.ndarray
-    word: np.ndarray
-    before: np.ndarray
-
-
-def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Gathered]:
-    """Reads ``id``, ``text``, ``train`` and ``tuning`` and hands over about ``TOKENS_AT_ONCE`` tokens."""
-    digest = xxhash.xxh64_intdigest
-    rows, words, tokens = [], [], 0
-
-    def whole() -> Gathered:
-        table = pa.Table.from_batches(rows).combine_chunks()
-        lengths = np.array([len(w) for w in words])
-        word = np.concatenate(words)
-        before = np.r_[np.uint64(0), word[:-1]]
-        before[np.cumsum(lengths) - lengths] = 0
-        flags = [table[c].to_numpy(zero_copy_only=False).astype(bool) for c in ("train", "tuning")]
-        return Gathered(table["id"].combine_chunks(), *flags, np.repeat(np.arange(len(words), dtype=np.uint32), lengths), word, before)
-
-    for batch in batches:
-        start = 0
-        for row, text in enumerate(batch.column("text")):
-            found = (text.as_py() or "").encode().lower().split()  # bytes: only A-Z and ASCII white space count
-            words.append(np.fromiter((*map(digest, found), END), np.uint64, len(found) + 1))
-            tokens += len(found) + 1
-            if tokens >= TOKENS_AT_ONCE:
-                rows.append(batch.slice(start, row + 1 - start))
-                yield whole()
-                rows, words, tokens, start = [], [], 0, row + 1
-        if start < batch.num_rows:
-            rows.append(batch.slice(start))
-    if words:
-        yield whole()
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in _gather(batches):
-        train, tuning = part.train[part.text], (part.train & part.tuning)[part.text]
-        word, at = np.unique(part.word[train], return_inverse=True)
-        counts = np.bincount(at, minlength=len(word)), np.bincount(at, tuning[train], minlength=len(word)).astype(np.int64)
-        yield pa.record_batch({"word": word.view(np.int64), "total": counts[0], "tuned": counts[1]})
-
-
-@dataclass
-class Model:
-    """What every task knows: the common words and pairs with their counts, and the weights.
-
-    A key is the number of a common word, or the hash of a rare one with the top bit set.  Contexts
-    are keys of words, too; the start of a text has the number after the last common word.
-    Counts have two rows: all training texts, and those among them that are held out for tuning.
-    """
+class Tokens:
+    """The tokens of some texts with keys for each word, its context and the pair of both.
 
-    words: np.ndarray
-    counts: np.ndarray
-    tokens: np.ndarray
-    types: int
-    groups: int
-    least: int
-    pairs: np.ndarray | None = None
-    pair_counts: np.ndarray | None = None
-    weights: np.ndarray | None = None
-
-    def key(self, word: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.words, word)
-        return np.where(np.r_[self.words, np.uint64(0)][at] == word, at.astype(np.uint64), word | RARE)
-
-    def keys(self, part: Gathered) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of each token's context and word."""
-        context = self.key(part.before)
-        context[part.before == 0] = len(self.words)
-        return context, self.key(part.word)
-
-    def known(self, key: np.ndarray, row: int) -> np.ndarray:
-        """Counts of common words; those of rare ones mean nothing."""
-        return self.counts[row][np.where(key < RARE, key, 0).astype(np.int64)]
-
-    def group(self, key: np.ndarray) -> np.ndarray:
-        mixed = (key + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
-        return ((mixed >> np.uint64(33)) % np.uint64(self.groups)).astype(np.int32)
-
-    def first_group(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Rare words meet by word, so that their counts add up; others by context if that is rare, else by pair."""
-        pair = (word + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) + context
-        return self.group(np.where(word >= RARE, word, np.where(context >= RARE, context, pair)))
-
-    def bucket(self, context_count: np.ndarray) -> np.ndarray:
-        return np.frexp(context_count.astype(np.float64))[1]  # bits of the count
-
-    def log10(self, pair: np.ndarray, word: np.ndarray, context: np.ndarray) -> np.ndarray:
-        """Log probabilities from the counts of pairs, words and contexts."""
-        weight = self.weights[self.bucket(context)]
-        parts = (1 / (self.types + 1), word / max(1, self.tokens[0]), pair / np.maximum(1, context))
-        return np.log10(sum(weight[:, n] * part for n, part in enumerate(parts)))
-
-
-def _pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One number for pairs of a common context and a common word."""
-    return (word << np.uint64(32)) | context
-
-
-def _unique_pairs(second: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts pairs by ``first``, then ``second``, and where each new pair starts."""
-    order = np.lexsort((second, first))
-    s, f = second[order], first[order]
-    return order, np.flatnonzero(np.r_[True, (s[1:] != s[:-1]) | (f[1:] != f[:-1])]) if len(order) else order
-
-
-def _added(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Sums of the stretches that start at ``first``."""
-    return np.add.reduceat(values.astype(np.int64), first) if len(first) else np.zeros(0, np.int64)
-
-
-def _counts(model: Model, key: np.ndarray, pair_count: np.ndarray, row: int) -> np.ndarray:
-    """Counts of the sorted words, or contexts, of pairs: known for common ones, added up for rare ones."""
-    first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, np.int64)
-    summed = np.repeat(_added(pair_count, first), np.diff(np.r_[first, len(key)]))
-    return np.where(key < RARE, model.known(key, row), summed)
-
-
-def _dealt(
-    group: np.ndarray, groups: int, home: int, shares: dict[str, np.ndarray], done: dict[str, np.ndarray | pa.Array]
-) -> Iterator[pa.RecordBatch]:
-    """A row for each group with its share, packed; the one for ``home`` also carries what is done."""
-    order = np.argsort(group, kind="stable")
-    edges = np.searchsorted(group[order], np.arange(groups + 1))
-    for g in range(groups):
-        own = order[edges[g] : edges[g + 1]]
-        if len(own) or g == home:
-            row = {"group": pa.array([g], pa.int32())} | {name: pa.array([_packed(x[own])]) for name, x in shares.items()}
-            for name, x in done.items():
-                x = x if g == home else x[:0]
-                row[name] = (
-                    pa.array([_packed(x)]) if isinstance(x, np.ndarray) else pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
-                )
-            yield pa.record_batch(row)
-
-
-def _joined(table: pa.Table, *names: str) -> list[np.ndarray]:
-    return [np.concatenate([_unpacked(x.as_py()) for x in table[name]]) for name in names]
-
-
-def _count_pairs(model):
-    """Each group's pairs in training texts with their counts, packed."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = model.value
-        for part in _gather(batches):
-            context, word = m.keys(part)
-            keep = part.train[part.text]
-            context, word, tuning = context[keep], word[keep], part.tuning[part.text][keep]
-            order, first = _unique_pairs(context, word)
-            total, tuned = np.diff(np.r_[first, len(order)]), _added(tuning[order], first)
-            context, word = context[order][first], word[order][first]
-            shares = {"context": context, "word": word, "total": total.astype(np.uint32), "tuned": tuned.astype(np.uint32)}
-            yield from _dealt(m.first_group(context, word), m.groups, -1, shares, {})
+    Keys of words are even, those of pairs odd.  A text starts in the context of the last one's end.
+    """
 
-    return run
+    def __init__(self, texts: list[bytes | None]) -> None:
+        digest, words = xxhash.xxh64_intdigest, []
+        for text in texts:
+            found = (text or b"").lower().split()  # bytes: only A-Z and ASCII white space count
+            words.append(np.fromiter((*map(digest, found), END), np.uint64, len(found) + 1))
+        lengths = np.array([len(w) for w in words], np.int64)
+        word = np.concatenate([np.zeros(0, np.uint64), *words])
+        self.text = np.repeat(np.arange(len(texts)), lengths)
+        before = np.r_[np.uint64(END), word[:-1]][: len(word)]
+        pair = (before * np.uint64(0x9E3779B97F4A7C15) + word) * np.uint64(0xD6E8FEB86659FD93)
+        pair ^= pair >> np.uint64(29)
+        # Every context is a word of the same texts, so both find their counts under one key.
+        self.keys, place = np.unique(np.r_[word & ~np.uint64(1), pair | np.uint64(1)], return_inverse=True)
+        self.word, self.pair = place[: len(word)], place[len(word) :]
+        self.context = np.searchsorted(self.keys, before & ~np.uint64(1))
+
+
+def _asked(number: int, tokens: Tokens, total: np.ndarray, tuned: np.ndarray, bits: int) -> pa.Table:
+    """One row for each bucket with the keys there and how often the block's own texts have them."""
+    edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+    cuts = [0, *np.searchsorted(tokens.keys, edges).tolist(), len(tokens.keys)]
+    some = [(n, slice(a, b)) for n, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+    columns = [[_packed(x[part]) for _, part in some] for x in (tokens.keys, total.astype(np.uint32), tuned.astype(np.uint32))]
+    binary = [pa.array(c, pa.binary()) for c in columns]
+    return pa.table([pa.array([number] * len(some), pa.int64()), pa.array([n for n, _ in some], pa.int32()), *binary], ["part", "bucket", "keys", "total", "tuned"])
+
+
+def _add_up(bucket: pa.Table) -> pa.Table:
+    """Adds up the counts of a bucket and answers each part; the first row also counts different words and all tokens."""
+    keys, total, tuned = ([_unpacked(x.as_py()) for x in bucket[c]] for c in ("keys", "total", "tuned"))
+    every, place = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = [np.bincount(place, np.concatenate(x), len(every)).astype(np.int64) for x in (total, tuned)]
+    ends = np.cumsum([len(k) for k in keys])[:-1]
+    answers = [[_packed(s[p]) for p in np.split(place, ends)] for s in sums]
+    words = every & np.uint64(1) == 0
+    first = lambda n: pa.array([int(n)] + [0] * (len(keys) - 1), pa.int64())
+    counts = [first((sums[0][words] > 0).sum()), first(sums[0][words].sum()), first(sums[1][words].sum())]
+    return pa.table([bucket["part"], bucket["bucket"], *(pa.array(a, pa.binary()) for a in answers), *counts], ["part", "bucket", "total", "tuned", "types", "tokens", "tuning"])
+
+
+def _answered(texts: pa.Table, answers: pa.Table) -> tuple[pa.Table, Tokens, np.ndarray, np.ndarray]:
+    """The texts in order, their tokens, and the counts of their keys in all training texts and the held-out ones."""
+    texts, answers = texts.sort_by("number"), answers.sort_by("bucket")
+    counts = [np.concatenate([_unpacked(x.as_py()) for x in answers[c]]) for c in ("total", "tuned")]
+    return texts, Tokens(texts["text"].to_pylist()), *counts
+
+
+def _bucket(context_count: np.ndarray) -> np.ndarray:
+    return np.frexp(context_count.astype(np.float64))[1]  # bits of the count
 
 
 def _steps(estimate: np.ndarray) -> np.ndarray:
@@ -212,51 +105,16 @@ def _steps(estimate: np.ndarray) -> np.ndarray:
     return np.where(estimate > 0, 1 + np.round(-4 * np.log2(np.maximum(estimate, 1e-30))), 0).astype(np.int64)
 
 
-def _cells(m: Model, seen: np.ndarray, low: np.ndarray, total: np.ndarray, tuned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often held-out pairs have which estimates, all made without the held-out texts."""
-    held = tuned > 0
-    high = _steps((total - tuned)[held] / np.maximum(1, seen[held]))
-    cell, at = np.unique((m.bucket(seen[held]).astype(np.int64) << 40) | (low[held] << 20) | high, return_inverse=True)
-    return cell, np.bincount(at, tuned[held], minlength=len(cell)).astype(np.int64)
-
-
-def _tune_by_word(model):
-    """Adds up a group's pairs: gives cells and common pairs, and sends pairs with a rare context on to its group."""
-
-    def run(table: pa.Table) -> pa.Table:
-        m = model.value
-        context, word, total, tuned = _joined(table, "context", "word", "total", "tuned")
-        order, first = _unique_pairs(context, word)
-        total, tuned = _added(total[order], first), _added(tuned[order], first)
-        context, word = context[order][first], word[order][first]
-        words = _counts(m, word, total, 0) - _counts(m, word, tuned, 1)
-        low = _steps(words / max(1, m.tokens[0] - m.tokens[1]))
-        rare, common = context >= RARE, total >= m.least
-        seen = (m.known(context, 0) - m.known(context, 1))[~rare]
-        cell, n = _cells(m, seen, low[~rare], total[~rare], tuned[~rare])
-        done = {
-            "pair": np.r_[np.zeros(len(cell), np.uint8), np.ones(common.sum(), np.uint8)],
-            "key": np.r_[cell, _pair_keys(context, word)[common].view(np.int64)],
-            "n": np.r_[n, total[common]],
-        }
-        shares = {"context": context, "word": word, "total": total, "tuned": tuned, "low": low}
-        shares = {name: x[rare] for name, x in shares.items()}
-        return pa.Table.from_batches(_dealt(m.group(context[rare]), m.groups, table["group"][0].as_py(), shares, done))
+def _count_cells(tokens: int, tuning: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """How often held-out tokens have which estimates, all made without the held-out texts."""
 
-    return run
-
-
-def _tune_by_context(model):
-    """Cells of a group's pairs with rare contexts, after what is done already."""
-
-    def run(table: pa.Table) -> pa.Table:
-        m = model.value
-        context, word, total, tuned, low, pair, key, n = _joined(table, "context", "word", "total", "tuned", "low", "pair", "key", "n")
-        order = np.argsort(context)  # each pair comes once
-        context, total, tuned = context[order], total[order], tuned[order]
-        seen = _counts(m, context, total, 0) - _counts(m, context, tuned, 1)
-        cell, more = _cells(m, seen, low[order], total, tuned)
-        return pa.table({"pair": np.r_[pair, np.zeros(len(cell), np.uint8)].astype(bool), "key": np.r_[key, cell], "n": np.r_[n, more]})
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        _, found, total, tuned = _answered(texts, answers)
+        seen = total - tuned
+        context = seen[found.context]
+        low, high = seen[found.word] / max(1, tokens - tuning), seen[found.pair] / np.maximum(1, context)
+        cell, n = np.unique((_bucket(context).astype(np.int64) << 40) | (_steps(low) << 20) | _steps(high), return_counts=True)
+        return pa.table({"cell": cell, "n": n})
 
     return run
 
@@ -281,85 +139,6 @@ def mixture_weights(cells: np.ndarray, counts: np.ndarray, types: int) -> np.nda
     return weights
 
 
-def _score_common(model):
-    """Scores tokens whose pair is common; sends the others to their groups, packed."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m, task, sent = model.value, TaskContext.get().partitionId(), 0
-        for part in _gather(batches):
-            context, word = m.keys(part)
-            key = _pair_keys(context, word)
-            at = np.searchsorted(m.pairs, key)
-            common = (np.r_[m.pairs, np.uint64(0)][at] == key) & (word < RARE) & (context < RARE) & (at < len(m.pairs))
-            size = len(part.ids)
-            number = (task << 36) + (sent << 24) + np.arange(size)
-            sent += 1
-            sums = _sums(m, part.text[common], size, m.pair_counts[at[common]], m.known(word[common], 0), m.known(context[common], 0))
-            sums[0] = np.bincount(part.text, minlength=size)
-            rest = np.flatnonzero(~common)
-            rest = rest[np.lexsort((context[rest], word[rest]))]
-            context, word, text = context[rest], word[rest], part.text[rest]
-            shares = {"context": context, "word": word, "text": number[text], "train": part.train[text].astype(np.uint8)}
-            done = {"ids": part.ids, "number": number, "sums": sums.ravel()}
-            yield from _dealt(m.first_group(context, word), m.groups, (task + sent) % m.groups, shares, done)
-
-    return run
-
-
-def _sums(m: Model, text: np.ndarray, size: int, pair: np.ndarray, word: np.ndarray, context: np.ndarray) -> np.ndarray:
-    """For each text 0 (its tokens are counted once, elsewhere), known tokens, and both scores, from the tokens' counts."""
-    values = (word > 0, np.log10(word + 1.0), m.log10(pair, word, context))
-    return np.array([np.zeros(size), *(np.bincount(text, x, minlength=size) for x in values)])
-
-
-def _with_done(
-    m: Model, table: pa.Table, text: np.ndarray, pair: np.ndarray, word: np.ndarray, context: np.ndarray
-) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Ids (null if another group has them), numbers and sums of texts: those that came along and those of the tokens."""
-    ids = table["ids"].combine_chunks().flatten()
-    sums = [_unpacked(x.as_py()).reshape(4, -1) for x in table["sums"]]
-    texts, at = np.unique(text, return_inverse=True)
-    sums = np.concatenate([*sums, _sums(m, at, len(texts), pair, word, context)], axis=1)
-    return pa.concat_arrays([ids, pa.nulls(len(texts), ids.type)]), np.r_[_joined(table, "number")[0], texts], sums
-
-
-def _score_by_word(model):
-    """Adds up a group's pairs and scores their tokens; sends those with a rare context on to its group."""
-
-    def run(table: pa.Table) -> pa.Table:
-        m = model.value
-        context, word, text, train = _joined(table, "context", "word", "text", "train")
-        order, first = _unique_pairs(context, word)
-        context, word, text, train = context[order], word[order], text[order], train[order]
-        pair = _added(train, first)
-        each = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(order)]))
-        count, pair = _counts(m, word[first], pair, 0)[each], pair[each]
-        rare = context >= RARE
-        ids, number, sums = _with_done(m, table, text[~rare], pair[~rare], count[~rare], m.known(context[~rare], 0))
-        shares = {"context": context, "word": word, "text": text, "train": train, "count": count}
-        shares = {name: x[rare] for name, x in shares.items()}
-        done = {"ids": ids, "number": number, "sums": sums.ravel()}
-        return pa.Table.from_batches(_dealt(m.group(context[rare]), m.groups, table["group"][0].as_py(), shares, done))
-
-    return run
-
-
-def _score_by_context(model):
-    """Scores a group's tokens with rare contexts; rows for each text that has any, and for what is done already."""
-
-    def run(table: pa.Table) -> pa.Table:
-        m = model.value
-        context, word, text, train, count = _joined(table, "context", "word", "text", "train", "count")
-        order, first = _unique_pairs(word, context)
-        pair = _added(train[order], first)
-        each = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(order)]))
-        seen = _counts(m, context[order][first], pair, 0)
-        ids, number, sums = _with_done(m, table, text[order], pair[each], count[order], seen[each])
-        return pa.table({"number": number, "id": ids, **dict(zip(("tokens", "known", "base", "score"), sums))})
-
-    return run
-
-
 def score_texts(
     docs: DataFrame, train: Column, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -372,58 +151,56 @@ def score_texts(
     Returns one row per row of ``docs``: the id, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (add-one word frequencies) and ``score``; scores
     are log10 probabilities of the whole text.  Null texts count as empty, with an end only; a
-    null in ``train`` is false.  Words are told apart by a 63-bit hash.
+    null in ``train`` is false.  Texts may be of any length, rows and ids may repeat, and an empty
+    table gives an empty result.  Words and pairs are told apart by 63-bit hashes.
     """
-    context = docs.sparkSession.sparkContext
-    tuning = F.pmod(F.xxhash64(F.col(id_column), F.lit("tuning")), F.lit(TUNING)) == 0
+    size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    bits = max(LEAST_BUCKETS, (size // BUCKET_BYTES).bit_length())
+    held_out = F.pmod(F.xxhash64(F.col(id_column), F.lit("tuning")), F.lit(TUNING)) == 0
+    learns = F.coalesce(train, F.lit(False))
     rows = docs.select(
         F.col(id_column).alias("id"),
-        F.col(text_column).alias("text"),
-        F.coalesce(train, F.lit(False)).alias("train"),
-        tuning.alias("tuning"),
-    )
-    schema = "word long, total long, tuned long"
-    words = stored(rows.where("train").mapInArrow(_count_words, schema).groupBy("word").agg(F.sum("total").alias("total"), F.sum("tuned").alias("tuned")))
-    types, tokens, tuned = words.agg(F.count("*"), F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("tuned"), F.lit(0))).first()
-    least = max(1, -(-tokens // COMMON))
-    common = words.where(F.col("total") >= least).toArrow()  # at most COMMON rows
-    hashes = common["word"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    counts = np.array([common[c].to_numpy()[order] for c in ("total", "tuned")])
-    texts = words.where(F.col("word") == int(np.uint64(END).view(np.int64))).first() or (0, 0, 0)
-    counts = np.column_stack([counts, texts[1:]])  # each text starts once
-    model = Model(hashes[order], counts, np.array([tokens, tuned]), types, tokens // TOKENS_AT_ONCE + 1, least)
+        F.col(text_column).cast("binary").alias("text"),
+        learns.alias("train"),
+        (learns & held_out).alias("tuning"),
+        F.monotonically_increasing_id().alias("number"),
+    ).withColumn("part", 2 * F.pmod(F.xxhash64("number"), F.lit(size // BLOCK_BYTES + 1)))
+
+    def ask(table: pa.Table) -> pa.Table:
+        """Asks for all texts of a block and, under the next number, once more for its held-out ones."""
+        table, part = table.sort_by("number"), table["part"][0].as_py()
+        texts, tuning = table["text"].to_pylist(), table["tuning"].to_numpy()
+        tokens, asked = Tokens(texts), []
+        for flags in (table["train"].to_numpy(), tuning):
+            each = flags[tokens.text]
+            asked.append(sum(np.bincount(at[each], minlength=len(tokens.keys)) for at in (tokens.word, tokens.pair)))
+        own = Tokens([text for text, held in zip(texts, tuning) if held])
+        nothing = np.zeros(len(own.keys))
+        return pa.concat_tables([_asked(part, tokens, *asked, bits), _asked(part + 1, own, nothing, nothing, bits)])
 
     binary = lambda names: ", ".join(f"{name} binary" for name in names.split())
-    pairs = rows.where("train").mapInArrow(_count_pairs(shared := context.broadcast(model)), f"group int, {binary('context word total tuned')}")
-    found = pairs.groupBy("group").applyInArrow(_tune_by_word(shared), f"group int, {binary('context word total tuned low pair key n')}")
-    found = found.groupBy("group").applyInArrow(_tune_by_context(shared), "pair boolean, key long, n long")
-    found = found.groupBy("pair", "key").agg(F.sum("n").alias("n")).toArrow()  # at most COMMON pairs and some thousand cells
-    is_pair, key, n = (found[c].to_numpy(zero_copy_only=False) for c in ("pair", "key", "n"))
-    is_pair = is_pair.astype(bool)
-    model.weights = mixture_weights(key[~is_pair], n[~is_pair], types)
-    order = np.argsort(key[is_pair].view(np.uint64))
-    model.pairs, model.pair_counts = key[is_pair].view(np.uint64)[order], n[is_pair][order]
-
-    id_type = rows.schema["id"].dataType
-
-    def sent(names: str) -> T.StructType:
-        fields = [T.StructField("group", T.IntegerType()), *(T.StructField(c, T.BinaryType()) for c in names.split())]
-        return T.StructType([*fields, T.StructField("ids", T.ArrayType(id_type)), *(T.StructField(c, T.BinaryType()) for c in ("number", "sums"))])
-
-    parts = rows.mapInArrow(_score_common(shared := context.broadcast(model)), sent("context word text train"))
-    parts = parts.groupBy("group").applyInArrow(_score_by_word(shared), sent("context word text train count"))
-    numbers = [T.StructField(c, T.DoubleType()) for c in ("tokens", "known", "base", "score")]
-    parts = parts.groupBy("group").applyInArrow(
-        _score_by_context(shared), T.StructType([T.StructField("number", T.LongType()), T.StructField("id", id_type), *numbers])
-    )
-    scored = parts.groupBy("number").agg(F.max("id").alias("id"), *(F.sum(c).alias(c) for c in ("tokens", "known", "base", "score")))
-    per_token = float(np.log10(float(tokens + types + 1)))
+    asked = rows.repartition("part").groupBy("part").applyInArrow(ask, f"part long, bucket int, {binary('keys total tuned')}")
+    answers = stored(asked.groupBy("bucket").applyInArrow(_add_up, f"part long, bucket int, {binary('total tuned')}, types long, tokens long, tuning long"))
+    types, tokens, tuning = (n or 0 for n in answers.agg(F.sum("types"), F.sum("tokens"), F.sum("tuning")).first())
+    answers = answers.select("part", "bucket", "total", "tuned")
+    held = rows.where("tuning").withColumn("part", F.col("part") + 1).groupBy("part")
+    cells = held.cogroup(answers.where("part % 2 = 1").groupBy("part")).applyInArrow(_count_cells(tokens, tuning), "cell long, n long")
+    cells = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()  # some thousand rows
+    weights = mixture_weights(cells["cell"].to_numpy(), cells["n"].to_numpy(), types)
+
+    def score(table: pa.Table, replies: pa.Table) -> pa.Table:
+        table, found, total, _ = _answered(table, replies)
+        word, context = total[found.word], total[found.context]
+        weight = weights[_bucket(context)]
+        estimates = (1 / (types + 1), word / max(1, tokens), total[found.pair] / np.maximum(1, context))
+        log10 = np.log10(sum(weight[:, n] * estimate for n, estimate in enumerate(estimates)))
+        sums = [np.bincount(found.text, x, table.num_rows) for x in (np.ones(len(word)), word > 0, np.log10((word + 1) / (tokens + types + 1)), log10)]
+        whole = [s.astype(np.int64) for s in sums[:2]]
+        return pa.table([table["id"], *map(pa.array, (*whole, *sums[2:]))], ["id", "n_tokens", "n_known", "base_score", "score"])
+
+    fields = [T.StructField(c, t()) for c, t in (("n_tokens", T.LongType), ("n_known", T.LongType), ("base_score", T.DoubleType), ("score", T.DoubleType))]
+    parts = rows.repartition("part").groupBy("part").cogroup(answers.where("part % 2 = 0").groupBy("part"))
+    scored = parts.applyInArrow(score, T.StructType([rows.schema["id"], *fields]))
     return scored.select(
-        F.col("id").alias(id_column),
-        F.col("tokens").cast("long").alias("n_tokens"),
-        F.col("known").cast("long").alias("n_known"),
-        F.lit(int(tokens)).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("tokens") * per_token).alias("base_score"),
-        "score",
+        F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(int(tokens)).cast("long").alias("train_tokens"), "base_score", "score"
     )
