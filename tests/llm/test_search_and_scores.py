@@ -77,19 +77,17 @@ def test_rare_words_are_contexts_of_their_own(spark, monkeypatch):
     assert len(scores[0]) == 400 and scores[1] == pytest.approx(scores[0]) and scores[2] == pytest.approx(scores[0])
 
 
-def test_scores_equal_a_direct_computation(spark, monkeypatch):
-    """The mixture computed word by word, with the weights that the job learnt."""
-    learnt = []
-    learn = language_model.mixture_weights
-    monkeypatch.setattr(language_model, "mixture_weights", lambda *given: learnt.append(learn(*given)) or learnt[-1])
+def test_scores_equal_a_direct_computation(spark):
+    """The mixture computed word by word, with given weights."""
+    weights = np.random.default_rng(8).dirichlet((1, 2, 3), 65)
     rng = np.random.default_rng(9)
     texts = [" ".join(f"w{int(w)}" for w in rng.zipf(1.6, int(rng.integers(1, 40))) % 50) for _ in range(150)] + [None, "w1 unseen"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") < 120).collect()}
+    found = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") < 120, weights=weights).collect()}
     tokens = [["", *(t or "").split(), ""] for t in texts]  # an end is also where the next text starts
     words = Counter(w for t in tokens[:120] for w in t[1:])
     pairs = Counter(p for t in tokens[:120] for p in zip(t, t[1:]))
-    total, (weights,) = sum(words.values()), learnt
+    total = sum(words.values())
     for i, text in enumerate(tokens):
         score = 0.0
         for before, word in zip(text, text[1:]):

@@ -7,8 +7,6 @@ buckets, which add up all blocks' counts and answer.  A text is scored where it
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -17,8 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weatherlake.llm.shared import stored
-
 #: Text whose keys are asked for together, and text whose keys share a bucket, in bytes.
 BLOCK_BYTES = 1 << 24
 BUCKET_BYTES = 1 << 24
@@ -105,18 +101,15 @@ def _steps(estimate: np.ndarray) -> np.ndarray:
     return np.where(estimate > 0, 1 + np.round(-4 * np.log2(np.maximum(estimate, 1e-30))), 0).astype(np.int64)
 
 
-def _count_cells(tokens: int, tuning: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _count_cells(texts: pa.Table, answers: pa.Table) -> pa.Table:
     """How often held-out tokens have which estimates, all made without the held-out texts."""
-
-    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        _, found, total, tuned = _answered(texts, answers)
-        seen = total - tuned
-        context = seen[found.context]
-        low, high = seen[found.word] / max(1, tokens - tuning), seen[found.pair] / np.maximum(1, context)
-        cell, n = np.unique((_bucket(context).astype(np.int64) << 40) | (_steps(low) << 20) | _steps(high), return_counts=True)
-        return pa.table({"cell": cell, "n": n})
-
-    return run
+    _, found, total, tuned = _answered(texts, answers)
+    tokens, tuning = answers["tokens"][0].as_py(), answers["tuning"][0].as_py()
+    seen = total - tuned
+    context = seen[found.context]
+    low, high = seen[found.word] / max(1, tokens - tuning), seen[found.pair] / np.maximum(1, context)
+    cell, n = np.unique((_bucket(context).astype(np.int64) << 40) | (_steps(low) << 20) | _steps(high), return_counts=True)
+    return pa.table({"cell": cell, "n": n})
 
 
 def mixture_weights(cells: np.ndarray, counts: np.ndarray, types: int) -> np.ndarray:
@@ -139,14 +132,21 @@ def mixture_weights(cells: np.ndarray, counts: np.ndarray, types: int) -> np.nda
     return weights
 
 
+def _learn(cells: pa.Table) -> pa.Table:
+    """The mixture weights from all cells, some thousand rows."""
+    weights = mixture_weights(cells["cell"].to_numpy(), cells["n"].to_numpy(), cells["types"][0].as_py())
+    return pa.table({"weights": [weights.tobytes()]})
+
+
 def score_texts(
-    docs: DataFrame, train: Column, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, train: Column, id_column: str = "doc_id", text_column: str = "text", weights: np.ndarray | None = None
 ) -> DataFrame:
     """Scores every text under a model learnt from those for which ``train`` is true.
 
     A token is a lower-cased word or the end of the text.  Its probability mixes three
     maximum-likelihood estimates: uniform, of the word, and of the word after the one before it.
-    The weights depend on how frequent that one is and are learnt on held-out training texts.
+    The weights depend on how frequent that one is and are learnt on held-out training texts, unless
+    ``weights`` gives them (a row for each number of bits of that frequency).
 
     Returns one row per row of ``docs``: the id, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (add-one word frequencies) and ``score``; scores
@@ -163,8 +163,9 @@ def score_texts(
         F.col(text_column).cast("binary").alias("text"),
         learns.alias("train"),
         (learns & held_out).alias("tuning"),
-        F.monotonically_increasing_id().alias("number"),
+        F.xxhash64(id_column, text_column).alias("number"),  # the same order and block whenever rows are read
     ).withColumn("part", 2 * F.pmod(F.xxhash64("number"), F.lit(size // BLOCK_BYTES + 1)))
+    blocks = rows.repartition("part")  # texts are shuffled once: both uses are part of one plan
 
     def ask(table: pa.Table) -> pa.Table:
         """Asks for all texts of a block and, under the next number, once more for its held-out ones."""
@@ -179,28 +180,34 @@ def score_texts(
         return pa.concat_tables([_asked(part, tokens, *asked, bits), _asked(part + 1, own, nothing, nothing, bits)])
 
     binary = lambda names: ", ".join(f"{name} binary" for name in names.split())
-    asked = rows.repartition("part").groupBy("part").applyInArrow(ask, f"part long, bucket int, {binary('keys total tuned')}")
-    answers = stored(asked.groupBy("bucket").applyInArrow(_add_up, f"part long, bucket int, {binary('total tuned')}, types long, tokens long, tuning long"))
-    types, tokens, tuning = (n or 0 for n in answers.agg(F.sum("types"), F.sum("tokens"), F.sum("tuning")).first())
-    answers = answers.select("part", "bucket", "total", "tuned")
-    held = rows.where("tuning").withColumn("part", F.col("part") + 1).groupBy("part")
-    cells = held.cogroup(answers.where("part % 2 = 1").groupBy("part")).applyInArrow(_count_cells(tokens, tuning), "cell long, n long")
-    cells = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()  # some thousand rows
-    weights = mixture_weights(cells["cell"].to_numpy(), cells["n"].to_numpy(), types)
-
-    def score(table: pa.Table, replies: pa.Table) -> pa.Table:
-        table, found, total, _ = _answered(table, replies)
+    asked = blocks.groupBy("part").applyInArrow(ask, f"part long, bucket int, {binary('keys total tuned')}")
+    answers = asked.groupBy("bucket").applyInArrow(_add_up, f"part long, bucket int, {binary('total tuned')}, types long, tokens long, tuning long")
+    figures = {c: answers.agg(F.sum(c)).scalar() for c in ("types", "tokens", "tuning")}
+    replies = answers.select("part", "bucket", "total", "tuned")
+    if weights is None:
+        held = rows.where("tuning").withColumn("part", F.col("part") + 1).groupBy("part")
+        given = replies.where("part % 2 = 1").withColumns({c: figures[c] for c in ("tokens", "tuning")})
+        cells = held.cogroup(given.groupBy("part")).applyInArrow(_count_cells, "cell long, n long")
+        cells = cells.groupBy("cell").agg(F.sum("n").alias("n")).withColumn("types", figures["types"])
+        learnt = cells.groupBy("types").applyInArrow(_learn, "weights binary").scalar()  # null without held-out texts
+    else:
+        learnt = F.lit(np.asarray(weights, np.float64).tobytes())
+
+    def score(table: pa.Table, given: pa.Table) -> pa.Table:
+        table, found, total, _ = _answered(table, given)
+        types, tokens, mixture = (given[c][0].as_py() for c in ("types", "tokens", "weights"))
+        nothing = np.zeros(0, np.int64)
+        mixture = np.frombuffer(mixture).reshape(-1, 3) if mixture else mixture_weights(nothing, nothing, types)
         word, context = total[found.word], total[found.context]
-        weight = weights[_bucket(context)]
+        weight = mixture[_bucket(context)]
         estimates = (1 / (types + 1), word / max(1, tokens), total[found.pair] / np.maximum(1, context))
         log10 = np.log10(sum(weight[:, n] * estimate for n, estimate in enumerate(estimates)))
         sums = [np.bincount(found.text, x, table.num_rows) for x in (np.ones(len(word)), word > 0, np.log10((word + 1) / (tokens + types + 1)), log10)]
-        whole = [s.astype(np.int64) for s in sums[:2]]
-        return pa.table([table["id"], *map(pa.array, (*whole, *sums[2:]))], ["id", "n_tokens", "n_known", "base_score", "score"])
-
-    fields = [T.StructField(c, t()) for c, t in (("n_tokens", T.LongType), ("n_known", T.LongType), ("base_score", T.DoubleType), ("score", T.DoubleType))]
-    parts = rows.repartition("part").groupBy("part").cogroup(answers.where("part % 2 = 0").groupBy("part"))
-    scored = parts.applyInArrow(score, T.StructType([rows.schema["id"], *fields]))
-    return scored.select(
-        F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(int(tokens)).cast("long").alias("train_tokens"), "base_score", "score"
-    )
+        whole = [*(s.astype(np.int64) for s in sums[:2]), np.full(table.num_rows, tokens)]
+        return pa.table([table["id"], *map(pa.array, (*whole, *sums[2:]))], names)
+
+    names = ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    fields = [T.StructField(c, T.DoubleType() if c.endswith("score") else T.LongType()) for c in names[1:]]
+    given = replies.where("part % 2 = 0").withColumns({"types": figures["types"], "tokens": figures["tokens"], "weights": learnt})
+    scored = blocks.groupBy("part").cogroup(given.groupBy("part")).applyInArrow(score, T.StructType([rows.schema["id"], *fields]))
+    return scored.withColumnRenamed("id", id_column)
