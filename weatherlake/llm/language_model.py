@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Text whose keys are asked for together, and text whose keys share a bucket, in bytes.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 12 << 20
 BUCKET_BYTES = 1 << 24
 #: Buckets of small inputs, as a power of two.
 LEAST_BUCKETS = 7
