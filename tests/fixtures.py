@@ -1,7 +1,6 @@
 """Small hand-built inputs for the semantic tests.
 
-All readings below are made up for the tests; the seven towns pair
-provider ids with names as a dimension would.
+All readings, towns and countries below are made up for the tests.
 """
 
 from __future__ import annotations
@@ -9,32 +8,32 @@ from __future__ import annotations
 from weatherlake.schemas import CITY_SCHEMA, COUNTRY_SCHEMA, STORED_DOC_SCHEMA
 
 TOWNS = [
-    (2643743, "London", "GB", 51.5, -0.25),
-    (2950159, "Berlin", "DE", 52.5, 13.5),
-    (2988507, "Paris", "FR", 48.75, 2.25),
-    (3128760, "Barcelona", "ES", 41.5, 2.25),
-    (2759794, "Amsterdam", "NL", 52.25, 5.0),
-    (3094802, "Krakow", "PL", 50.0, 20.0),
-    (2761369, "Vienna", "AT", 48.25, 16.25),
+    (101, "Lundby", "GB", 51.5, -0.25),
+    (104, "Berwald", "DE", 52.5, 13.5),
+    (105, "Parvel", "FR", 48.75, 2.25),
+    (107, "Barquena", "ES", 41.5, 2.25),
+    (102, "Arnholt", "NL", 52.25, 5.0),
+    (106, "Kresno", "PL", 50.0, 20.0),
+    (103, "Vinrade", "AT", 48.25, 16.25),
 ]
 
 COUNTRIES = [
-    ("GB", "England"),
-    ("DE", "Germany"),
-    ("FR", "France"),
-    ("ES", "Spain"),
-    ("NL", "Netherlands"),
-    ("PL", "Poland"),
-    ("AT", "Austria"),
+    ("GB", "Eldmark"),
+    ("DE", "Gorland"),
+    ("FR", "Fersia"),
+    ("ES", "Sarvia"),
+    ("NL", "Nederia"),
+    ("PL", "Polmark"),
+    ("AT", "Alvania"),
 ]
 
 # Six made-up readings: (n, created_at, city_id, country, temp, humidity).
 GOLDEN = [
-    (1, "2022-01-11 10:05:00", 2950159, "DE", 273.15, 80),
-    (2, "2022-01-11 10:12:00", 2950159, "DE", 275.15, 81),
-    (3, "2022-01-11 23:59:59", 2988507, "FR", 280.00, 70),
-    (4, "2022-01-12 09:30:00", 2643743, "GB", 233.15, 100),
-    (5, "2022-01-12 10:00:00", 2950159, "DE", 280.15, 90),
+    (1, "2022-01-11 10:05:00", 104, "DE", 273.15, 80),
+    (2, "2022-01-11 10:12:00", 104, "DE", 275.15, 81),
+    (3, "2022-01-11 23:59:59", 105, "FR", 280.00, 70),
+    (4, "2022-01-12 09:30:00", 101, "GB", 233.15, 100),
+    (5, "2022-01-12 10:00:00", 104, "DE", 280.15, 90),
     (6, "2022-01-12 10:20:00", 999, "XX", 300.00, 50),
 ]
 

@@ -97,5 +97,5 @@ def test_refresh_covers_a_document_stored_just_before_it(spark, scratch):
     with_late = docs.union(spark.createDataFrame([late], STORED_DOC_SCHEMA))
     paths = refresh_reports(with_late, towns(spark), countries(spark), scratch, "2024-03-29")
     report = spark.read.parquet(paths["trusted"])
-    assert report.where("date = DATE'2022-01-13' AND hour = 7 AND city = 'Berlin'").count() == 1
+    assert report.where("date = DATE'2022-01-13' AND hour = 7 AND city = 'Berwald'").count() == 1
     assert spark.read.parquet(paths["serving"]).count() == with_late.count()

@@ -11,7 +11,7 @@ from weatherlake.schemas import TOPIC_RECORD_SCHEMA
 from weatherlake.sources.documents import append_new, read_table_in_order
 
 GOOD = (
-    '{"created_at": "2022-01-11 10:05:00", "city_id": 2950159, "city_name": "Berlin", "lat": 52.5, '
+    '{"created_at": "2022-01-11 10:05:00", "city_id": 104, "city_name": "Berwald", "lat": 52.5, '
     '"lon": 13.5, "country": "DE", "temp": 273.15, "max_temp": 274.15, "min_temp": 272.15, '
     '"feels_like": 271.15, "humidity": 80}'
 )
@@ -24,7 +24,7 @@ CASES = [
     (GOOD.replace(', "humidity": 80', ""), "missing_key"),
     (GOOD.replace('"temp": 273.15', '"temp": "warm"'), "bad_type"),
     (GOOD.replace('"humidity": 80', '"humidity": 80.0'), "bad_type"),
-    (GOOD.replace('"city_name": "Berlin"', '"city_name": 5'), "bad_type"),
+    (GOOD.replace('"city_name": "Berwald"', '"city_name": 5'), "bad_type"),
     (GOOD.replace("2022-01-11 10:05:00", "2022-01-11T10:05:00"), "bad_type"),
     (GOOD[:40], "malformed"),
     ("", "malformed"),
@@ -51,7 +51,7 @@ def test_each_message_gets_its_outcome(spark):
 
 def test_accepted_fields_are_typed(spark):
     row = messages.validate_messages(records(spark, [GOOD])).first()
-    assert row["created_at"] == dt.datetime(2022, 1, 11, 10, 5) and row["city_id"] == 2950159
+    assert row["created_at"] == dt.datetime(2022, 1, 11, 10, 5) and row["city_id"] == 104
     assert row["humidity"] == 80 and row["temp"] == 273.15
 
 
@@ -63,7 +63,7 @@ def test_accepted_plus_rejected_equals_input(spark):
 
 def test_decode_keeps_unparsable_text_aside(spark):
     got = messages.decode_message(records(spark, [GOOD, GOOD[:40], "", None])).orderBy("offset").collect()
-    assert got[0]["corrupt"] is None and got[0]["city_name"] == "Berlin"
+    assert got[0]["corrupt"] is None and got[0]["city_name"] == "Berwald"
     assert got[1]["corrupt"] == GOOD[:40] and got[1]["city_name"] is None
     assert got[2]["corrupt"] == "" and got[3]["corrupt"] is None
 

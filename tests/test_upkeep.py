@@ -104,8 +104,8 @@ def test_forecast_of_a_town_silent_for_years_and_without_readings(spark):
 def test_weather_of_partial_replies(spark):
     at = dt.datetime(2024, 3, 1, 10)
     bodies = [
-        '{"id": 2950159, "weather": [{"main": "Rain"}, {"main": "Clouds"}, 3], "main": {"pressure": 1000}, "rain": {"1h": 0.5}}',
-        '{"id": 2950159, "weather": "none", "main": "x", "wind": {"speed": 3}}',
+        '{"id": 104, "weather": [{"main": "Rain"}, {"main": "Clouds"}, 3], "main": {"pressure": 1000}, "rain": {"1h": 0.5}}',
+        '{"id": 104, "weather": "none", "main": "x", "wind": {"speed": 3}}',
         '{"id": 1, "weather": []}',
         '{"id": "1"}',
         "[1]",
@@ -115,12 +115,12 @@ def test_weather_of_partial_replies(spark):
     found = daily_weather(spark.createDataFrame(rows, API_RESPONSE_SCHEMA), towns(spark)).orderBy("city_id").collect()
     assert [tuple(r)[1:] for r in found] == [
         (1, None, 1, None, None, None, 0.0),
-        (2950159, "Berlin", 2, "Clouds", 1000.0, 3.0, 0.5),
+        (104, "Berwald", 2, "Clouds", 1000.0, 3.0, 0.5),
     ]
 
 
 def test_extremes_skip_nan(spark):
     docs = golden_docs(spark).withColumn("max_temp", F.expr("CASE WHEN humidity = 81 THEN double('NaN') ELSE max_temp END"))
     rows = {(r["date"], r["city"]): r for r in daily_extremes(report_readings(docs, towns(spark))).collect()}
-    berlin = rows[dt.date(2022, 1, 11), "Berlin"]
-    assert (berlin["min_temp_C"], berlin["max_temp_C"]) == (-1.0, 1.0)
+    berwald = rows[dt.date(2022, 1, 11), "Berwald"]
+    assert (berwald["min_temp_C"], berwald["max_temp_C"]) == (-1.0, 1.0)
