@@ -6,15 +6,17 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from weatherlake.llm import language_model, top_products
 
 
-@pytest.mark.parametrize("block", [2_048, 20])
-def test_top_products_match_brute_force_with_ties(spark, monkeypatch, block):
+@pytest.mark.parametrize(("block", "group"), [(2_048, 16_384), (20, 60), (7, 150)])
+def test_top_products_match_brute_force_with_ties(spark, monkeypatch, block, group):
     monkeypatch.setattr(top_products, "BLOCK", block)
+    monkeypatch.setattr(top_products, "GROUP", group)
     rng = np.random.default_rng(3)
     vectors = rng.integers(-3, 4, (150, 20)) * rng.integers(1, 9, 150)[:, None]
     rows = [(i, v) for i, v in enumerate(vectors.tolist())]
@@ -29,6 +31,28 @@ def test_top_products_match_brute_force_with_ties(spark, monkeypatch, block):
     assert top_products.top_products(data.where("id = 0"), data.where("id < 3")).count() == 2
 
 
+def test_top_products_compare_vectors_of_one_dimension(spark):
+    rows = [(1, [3, 4]), (2, [1, 0]), (3, [0, 2]), (4, [5]), (5, [2] * 3_000), (6, [1] * 3_000), (7, []), (8, None)]
+    data = spark.createDataFrame(rows, "id long, vector array<long>")
+    found = sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in top_products.top_products(data, data, k=1).collect())
+    assert found == [(1, 1, 3, 8), (2, 1, 1, 3), (3, 1, 1, 8), (5, 1, 6, 6_000), (6, 1, 5, 6_000)]
+
+
+def test_shorter_vectors_are_skipped_once_the_bound_is_high(monkeypatch):
+    rng = np.random.default_rng(6)
+    vectors = np.array(sorted(rng.integers(-9, 10, (400, 8)) * rng.integers(1, 90, 400)[:, None], key=lambda v: -(v @ v)))
+    rows = pa.record_batch({"id": np.arange(400), "vector": pa.array(vectors.tolist(), pa.list_(pa.int64()))})
+    blocks = [block for block, _ in top_products._blocks(rows, 20, np.eye(8))]
+    met = []
+    scores = top_products.block_scores
+    monkeypatch.setattr(top_products, "block_scores", lambda *given: met.append(1) or scores(*given))
+    query, found, score = top_products.search(blocks[0], np.full(20, -np.inf), blocks, 3)
+    assert len(met) < len(blocks)
+    for q in range(20):
+        want = sorted((-int(vectors[q] @ vectors[i]), i) for i in range(400) if i != q)[:3]
+        assert sorted(zip(-score[query == q], found[query == q])) == want
+
+
 @pytest.mark.parametrize("block", [1 << 24, 3_000])
 def test_scores_use_exact_counts_and_beat_word_frequencies(spark, monkeypatch, block):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", block)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import time
 
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -52,6 +54,44 @@ def test_copies_and_few_owners_do_not_make_a_secret_an_example(spark):
     assert all(r.text.endswith("[SECRET]") for r in secrets.mask_secrets(docs, found).collect())
 
 
+def test_known_spans_equal_a_direct_search(spark):
+    # Texts are put together at random from made-up parts of credentials.
+    rng = random.Random(11)
+    parts = ["password", "TOKEN", "api_key", "apikey", "secret", "=", ":", " ", "'", '"', "AKIA", "AKIAAKIA", "Q7" * 7, "0af1" * 9, "hunter22", "é😀", "\n", "Zk3xQ9v" * 3, "-", "x"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(400)]
+    docs = spark.createDataFrame([(i % 390, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    want = []
+    for i, text in enumerate(texts):
+        spans = []
+        for kind, (_, pattern, group, least) in enumerate(secrets.KINDS[:3]):
+            broad = {1: r"AKIA[A-Z0-9]+", 2: r"[0-9a-f]+"}.get(kind, pattern)
+            spans += [(m.start(), kind, m.end()) for m in re.finditer(broad, text, re.ASCII) if len(m[group]) >= least]
+        want.append((i % 390, sorted(spans)))
+    found = secrets.find_secrets(docs).collect()
+    assert sorted((r.doc_id, [(s.start, s.kind, s.end) for s in r.known]) for r in found) == sorted(want)
+    hidden = {(r.doc_id, r.text) for r in secrets.mask_secrets(docs, secrets.find_secrets(docs)).collect()}
+    spans = {(r.doc_id, r.text_hash): r.spans for r in found}
+    for doc_id, text, text_hash in docs.select("doc_id", "text", F.xxhash64("text")).collect():
+        left, at = "", 0
+        for s in spans[doc_id, text_hash]:
+            if s.start >= at:
+                left += text[at : s.start] + "[SECRET]"
+            at = max(at, s.end)
+        assert (doc_id, left + text[at:]) in hidden
+
+
+def test_lists_of_many_secrets_take_time_in_proportion(spark):
+    # A made-up list of 40,000 hashes and keys.
+    lines = [f"token={i:032x} Zk3xQ9v{i:020d}\n" for i in range(20_000)]
+    docs = spark.createDataFrame([(1, "".join(lines), "s")], "doc_id long, text string, source string")
+    started = time.monotonic()
+    found = secrets.find_secrets(docs)
+    row = found.first()
+    assert len(row.known) == 40_000 and len(row.spans) == 60_000
+    assert secrets.mask_secrets(docs, found).first().text == "[SECRET] [SECRET]\n" * 20_000
+    assert time.monotonic() - started < 60
+
+
 def test_chain_learns_categories_and_uses_earlier_ones(spark):
     rng = random.Random(5)
     rows = []

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weatherlake.llm.shared import stored
@@ -19,37 +19,50 @@ KINDS = (
 MOST_OWNERS = 4
 MOST_REPOSITORIES = 9
 SPAN = "struct<start:int,kind:int,end:int,secret:bigint>"
+MATCH = "struct<kind:int,gap:int,length:int,secret:bigint,good:boolean>"
 
 
 def _matches(text: Column, kind: int) -> Column:
-    """Spans of one kind, leftmost first and without overlaps, as an array of ``SPAN``.
+    """Matches of one kind, leftmost first and without overlaps.
 
-    The text between the matches gives their positions, in code points.
+    Each has the ``gap`` since the one before and its own ``length``, in code points.
     """
-    _, pattern, group, least = KINDS[kind]
+    name, pattern, group, least = KINDS[kind]
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     secret = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    parts = F.zip_with(
-        F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(whole)), whole, lambda g, w: F.struct(g.alias("gap"), w.alias("whole"))),
-        secret,
-        lambda x, s: F.struct(F.length(x["gap"]).alias("gap"), F.length(x["whole"]).alias("length"), s.alias("secret")),
-    )
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + part["gap"]
-        end = start + part["length"]
-        span = F.struct(
-            start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), F.xxhash64(part["secret"]).alias("secret")
-        )
-        good = F.length(part["secret"]) >= least
-        if KINDS[kind][0] == "live":  # random keys mix all three; words, numbers and paths don't
+    def match(part: Column, secret: Column) -> Column:
+        good = F.length(secret) >= least
+        if name == "live":  # random keys mix all three; words, numbers and paths don't
             for needed in ("[a-z]", "[A-Z]", "[0-9]"):
-                good &= part["secret"].rlike(needed)
-        spans = F.when(good, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans")).cast(f"struct<at:int,spans:array<{SPAN}>>")
+                good &= secret.rlike(needed)
+        return F.struct(F.lit(kind).alias("kind"), part["gap"].alias("gap"), part["length"].alias("length"), F.xxhash64(secret).alias("secret"), good.alias("good"))
+
+    gaps = F.slice(F.split(text, pattern, -1), 1, F.size(whole))
+    parts = F.zip_with(gaps, whole, lambda g, w: F.struct(F.length(g).alias("gap"), F.length(w).alias("length")))
+    return F.when(text.rlike(pattern), F.zip_with(parts, secret, match)).otherwise(F.array().cast(f"array<{MATCH}>"))
 
-    none = F.struct(F.lit(0).alias("at"), F.array().alias("spans")).cast(f"struct<at:int,spans:array<{SPAN}>>")
-    return F.when(text.rlike(pattern), F.aggregate(parts, none, add)["spans"]).otherwise(none["spans"])
+
+def _spans(rows: DataFrame) -> DataFrame:
+    """One row per span of each ``row``: sums over its ``matches`` give the positions.
+
+    Candidates that overlap a span of a known kind are left out.
+    """
+    by_kind = Window.partitionBy("row", "kind").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = lambda *order: Window.partitionBy("row").orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    known = F.col("kind") < len(KINDS) - 1
+    matches = rows.select("row", "text_hash", "repository", "owner", F.posexplode("matches").alias("pos", "match"))
+    return (
+        matches.select("row", "text_hash", "repository", "owner", "pos", "match.*")
+        .repartition("row")
+        .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(by_kind).cast("int"))
+        .where("good")
+        .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("known_before", F.max(F.when(known, F.col("end"))).over(so_far("start")))
+        .withColumn("known_after", F.min(F.when(known, F.col("start"))).over(so_far(F.desc("start"))))
+        .where(known | (F.coalesce(F.col("known_before") <= F.col("start"), F.lit(True)) & F.coalesce(F.col("known_after") >= F.col("end"), F.lit(True))))
+        .select("row", "text_hash", "repository", "owner", F.struct("start", "kind", "end", "secret").alias("span"))
+    )
 
 
 def _listed(spans: Column) -> Column:
@@ -83,21 +96,17 @@ def find_secrets(
     Null texts count as empty, a null owner as one owner; repeated rows count once as repository.
     """
     text = F.coalesce(text_column, F.lit(""))
-    known = F.concat(*(_matches(text, kind) for kind in range(len(KINDS) - 1)))
-    apart = lambda c: ~F.exists("known", lambda k: (c["start"] < k["end"]) & (k["start"] < c["end"]))
     rows = stored(
         docs.select(
+            F.monotonically_increasing_id().alias("row"),
             F.col(id_column).alias("id"),
             F.xxhash64(text).alias("text_hash"),
             F.col(repository_column).cast("string").alias("repository"),
             F.coalesce(F.col(owner_column).cast("string"), F.lit("")).alias("owner"),
-            known.alias("known"),
-            _matches(text, len(KINDS) - 1).alias("candidates"),
-        ).withColumn("candidates", F.filter("candidates", apart))
+            F.concat(*(_matches(text, kind) for kind in range(len(KINDS)))).alias("matches"),
+        )
     )
-    spans = rows.select(
-        "id", "text_hash", "repository", "owner", F.explode(F.concat("known", "candidates")).alias("span")
-    ).distinct()
+    spans = stored(_spans(rows))
     owners = (
         spans.groupBy(F.col("span.secret").alias("secret"), "text_hash")
         .agg(F.min(F.struct("owner", "repository")).alias("first"))
@@ -109,29 +118,26 @@ def find_secrets(
         .agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners"))
     )
     example = (F.col("owners") > MOST_OWNERS) & (F.col("repositories") > MOST_REPOSITORIES)
-    live = (F.col("span.kind") < len(KINDS) - 1) | ~example
+    known = F.col("span.kind") < len(KINDS) - 1
     counted = (
         spans.withColumn("secret", F.col("span.secret"))
         .join(owners, "secret")
-        .groupBy("id", "text_hash")
+        .groupBy("row")
         .agg(
-            F.collect_set(F.when(live, F.col("span"))).alias("spans"),
+            F.collect_list(F.when(known | ~example, F.col("span"))).alias("spans"),
+            F.collect_list(F.when(known, F.col("span"))).alias("known"),
             F.max("repositories").alias("repositories"),
             F.max("owners").alias("owners"),
         )
     )
-    same = F.expr("r.id <=> c.id and r.text_hash = c.text_hash")
-    return (
-        rows.alias("r")
-        .join(counted.alias("c"), same, "left")
-        .select(
-            F.col("r.id").alias(id_column),
-            "r.text_hash",
-            F.sort_array(F.coalesce("c.spans", F.array().cast(f"array<{SPAN}>"))).alias("spans"),
-            F.sort_array("known").alias("known"),
-            F.coalesce("c.repositories", F.lit(0)).alias("repositories"),
-            F.coalesce("c.owners", F.lit(0)).alias("owners"),
-        )
+    none = F.array().cast(f"array<{SPAN}>")
+    return rows.join(counted, "row", "left").select(
+        F.col("id").alias(id_column),
+        "text_hash",
+        F.sort_array(F.coalesce("spans", none)).alias("spans"),
+        F.sort_array(F.coalesce("known", none)).alias("known"),
+        F.coalesce("repositories", F.lit(0)).alias("repositories"),
+        F.coalesce("owners", F.lit(0)).alias("owners"),
     )
 
 
@@ -148,21 +154,43 @@ def secret_report(found: DataFrame, id_column: str = "doc_id") -> DataFrame:
     )
 
 
-def mask_secrets(docs: DataFrame, found: DataFrame, id_column: str = "doc_id", text_column: str = "text", mask: str = "[SECRET]") -> DataFrame:
-    """``docs`` with every span that ``find_secrets`` found replaced by ``mask``; other rows unchanged."""
-
-    def add(state: Column, span: Column) -> Column:
-        """Copies the text before a span and the mask; a span inside the last one adds nothing."""
-        between = F.substring(F.col(text_column), state["at"] + 1, span["start"] - state["at"])
-        text = F.when(span["start"] >= state["at"], F.concat(state["text"], between, F.lit(mask))).otherwise(state["text"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), text.alias("text")).cast("struct<at:int,text:string>")
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text")).cast("struct<at:int,text:string>")
-    masked = F.aggregate("found.spans", start, add, lambda s: F.concat(s["text"], F.substring(F.col(text_column), s["at"] + 1, F.length(text_column))))
-    some = found.where(F.size("spans") > 0).select(id_column, "text_hash", "spans").dropDuplicates([id_column, "text_hash"])
-    same = F.col(f"docs.{id_column}").eqNullSafe(F.col(f"found.{id_column}")) & (
-        F.xxhash64(F.coalesce(f"docs.{text_column}", F.lit(""))) == F.col("found.text_hash")
+def _stretches(found: DataFrame, id_column: str) -> DataFrame:
+    """The spans of each text with those that overlap joined: ``stretches``, an array of start and end."""
+    text = ("id", "text_hash")
+    in_text = Window.partitionBy(*text).orderBy("start", "end")
+    before = in_text.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        found.where(F.size("spans") > 0)
+        .select(F.col(id_column).alias("id"), "text_hash", "spans")
+        .dropDuplicates(text)
+        .select(*text, F.inline("spans"))
+        .withColumn("opens", F.coalesce(F.col("start") >= F.max("end").over(before), F.lit(True)).cast("int"))
+        .withColumn("stretch", F.sum("opens").over(in_text.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy(*text, "stretch")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy(*text)
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("stretches"))
     )
-    joined = docs.alias("docs").join(some.select(F.col(id_column), "text_hash", "spans").alias("found"), same, "left")
-    text = F.when(F.col("found.spans").isNull(), F.col(f"docs.{text_column}")).otherwise(masked)
-    return joined.select(*(text.alias(c) if c == text_column else F.col(f"docs.`{c}`") for c in docs.columns))
+
+
+def mask_secrets(docs: DataFrame, found: DataFrame, id_column: str = "doc_id", text_column: str = "text", mask: str = "[SECRET]") -> DataFrame:
+    """``docs`` with every span that ``find_secrets`` found replaced by ``mask``; other rows unchanged.
+
+    Spans that overlap are replaced together.
+    """
+    text = F.col(f"docs.{text_column}")
+    stretches = F.col("found.stretches")
+    cut = lambda characters, start, end: F.array_join(F.slice(characters, start + 1, end - start), "")
+
+    def masked(characters: Column) -> Column:
+        """Text between the stretches, joined by masks; each part is cut from the list of characters."""
+        starts = F.concat(F.array(F.lit(0)), stretches["end"])
+        ends = F.concat(stretches["start"], F.array(F.size(characters)))
+        return F.array_join(F.zip_with(starts, ends, lambda start, end: cut(characters, start, end)), mask)
+
+    # As a lambda's argument the characters are split off once, not again for every part.
+    hidden = F.get(F.transform(F.array(F.split(text, "")), masked), F.lit(0))
+    same = F.col(f"docs.{id_column}").eqNullSafe(F.col("found.id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("found.text_hash"))
+    joined = docs.alias("docs").join(_stretches(found, id_column).alias("found"), same, "left")
+    new = F.when(stretches.isNull(), text).otherwise(hidden)
+    return joined.select(*(new.alias(c) if c == text_column else F.col(f"docs.`{c}`") for c in docs.columns))
