@@ -74,24 +74,25 @@ def band_keys(units: np.ndarray, bits: int, bands: int) -> np.ndarray:
     return keys
 
 
-def codes_and_factors(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rotated vectors, their binary codes (unit vectors of equal parts) and correction factors.
+def codes_and_factors(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Binary codes of the rotated vectors, eight signs a byte, and correction factors.
 
-    A factor is the inner product of a vector and its own code; dividing by it makes the inner
-    product of the code with another vector an unbiased estimate of that of the vector itself.
+    A code stands for the unit vector of equal parts with its signs.  A factor is the inner product
+    of a vector and its own code; dividing by it makes the inner product of the code with another
+    vector an unbiased estimate of that of the vector itself.
     """
     rotated = units @ rotation(units.shape[1], 0)
-    codes = np.where(rotated > 0, 1.0, -1.0) / math.sqrt(units.shape[1])
-    return rotated, codes, (codes * rotated).sum(1)
+    return np.packbits(rotated > 0, axis=1), np.abs(rotated).sum(1) / math.sqrt(units.shape[1])
 
 
-def linked_pairs(units: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+def linked_pairs(units: np.ndarray, packed: np.ndarray, factor: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """All pairs ``i < j`` with at least this cosine.
 
     The estimate from the code of ``i`` has a known standard error; only pairs whose confidence
     interval reaches the threshold get their cosine computed in double precision.
     """
-    rotated, codes, factor = codes_and_factors(units)
+    rotated = units @ rotation(units.shape[1], 0)
+    codes = (np.unpackbits(packed, axis=1, count=units.shape[1]) * 2.0 - 1) / math.sqrt(units.shape[1])
     spread = np.sqrt(np.maximum(0, 1 - factor**2) / max(1, units.shape[1] - 1)) / factor
     least = ((cosine - ERRORS * spread) * factor).astype(np.float32)
     found = []
@@ -107,24 +108,34 @@ def linked_pairs(units: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarr
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int))
 
 
-def _count_links(cosine: float):
+def _count_links(cosine: float, bits: int, bands: int):
     """Each vector's links in its groups: how many copies they reach, and the smallest node of its set."""
 
     def of_length(dimension: int, table: pa.Table) -> pa.RecordBatch:
         units = _units(table, dimension)
         column = {c: table[c].to_numpy() for c in ("group", "node", "members", "band", "chunk", "alone")}
-        keys = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(units), -1)
+        codes = np.frombuffer(b"".join(table["code"].to_pylist()), np.uint8).reshape(len(units), -1)
+        factors = table["factor"].to_numpy()
         order = np.lexsort((column["node"], column["group"]))
-        units, keys, column = units[order], keys[order], {c: x[order] for c, x in column.items()}
+        units, codes, factors = units[order], codes[order], factors[order]
+        column = {c: x[order] for c, x in column.items()}
         group, members = column["group"], column["members"]
         links, label = np.zeros(len(units), np.int64), np.arange(len(units))
         starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
         for start, end in zip(starts, np.r_[starts[1:], len(units)]):
-            i, j = linked_pairs(units[start:end], cosine)
+            i, j = linked_pairs(units[start:end], codes[start:end], factors[start:end], cosine)
+            if not len(i):
+                continue
+            # Linked vectors tell again which bands they share: rarer, and smaller, than sending the keys along.
+            linked = np.unique(np.concatenate([i, j]))
+            keys = band_keys(units[start:end][linked], bits, bands)
+            key_of = np.zeros(end - start, np.int64)
+            key_of[linked] = np.arange(len(linked))
             i, j = i + start, j + start
             for part in range(0, len(i), 1 << 16):
                 a, b = i[part : part + (1 << 16)], j[part : part + (1 << 16)]
-                first = (keys[a] == keys[b]).argmax(1) == column["band"][a]  # a pair counts in one band only
+                shared = keys[key_of[a - start]] == keys[key_of[b - start]]
+                first = shared.argmax(1) == column["band"][a]  # a pair counts in one band only
                 new = first & (column["alone"][a] | (column["chunk"][a] != column["chunk"][b]))
                 a, b = a[new], b[new]
                 np.add.at(links, a, members[b])
@@ -175,25 +186,34 @@ def embedding_groups(
     bits, bands = band_plan(largest, cosine)
 
     def keyed(batches):
+        """Each vector's code, factor and band keys."""
         for batch in batches:
             for dimension, rows in _by_length(batch):
-                keys = band_keys(_units(rows, dimension), bits, bands)
+                units = _units(rows, dimension)
+                keys = band_keys(units, bits, bands)
+                codes, factors = codes_and_factors(units)
                 lists = pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * bands, keys.ravel())
-                yield pa.RecordBatch.from_arrays([*rows.columns, lists], [*rows.schema.names, "bands"])
+                new = [pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(factors), lists]
+                yield pa.RecordBatch.from_arrays([*rows.columns, *new], [*rows.schema.names, "code", "factor", "bands"])
 
     # A length that no label has twice gives no pair; a stray huge vector needs no rotation then.
     length = F.size("embedding").alias("length")
     lengths = nodes.groupBy("label", length).count().where("count > 1").select("length").distinct()
     full = nodes.join(F.broadcast(lengths), F.size("embedding") == F.col("length"), "left_semi").select("node", "members", "label", "embedding")
-    schema = T.StructType([*full.schema.fields, T.StructField("bands", T.ArrayType(T.LongType()))])
-    met = (
-        full.mapInArrow(keyed, schema)
-        .select("*", F.posexplode("bands").alias("band", "key"))
-        .withColumn("bucket", F.xxhash64("label", F.size("embedding"), "band", "key"))
-        .drop("label", "key")
+    fields = [("code", T.BinaryType()), ("factor", T.DoubleType()), ("bands", T.ArrayType(T.LongType()))]
+    coded = stored(full.mapInArrow(keyed, T.StructType([*full.schema.fields, *(T.StructField(*f) for f in fields)])))
+    # Only node numbers look for company in every band; vectors follow to where they have some.
+    met = coded.select("node", "label", F.size("embedding").alias("length"), F.posexplode("bands").alias("band", "key")).select(
+        "node", "band", F.xxhash64("label", "length", "band", "key").alias("bucket")
+    )
+    dealt = (
+        deal_groups(met, "bucket", GROUP_LIMIT, salt="node")
+        .drop("bucket")
+        .join(coded.select("node", "members", "embedding", "code", "factor"), "node")
+        .repartition("group")
+        .sortWithinPartitions("group")
     )
-    dealt = deal_groups(met, "bucket", GROUP_LIMIT, salt="node").drop("bucket")
-    found = stored(dealt.mapInArrow(_count_links(cosine), "node long, other long, links long"))
+    found = stored(dealt.mapInArrow(_count_links(cosine, bits, bands), "node long, other long, links long"))
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     component = connected_components(found.select("node", "other"))
