@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.fixtures import golden_docs, towns
-from weatherlake.operators import aggregates, percentiles, places, quality, series
+from weatherlake.operators import aggregates, names, percentiles, places, quality, series
 from weatherlake.plans import incremental, jobs
 from weatherlake.operators.shapes import standard_shape
 from weatherlake.plans.readings import report_readings
@@ -91,6 +91,40 @@ def test_filled_series_is_complete_once(spark):
     assert months[("A", dt.date(2024, 2, 1))] == (6, pytest.approx((3 + 1 + 4) / 24))
 
 
+def test_polling_more_often_hardly_moves_the_mean_of_a_day(spark):
+    """Made-up readings of a day that warms up evenly, every ten minutes; one hour is then polled each minute."""
+    at = lambda minute: dt.datetime(2024, 3, 1) + dt.timedelta(minutes=minute)
+    rows = [("A", at(m), m / 60) for m in range(0, 1_440, 10)]
+    often = rows + [("A", at(m), m / 60) for m in range(1_320, 1_380) for _ in range(10) if m % 10]
+    odd = [("A", None, 99.0), (None, at(5), 99.0), ("A", at(5), None), ("B", at(0), 1.0), ("B", at(600), 3.0)]
+    means = []
+    for given in (rows, often + odd):
+        readings = spark.createDataFrame([(c, t, t and t.date(), round(v, 2) if v else v) for c, t, v in given], "city string, created_at timestamp_ntz, date date, temp_C double")
+        found = {r.city: r for r in series.time_weighted_days(readings).collect()}
+        means.append(found["A"].temp_C)
+        assert found["A"].hours == pytest.approx(1_430 / 60)
+    assert means[1] == pytest.approx(means[0], abs=0.01) and (found["B"].temp_C, found["B"].hours) == (2.0, 0.0)
+
+
+def test_reports_keep_the_name_of_their_time(spark):
+    """A made-up town is renamed on the 3rd; one late reading still carries the old name."""
+    sent = [(1, "Oldham "), (1, "oldham"), (2, None), (3, "Newham"), (3, "NEWHAM"), (3, "Oldham"), (5, "Newham")]
+    rows = [(str(i), f"2024-03-0{day} 10:00:00", 7, name, 0.0, 0.0, None, 280.0, *[None] * 4) for i, (day, name) in enumerate(sent)]
+    rows += [("x", None, 7, "Gone", *[None] * 8), ("y", "2024-03-01 10:00:00", None, "Gone", *[None] * 8), ("z", "2024-03-01 10:00:00", 8, None, *[None] * 8)]
+    docs = spark.createDataFrame(rows, STORED_DOC_SCHEMA)
+    periods = names.name_periods(docs)
+    march = lambda day: dt.date(2024, 3, day)
+    assert sorted(map(tuple, periods.collect())) == [(7, "NEWHAM", march(3), None), (7, "OLDHAM", march(1), march(3))]
+    found = names.add_name_at(names.daily_means_by_id(docs), periods).collect()
+    assert {(r.city_id, r.date.day): (r.city, r.readings) for r in found} == {
+        (7, 1): ("OLDHAM", 2), (7, 2): ("OLDHAM", 1), (7, 3): ("NEWHAM", 3), (7, 5): ("NEWHAM", 1), (8, 1): (None, 1),
+    }
+    for end in (march(4), None):
+        twice = periods.where("city = 'NEWHAM'").unionByName(spark.createDataFrame([(7, "OLDHAM", march(1), end)], periods.schema))
+        with pytest.raises(Exception, match="periods overlap for town 7"):
+            names.add_name_at(names.daily_means_by_id(docs), twice).collect()
+
+
 def test_spells_are_not_faults(spark):
     """Made-up readings: one sensor error, in a normal and in a very cold day."""
     rows = []

@@ -24,6 +24,8 @@ CASES = [
     (GOOD.replace(', "humidity": 80', ""), "missing_key"),
     (GOOD.replace('"temp": 273.15', '"temp": "warm"'), "bad_type"),
     (GOOD.replace('"humidity": 80', '"humidity": 80.0'), "bad_type"),
+    (GOOD.replace('"humidity": 80', '"humidity": 3000000000'), "bad_type"),
+    (GOOD.replace('"city_id": 104', f'"city_id": {2**70}'), "bad_type"),
     (GOOD.replace('"city_name": "Berwald"', '"city_name": 5'), "bad_type"),
     (GOOD.replace("2022-01-11 10:05:00", "2022-01-11T10:05:00"), "bad_type"),
     (GOOD[:40], "malformed"),

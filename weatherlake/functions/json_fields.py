@@ -157,7 +157,10 @@ def with_typed_fields(
             return F.col(f"{s}.`{n}`").try_cast(FIELD_TYPES[n])
 
     clock = [n for n in names if FIELD_KINDS[n] == "clock"]
-    df = df.withColumns({f"{prefix}clock_{n}": parse_clock(value(n)) for n in clock})
+    whole = [n for n in names if FIELD_KINDS[n] == "integer"]
+    df = df.withColumns(
+        {f"{prefix}clock_{n}": parse_clock(value(n)) for n in clock} | {f"{prefix}whole_{n}": value(n) for n in whole}
+    )
     added: dict[str, Column] = {f"{prefix}object": F.col(s).isNotNull()}
     for n in names:
         k = F.col(f"{prefix}kind_{n}")
@@ -165,6 +168,9 @@ def with_typed_fields(
         if n in clock:
             ok = ok & F.col(f"{prefix}clock_{n}").isNotNull()
             read = F.col(f"{prefix}clock_{n}")
+        elif n in whole:  # an integer that its column can't hold is of the wrong kind
+            read = F.col(f"{prefix}whole_{n}")
+            ok = ok & read.isNotNull()
         else:
             read = value(n)
         added[f"{prefix}has_{n}"] = F.col(f"{s}.`{n}`").isNotNull()

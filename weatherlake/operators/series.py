@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weatherlake.functions.stats import exact_mean
+
 EPOCH = "1970-01-01"
 
 
@@ -34,6 +36,29 @@ def complete_hours(hourly: DataFrame, most_missing: int = 6) -> DataFrame:
     )
 
 
+def time_weighted_days(readings: DataFrame, longest_gap: int = 6) -> DataFrame:
+    """Mean °C per date and town over the time of the day, not over its readings.
+
+    Between two readings the temperature is taken to change evenly; gaps of more than
+    ``longest_gap`` hours don't count.  An hour that was polled ten times as often therefore weighs
+    no more than any other.  ``hours`` tells how much of the day is covered; where that is nothing,
+    the mean is that of the readings.
+    """
+    at = F.hour("created_at") * 3600 + F.minute("created_at") * 60 + F.second("created_at").cast("int")
+    known = readings.where("city IS NOT NULL AND date IS NOT NULL AND temp_C IS NOT NULL")
+    # One row per second at most, however many readings there are, before a day is put in order.
+    points = known.groupBy("date", "city", at.alias("at")).agg(exact_mean("temp_C", 2).alias("temp_C"))
+    by_time = Window.partitionBy("date", "city").orderBy("at")
+    steps = points.select(
+        "date", "city", "temp_C", (F.lead("at").over(by_time) - F.col("at")).alias("gap"), F.lead("temp_C").over(by_time).alias("next_C")
+    )
+    gap = F.when(F.col("gap") <= longest_gap * 3600, F.col("gap"))
+    weighted = F.sum((F.col("temp_C") + F.col("next_C")) / 2 * gap) / F.sum(gap)
+    return steps.groupBy("date", "city").agg(
+        F.coalesce(weighted, F.avg("temp_C")).alias("temp_C"), (F.coalesce(F.sum(gap), F.lit(0)) / 3600).alias("hours")
+    )
+
+
 def heating_degree_days(hours: DataFrame, base_C: float = 18) -> DataFrame:
     """Per month and town how far and how long it was colder than ``base_C``, in degrees times days.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherlake.functions import clock, ids, temperature
-from weatherlake.operators import aggregates, collection, forecast, percentiles, places, quality, replies, selections, series, shapes
+from weatherlake.operators import aggregates, collection, forecast, names, percentiles, places, quality, replies, selections, series, shapes
 from weatherlake.operators.lookups import add_city, add_country
 from weatherlake.plans import readings as rd
 from weatherlake.plans import reports
@@ -265,6 +265,17 @@ def complete_hours(spark: SparkSession, folder: str) -> DataFrame:
     return series.complete_hours(_hourly(spark, folder))
 
 
+def time_weighted_days(spark: SparkSession, folder: str) -> DataFrame:
+    return series.time_weighted_days(_readings(spark, folder))
+
+
+def names_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings and mean °C per date and town id, under the name that the town had on that date."""
+    docs = read_table(spark, folder, "stored_docs")
+    daily = names.daily_means_by_id(docs)
+    return names.add_name_at(daily, names.name_periods(docs)).select("date", "city_id", "city", "readings", "temp_C")
+
+
 def heating_degree_days(spark: SparkSession, folder: str) -> DataFrame:
     return series.heating_degree_days(complete_hours(spark, folder))
 
@@ -284,7 +295,9 @@ def daily_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 def temperature_forecast(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """Forecast for ``day``, by default the latest date with readings, so that its error can be logged."""
-    hourly = _hourly(spark, folder)
+    stored = f"{work_folder(spark, 'temperature_forecast')}/hourly"
+    _hourly(spark, folder).write.parquet(stored)  # read three times below
+    hourly = spark.read.parquet(stored)
     latest = hourly.agg(F.max("date")).first()[0]
     found = forecast.temperature_forecast(hourly, day or latest or RUN_DATE)
     if latest and day in (None, latest):
