@@ -76,3 +76,27 @@ def test_mixture_does_not_depend_on_how_rows_are_split(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     first, second = (sorted(map(tuple, mixing.mixture_report(d).collect())) for d in (docs, docs.repartition(7, "text")))
     assert first == second
+
+
+def test_shards_hold_the_whole_mixture(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_SLOTS", 100)
+    rows = [(i, " ".join(f"{'abc'[i % 3]}{i}_{n}" for n in range(i % 60)), "abc"[i % 3], 0) for i in range(900)] + [(900, None, None, 0), (901, "", "a", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, shard int")
+    found = mixing.mixed_shards(docs).collect()
+    targets = {r.source: r.target for r in mixing.mixture_report(docs).join(docs.select("doc_id", "source"), "doc_id").collect()}
+    known = {w for _, text, _, _ in rows for w in (text or "").split()}
+    taken, shares = defaultdict(int), defaultdict(lambda: defaultdict(int))
+    for r in found:
+        words = r.text.split(" ")
+        assert known.issuperset(words) and all(w[0] == r.source for w in words)
+        taken[r.source] += len(words)
+        shares[r.shard][r.source] += 1
+    assert all(abs(taken[s] - target) <= 0.02 * target for s, target in targets.items() if target)
+    slots = len(found)
+    assert len(shares) == -(-slots // 100)
+    for source in "abc":  # counts vary from shard to shard as random draws do
+        counts = np.array([shares[s][source] for s in shares])
+        share = counts.sum() / slots
+        deviation = (counts.mean() * (1 - share / len(shares))) ** 0.5
+        assert np.abs(counts - counts.mean()).max() < 5 * deviation and counts.std() > 0.2 * deviation
+    assert mixing.mixed_shards(docs.limit(0)).count() == 0

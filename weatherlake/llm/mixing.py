@@ -89,17 +89,11 @@ def _with_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return rows.alias("d").join(sources.alias("s"), F.expr("d.source <=> s.source")).drop(F.col("s.source"))
 
 
-def mixed_parts(rows: DataFrame) -> DataFrame:
-    """How often the mixture takes each part of each document.
+def block_parts(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """The parts of documents that make up each block: ``row``, ``number``, ``block``, ``from`` and ``words``.
 
-    ``rows`` has a unique ``row``, ``source``, ``size`` in words and ``place``, a hash of the
-    document.  The documents of a source are laid end to end in the order of their hashes and cut
-    into its blocks; blocks and slots are joined by index.  Adds the
-    source's columns, ``taken`` (words, repeats counted) and ``parts``: ``from`` and ``words`` of
-    each part in document order and the ``times`` it is taken.
+    The documents of a source are laid end to end in the order of their hashes and cut into blocks.
     """
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
-    sources = stored(source_targets(sizes))
     known = _with_sources(rows, sources).withColumn(
         "run", F.pmod(F.xxhash64("place"), F.ceil(F.col("rows") / RUN_ROWS).cast("long"))
     )
@@ -119,14 +113,32 @@ def mixed_parts(rows: DataFrame) -> DataFrame:
         "row", "number", "start", end.alias("end"), "block_words",
         F.explode(F.sequence(F.floor(F.col("start") / words), F.floor((end - 1) / words))).alias("block"),
     )
-    times = drawn_blocks(sources).groupBy("number", "block").agg(F.count("*").alias("times"))
     low = F.greatest("start", F.col("block") * words)
     high = F.least("end", (F.col("block") + 1) * words)
-    part = F.struct((low - F.col("start")).cast("int").alias("from"), (high - low).cast("int").alias("words"), F.col("times").cast("int").alias("times"))
+    return cut.select("row", "number", "block", (low - F.col("start")).cast("int").alias("from"), (high - low).cast("int").alias("words"))
+
+
+def _stored_sources(rows: DataFrame) -> DataFrame:
+    """Each source's target and number of blocks and slots."""
+    return stored(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))))
+
+
+def mixed_parts(rows: DataFrame) -> DataFrame:
+    """How often the mixture takes each part of each document.
+
+    ``rows`` has a unique ``row``, ``source``, ``size`` in words and ``place``, a hash of the
+    document.  Blocks and slots are joined by index.  Adds the source's columns, ``taken`` (words,
+    repeats counted) and ``parts``: ``from`` and ``words`` of each part in document order and the
+    ``times`` it is taken.
+    """
+    sources = _stored_sources(rows)
+    times = drawn_blocks(sources).groupBy("number", "block").agg(F.count("*").alias("times"))
+    part = F.struct("from", "words", F.col("times").cast("int").alias("times"))
     taken = (
-        cut.join(times.hint("merge"), ["number", "block"])  # as many rows as blocks: nothing to broadcast
+        block_parts(rows, sources)
+        .join(times.hint("merge"), ["number", "block"])  # as many rows as blocks: nothing to broadcast
         .groupBy("row")
-        .agg(F.sum((high - low) * F.col("times")).alias("taken"), F.collect_list(part).alias("parts"))
+        .agg(F.sum(F.col("words") * F.col("times")).alias("taken"), F.collect_list(part).alias("parts"))
     )
     return (
         _with_sources(rows, sources)
@@ -183,3 +195,25 @@ def mix_texts(docs: DataFrame, text_column: str = "text", source_column: str = "
     return copies.select(
         *(text.alias(c) if c == text_column else F.col(f"doc.`{c}`") for c in docs.columns)
     )
+
+
+def mixed_shards(docs: DataFrame, text_column: str = "text", source_column: str = "source") -> DataFrame:
+    """The mixture as output shards: one row per slot with ``shard``, ``source``, ``slot`` and ``text``.
+
+    Each text is a block of consecutive words of its source, documents end to end, so every shard
+    is a random sample of the whole mixture: how many blocks of a source it gets is multinomial.
+    """
+    place = F.xxhash64(text_column).alias("place")
+    text, source = F.col(text_column).alias("text"), F.col(source_column).alias("source")
+    docs = stored(docs.select(F.monotonically_increasing_id().alias("row"), source, word_count(text).alias("size"), place, text))
+    sources = _stored_sources(docs)
+    parts = block_parts(docs.drop("text"), sources)
+    by_row = parts.groupBy("row", "number").agg(F.sort_array(F.collect_list(F.struct("from", "words", "block"))).alias("parts"))
+    # As a lambda's argument the words are split off once, not again for every part.
+    words = F.array(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+    cut = lambda w: F.transform("parts", lambda p: F.struct(p["block"].alias("block"), F.array_join(F.slice(w, p["from"] + 1, p["words"]), " ").alias("words")))
+    pieces = docs.join(by_row, "row").select("number", "place", "row", F.inline(F.get(F.transform(words, cut), F.lit(0))))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "row", "words")))
+    blocks = pieces.groupBy("number", "block").agg(F.array_join(F.transform(in_order, lambda p: p["words"]), " ").alias("text"))
+    slots = drawn_blocks(sources).join(blocks.hint("merge"), ["number", "block"])
+    return slots.join(sources.select("number", "source"), "number").select("shard", "source", "slot", "text")
