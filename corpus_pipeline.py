@@ -24,8 +24,8 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops the documents that the classifier chain finds toxic."""
-    scored = toxicity.score_texts(docs, queries.fit_toxicity(spark, folder, docs), output="_verdict")
-    return scored.where(~F.col("_verdict.is_toxic")).select(docs.columns)
+    scores = toxicity.chain_scores(F.col("text"), queries.fit_toxicity(spark, folder, docs))
+    return docs.where(~scores["is_toxic"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

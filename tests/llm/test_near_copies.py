@@ -62,10 +62,19 @@ def test_odd_texts_have_defined_groups(spark):
     assert found == [("", "c"), ("a", "a"), ("b", "a"), ("c", "c"), ("c", "c"), ("d", "d"), ("e", "d")]
     assert {r.fingerprint for r in groups.collect() if r.id in ("a", "b")} == {"0" * 16}
     kept = simhash.keep_one_per_group(docs, groups, id_column="id")
-    assert kept.columns == docs.columns and sorted(r.id or "" for r in kept.collect()) == ["", "a", "c", "d"]
+    assert kept.columns == docs.columns and sorted(r.id or "" for r in kept.collect()) == ["a", "c", "d"]
     assert simhash.simhash_groups(docs.limit(0), id_column="id").count() == 0
 
 
+def test_one_row_stays_of_each_group_when_ids_repeat(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "xyz"]
+    rows = [(3, texts[0], 1), (5, texts[0], 2), (5, texts[1], 3), (5, texts[2], 4), (5, texts[2], 5), (None, texts[2], 6), (None, "alone", 7), (None, "alone", 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `id_hash` int")
+    kept = simhash.keep_one_per_group(docs, simhash.simhash_groups(docs))
+    found = sorted((r.doc_id or 0, r.text) for r in kept.collect())
+    assert kept.columns == docs.columns and found == [(0, "alone"), (3, texts[0]), (5, texts[1]), (5, texts[2])]
+
+
 @pytest.mark.parametrize("limit", [4_096, 16])
 def test_vector_links_match_all_pairs(spark, monkeypatch, limit):
     monkeypatch.setattr(embeddings, "GROUP_LIMIT", limit)

@@ -35,6 +35,9 @@ def test_packed_pieces_restore_every_text(spark):
         assert [o for o, _ in members] == [sum(n for _, n in members[:i]) for i in range(len(members))]
         assert sum(n for _, n in members) <= 4096
     assert packing.pack_texts(docs.limit(0)).count() == 0
+    for name in ("piece", "number", "group"):
+        renamed = packing.pack_texts(docs.drop("piece").withColumnRenamed("doc_id", name), id_column=name)
+        assert renamed.columns == packing.pack_texts(docs).columns and renamed.where("doc_id = 3 and piece = 2").count() == 1
 
 
 def test_local_search_empties_bins_that_best_fit_leaves():
@@ -66,6 +69,40 @@ def test_mixture_meets_targets_and_repeats_nothing_too_often(spark):
     assert mixing.mixture_report(docs.limit(0)).count() == 0
 
 
+def test_each_stage_removes_what_it_should(spark, scratch):
+    # Documents of invented words; the insult and the credential are made up for the test.
+    rng = np.random.default_rng(3)
+    letters = np.array(list("abcdefghij"))
+    prose = lambda: " ".join("".join(rng.choice(letters, 4)) for _ in range(60))
+    rows = [(i, prose() + (" zorp" if i % 5 == 0 else ""), "ab"[i % 2], 1) for i in range(400)]
+    key = "AKIA" + "Q7" * 8
+    rows += [(400, rows[1][1], "a", 2), (401, rows[1][1].upper().replace(" ", "  "), "b", 3), (402, f"{prose()} {key} {prose()}", "a", 4)]
+    rows += [(403, None, None, 5), (404, "", "b", 6), (None, prose(), "a", 7), (402, prose(), "a", 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, is_toxic int")
+    docs.where("doc_id < 300").selectExpr("doc_id", "1 as quality", "int(doc_id % 5 = 0) as toxic").write.parquet(f"{scratch}/labels.parquet")
+    stages = dict(corpus_pipeline.STAGES)
+    key_of = lambda r: (r.doc_id, r.text, r.source, r.is_toxic)
+
+    clean = stages["toxicity"](spark, docs, scratch)
+    assert clean.columns == docs.columns
+    assert {key_of(r) for r in clean.collect()} == {r for r in rows if "zorp" not in (r[1] or "")}
+
+    single = stages["near_copies"](spark, clean, scratch)
+    gone = {key_of(r) for r in clean.collect()} - {key_of(r) for r in single.collect()}
+    assert single.columns == docs.columns and {r[3] for r in gone} == {2, 3, 6}
+
+    hidden = stages["secrets"](spark, single, scratch)
+    before, after = ({(r.doc_id, r.is_toxic): r.text for r in d.collect()} for d in (single, hidden))
+    assert hidden.columns == docs.columns and before.keys() == after.keys()
+    assert {k for k in before if before[k] != after[k]} == {(402, 4)}
+    assert after[402, 4] == before[402, 4].replace(key, "[SECRET]")
+
+    mixed = stages["mixture"](spark, hidden, scratch)
+    assert mixed.columns == docs.columns and {(r.doc_id, r.is_toxic) for r in mixed.collect()} <= after.keys()
+    packed = stages["packing"](spark, mixed, scratch)
+    assert packed.where("start = 0").count() == mixed.count()
+
+
 def test_pipeline_runs_on_documents_with_odd_rows(spark, odd):
     packed = corpus_pipeline.run(spark, odd)
     assert packed.count() > 0 and "sequence_id" in packed.columns

@@ -107,6 +107,8 @@ def test_chain_learns_categories_and_uses_earlier_ones(spark):
     scored = toxicity.score_texts(docs.where("doc_id % 3 = 0"), chain, output="found").collect()
     wrong = sum((r.found.is_rude != r.rude) + (r.found.is_threat != r.threat) for r in scored)
     assert len(scored) == 200 and wrong <= 4
+    renamed = toxicity.score_texts(docs.where("doc_id = 0"), chain)  # its old column ``toxicity`` gives way
+    assert renamed.columns == docs.columns and renamed.first().toxicity.is_rude
     none = toxicity.fit_chain(docs, labels.limit(0), ("rude",))
     odd = spark.createDataFrame([(1, None), (1, "")], "doc_id long, text string")
     assert [r.t.is_rude for r in toxicity.score_texts(odd, none, output="t").collect()] == [False, False]

@@ -23,6 +23,8 @@ END_ID = 1
 GROUP_ROWS = 30_000
 #: Words whose ids a task remembers.
 WORDS_KEPT = 600_000
+#: Columns of the packed pieces and of the steps before.
+PIECE_COLUMNS = ("piece", "start", "length", "ids_crc32", "number", "group", "sequence_id", "offset")
 #: White space for Python's ``split`` but not for the tokenizer.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -141,8 +143,12 @@ def pack(lengths: np.ndarray, size: int = SEQUENCE) -> np.ndarray:
 
 
 def tokenised_pieces(docs: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text", size: int = SEQUENCE) -> DataFrame:
-    """The pieces of every text: ``piece``, ``start``, ``length`` and ``ids_crc32``; only texts over ``size`` are cut."""
-    rows = docs.select(F.col(id_column), F.coalesce(text_column, F.lit("")).alias("text"))
+    """The pieces of every text: ``piece``, ``start``, ``length`` and ``ids_crc32``; only texts over ``size`` are cut.
+
+    The id keeps its name unless that is one of ``PIECE_COLUMNS``: then it is called ``doc_id``.
+    """
+    name = "doc_id" if id_column in PIECE_COLUMNS else id_column
+    rows = docs.select(F.col(id_column).alias(name), F.coalesce(text_column, F.lit("")).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,7 +160,7 @@ def tokenised_pieces(docs: DataFrame, path: str, id_column: str = "doc_id", text
                     found.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             row, piece, *rest = np.array(found, dtype=np.int64).reshape(-1, 5).T
             columns = [batch.column(0).take(pa.array(row)), pa.array(piece.astype(np.int32)), *map(pa.array, rest)]
-            yield pa.RecordBatch.from_arrays(columns, [id_column, "piece", "start", "length", "ids_crc32"])
+            yield pa.RecordBatch.from_arrays(columns, [name, "piece", "start", "length", "ids_crc32"])
 
     fields = [T.StructField("piece", T.IntegerType())]
     fields += [T.StructField(c, T.LongType()) for c in ("start", "length", "ids_crc32")]
@@ -166,7 +172,7 @@ def pack_texts(
 ) -> DataFrame:
     """Packs all texts into sequences of at most ``size`` tokens; one row per piece of a text.
 
-    Adds to the pieces ``sequence_id`` and ``offset``, the piece's place there; places follow each
+    Adds to the ``tokenised_pieces`` ``sequence_id`` and ``offset``, the piece's place there; places follow each
     other without gaps.  ``path`` is a tokenizer file that drops white space, by default the
     word-based one in ``TOKENIZER_DIR``.  Null and blank texts are one end token.  Repeated rows
     and rows without an id are packed like any other.

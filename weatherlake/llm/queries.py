@@ -30,7 +30,7 @@ from weatherlake.sources.tables import read_table
 
 def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint and the smallest id among its near copies."""
-    return simhash.simhash_groups(read_table(spark, folder, "documents"))
+    return simhash.simhash_groups(read_table(spark, folder, "documents")).select("doc_id", "fingerprint", "component_id")
 
 
 def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -134,32 +134,43 @@ def simhash_groups(
 ) -> DataFrame:
     """Groups texts whose fingerprints are linked by steps of at most ``max_bits`` differing bits.
 
-    Returns one row per row of ``docs``: the id, ``fingerprint`` (16 hexadecimal digits) and
-    ``component_id``, the smallest id in its group.  Null and blank texts have fingerprint zero
-    and are grouped like any other; rows with a null id count as members but never name a group
-    (a group without any id has a null ``component_id``); repeated rows stay repeated; an empty
-    table gives an empty result.  Other columns are not read.
+    Returns one row per row of ``docs``: the id, ``fingerprint`` (16 hexadecimal digits),
+    ``component_id``, the smallest id in its group, ``group``, a number that no other group has,
+    and ``text_hash``.  Null and blank texts have fingerprint zero and are grouped like any other;
+    rows with a null id count as members but never name a group (a group without any id has a null
+    ``component_id``); repeated rows stay repeated; where an id has several texts, each is in its
+    own group; an empty table gives an empty result.  Other columns are not read.
     """
-    rows = stored(docs.select(F.col(id_column).alias("id"), fingerprint(F.col(text_column), words_per_shingle).alias("value")))
+    text = F.col(text_column)
+    rows = stored(docs.select(F.col(id_column).alias("id"), fingerprint(text, words_per_shingle).alias("value"), _text_hash(text).alias("text_hash")))
     values = rows.groupBy("value").agg(F.min("id").alias("least"))
     found = connected_components(fingerprint_links(values.select("value"), max_bits))
     member = values.join(found.withColumnRenamed("node", "value"), "value", "left").withColumn(
         "component", F.coalesce("component", "value")
     )
-    named = name_components(member).select("value", F.col("name").alias("component_id"))
+    named = name_components(member).select("value", "component", "name")
     return rows.join(named, "value").select(
         F.col("id").alias(id_column),
         F.lower(F.lpad(F.hex("value"), 16, "0")).alias("fingerprint"),
-        "component_id",
+        F.col("name").alias("component_id"),
+        F.col("component").alias("group"),
+        "text_hash",
     )
 
 
-def keep_one_per_group(docs: DataFrame, groups: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """``docs`` without the rows whose group in ``groups`` has a smaller id.
+def _text_hash(text: Column) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
 
-    Rows that repeat an id are reduced to one.  Rows without an id can't be told apart and stay.
+
+def keep_one_per_group(docs: DataFrame, groups: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row of ``docs`` for every group that ``simhash_groups`` found in them.
+
+    It is the row with the smallest id; rows without an id come last.  Rows are told apart by id
+    and text, so an id that is given to several texts loses none that has no near copy.
     """
-    dropped = groups.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct()
-    known = docs.where(F.col(id_column).isNotNull())
-    kept = known.join(dropped, id_column, "left_anti").dropDuplicates([id_column])
-    return kept.select(docs.columns).unionByName(docs.where(F.col(id_column).isNull()))
+    keys = lambda id, text_hash: (F.xxhash64(id).alias("id_hash"), text_hash.alias("text_hash"))
+    order = F.struct(F.col(id_column).isNull().alias("last"), F.col(id_column).alias("id"), "text_hash")
+    first = groups.groupBy("group").agg(F.min(order).alias("first")).select(*keys(F.col("first.id"), F.col("first.text_hash")))
+    rows = docs.select(F.struct("*").alias("doc"), *keys(F.col(id_column), _text_hash(F.col(text_column))))
+    # Repeated rows go before the join: each task sends one of them, however many there are.
+    return rows.dropDuplicates(["id_hash", "text_hash"]).join(first, ["id_hash", "text_hash"], "left_semi").select("doc.*")

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -141,13 +141,12 @@ def fit_chain(
     return chain
 
 
-def score_texts(texts: DataFrame, chain: Sequence[Link], output: str = "toxicity", text_column: str = "text") -> DataFrame:
-    """``texts`` with one more column, ``output``: for each category its probability and verdict.
+def chain_scores(text: Column, chain: Sequence[Link]) -> Column:
+    """For each category of ``chain`` the probability and verdict for a text; null texts count as empty.
 
-    The column is a struct of ``<category>`` (double) and ``is_<category>`` (boolean).  No row is
-    added, dropped or moved between machines; null texts count as empty.
+    The column is a struct of ``<category>`` (double) and ``is_<category>`` (boolean), never null.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(list(chain))
+    shared = SparkSession.active().sparkContext.broadcast(list(chain))
     fields = ", ".join(f"`{x.category}` double, `is_{x.category}` boolean" for x in chain)
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -162,4 +161,13 @@ def score_texts(texts: DataFrame, chain: Sequence[Link], output: str = "toxicity
             yield pd.DataFrame(columns)
 
     score.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
-    return texts.withColumn(output, F.pandas_udf(score, fields)(F.col(text_column)))
+    return F.pandas_udf(score, fields)(text)
+
+
+def score_texts(texts: DataFrame, chain: Sequence[Link], output: str = "toxicity", text_column: str = "text") -> DataFrame:
+    """``texts`` with the column ``output``: the ``chain_scores`` of each text.
+
+    A column of that name gives way to the new one.  No row is added, dropped or moved between
+    machines.
+    """
+    return texts.withColumn(output, chain_scores(F.col(text_column), chain))
