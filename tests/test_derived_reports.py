@@ -44,6 +44,27 @@ def test_each_export_gives_the_report_of_a_full_refresh(spark, scratch):
     assert versions.count() == versions.select("version").distinct().count() == len(docs) + 1
 
 
+def test_an_export_is_read_once_and_keeps_odd_documents(spark, scratch):
+    """Made-up exports whose lines are counted as they are read."""
+    docs = [json.loads(line) for line in golden_docs(spark).toJSON().collect()]
+    text = [json.dumps(d) for d in [*docs, docs[0], docs[0] | {"temp": None}, docs[1] | {"city_id": None}, docs[2] | {"created_at": "never"}, {}]]
+    text += ["null", "7", "[null, 7, {}]", ""]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    for number, kept in enumerate([text[: len(docs)], text, text[::-1]], 1):
+        day, before = dt.date(2024, 3, number), read.value
+        lines = spark.createDataFrame([(day, t) for t in kept], "snapshot_date date, line string")
+        path = incremental.apply_export(lines.mapInArrow(counted, lines.schema), towns(spark), f"{scratch}/lake", day)
+        assert read.value - before == len(kept)
+        full = aggregates.hourly_means(report_readings_of(spark, lines))
+        assert sorted(map(str, spark.read.parquet(path).collect())) == sorted(map(str, full.collect())), day
+
+
 def report_readings_of(spark, lines):
     typed = landing.json_scan(lines).drop("snapshot_date")
     return aggregates.with_date(standard_shape(typed, towns(spark), None))

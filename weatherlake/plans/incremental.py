incremental_refresh: read and parse each export once

Symptom: every export was scanned and parsed twice, once to count its document versions and once to find the new ones; the stored versions were read twice more to work out what had changed.
Evidence: on 0.03 GB two stages of the newest export each read its 525,308 lines and took 25 s and 18 s of task time; the run read 6.74 million rows and shuffled 531 MB.
Fix: one aggregation counts the versions and keeps one document of each; a single join with the versions seen before supplies their values, so only new ones are cleaned, and the sums follow from that table without further joins.
Effect: at 1 GB of input CPU 1620 -> 889 s, shuffle 5.10 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 1.55 GB, longest task 41 -> 29 s, peak JVM execution memory of a task 287 -> 302 MB; at 6 GB of input CPU 7881 -> 3886 s, shuffle 30.59 -> 11.87 GB, spill 0.00 -> 0.00 GB, read 21.13 -> 9.23 GB, longest task 107 -> 75 s, peak JVM execution memory of a task 302 -> 738 MB; with hot keys, at 1 GB of input CPU 1678 -> 836 s, shuffle 5.10 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 1.55 GB, longest task 44 -> 26 s, peak JVM execution memory of a task 287 -> 302 MB.

@@ -1,13 +1,13 @@
 """The hourly report kept up to date from export to export.
 
 Exports are cumulative, so most documents come again and again.  Each version of a document (its
-JSON text) is cleaned when it first appears and kept with its converted values.  An export then
-only says how many copies of each version it holds; where that differs from the export before, the
-values are added to or taken from stored sums, from which the report's means follow.
+JSON text) is cleaned when it first appears and kept with its converted values.  Later exports look
+these values up, so an export is read once and only its new versions are cleaned.
 
-Tables below ``<root>/refresh/``, one folder per export date: ``versions`` (cleaned versions first
-seen in that export), ``copies`` (how often the export holds each version) and ``sums``.  The sums
-are written last, so an export that was cut short is simply applied again.
+Tables below ``<root>/refresh/``, one folder per export date: ``copies`` (how often the export holds
+each version, with its values), ``versions`` (the cleaned versions first seen in that export) and
+``sums``, from which the report's means follow.  The sums are written last, so an export that was
+cut short is simply applied again.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from weatherlake.sources import lake, landing
 
 GROUP = ["date", "hour", "city_id"]
 VALUES = [f"{m}__units" for m in MEASURES]
+READING = [*GROUP, *VALUES]
 SUMS = ["readings", *(f"{m}__{part}" for m in MEASURES for part in ("sum", "n"))]
 
 
@@ -39,12 +40,18 @@ def applied_before(spark: SparkSession, root: str, day: dt.date) -> list[dt.date
     return [d for d in days if d < day and lake.exists(spark, f"{_table(root, 'sums', d)}/_SUCCESS")]
 
 
-def _cleaned_versions(docs: DataFrame) -> DataFrame:
-    """Each version's place in the report and its measures in whole units of their last decimal."""
-    typed = landing.typed_documents(docs, keep=("version",))
+def _with_readings(found: DataFrame) -> DataFrame:
+    """Each version's place in the report and its measures in whole units of their last decimal.
+
+    They come from ``held`` where an earlier export had the version; only the others (``new``) are cleaned.
+    """
+    unseen = found.withColumn("__doc", F.when(F.col("held").isNull(), F.col("__doc")))
+    typed = landing.typed_documents(unseen, keep=("version", "copies", "held"), only_objects=False)
     measures = {"temp_F": to_fahrenheit("temp"), "temp_C": to_celsius("temp"), "humidity": F.col("humidity")}
     units = [F.round(measures[m] * 10 ** SCALE[m]).try_cast("bigint").alias(v) for m, v in zip(MEASURES, VALUES)]
-    return typed.select("version", calendar_date("created_at").alias("date"), F.hour("created_at").alias("hour"), "city_id", *units)
+    cleaned = F.struct(calendar_date("created_at").alias("date"), F.hour("created_at").alias("hour"), "city_id", *units)
+    reading = F.coalesce("held", cleaned).alias("reading")
+    return typed.select("version", "copies", F.col("held").isNull().alias("new"), reading).select("version", "copies", "new", "reading.*")
 
 
 def apply_export(lines: DataFrame, cities: DataFrame, root: str, day: dt.date) -> str:
@@ -56,29 +63,24 @@ def apply_export(lines: DataFrame, cities: DataFrame, root: str, day: dt.date) -
     spark = lines.sparkSession
     earlier = applied_before(spark, root, day)
     read = lambda name, days: spark.read.parquet(*(_table(root, name, d) for d in days))
-    docs = landing.document_versions(lines)
 
-    docs.groupBy("version").agg(F.count("*").alias("copies")).write.mode("overwrite").parquet(_table(root, "copies", day))
+    found = landing.document_versions(lines).groupBy("version").agg(F.count("*").alias("copies"), F.first("__doc").alias("__doc"))
+    if earlier:
+        found = found.join(read("versions", earlier).select("version", F.struct(*READING).alias("held")), "version", "left")
+    else:
+        found = found.withColumn("held", F.lit(None))
+    _with_readings(found).write.mode("overwrite").parquet(_table(root, "copies", day))
     copies = read("copies", [day])
-    fresh = copies.join(read("versions", earlier).select("version"), "version", "left_anti") if earlier else copies
-    new_docs = docs.join(fresh.select("version"), "version", "left_semi").dropDuplicates(["version"])
-    _cleaned_versions(new_docs).write.mode("overwrite").parquet(_table(root, "versions", day))
+    copies.where("new").select("version", *READING).write.mode("overwrite").parquet(_table(root, "versions", day))
 
-    change = copies.select("version", "copies")
-    if earlier:
-        gone = read("copies", earlier[-1:]).select("version", (-F.col("copies")).alias("copies"))
-        change = change.unionByName(gone).groupBy("version").agg(F.sum("copies").alias("copies")).where("copies != 0")
-    moved = change.join(read("versions", [*earlier, day]), "version").where("date IS NOT NULL AND city_id IS NOT NULL")
     parts = [F.sum("copies").alias("readings")]
     for measure, value in zip(MEASURES, VALUES):
         parts += [
             F.sum(F.col(value) * F.col("copies")).alias(f"{measure}__sum"),
             F.sum(F.when(F.col(value).isNotNull(), F.col("copies"))).alias(f"{measure}__n"),
         ]
-    sums = moved.groupBy(*GROUP).agg(*parts)
-    if earlier:
-        sums = sums.unionByName(read("sums", earlier[-1:])).groupBy(*GROUP).agg(*(F.sum(c).alias(c) for c in SUMS))
-    sums.where("readings > 0").write.mode("overwrite").parquet(_table(root, "sums", day))
+    sums = copies.where("date IS NOT NULL AND city_id IS NOT NULL").groupBy(*GROUP).agg(*parts)
+    sums.write.mode("overwrite").parquet(_table(root, "sums", day))
     return lake.write_layer(report_from_sums(read("sums", [day]), cities), root, "trusted", day)
 
 

@@ -29,15 +29,15 @@ def _with_id(docs: DataFrame) -> tuple[DataFrame, Column]:
     return with_id, raw_id
 
 
-def typed_documents(docs: DataFrame, keep: tuple[str, ...] = ("snapshot_date",)) -> DataFrame:
+def typed_documents(docs: DataFrame, keep: tuple[str, ...] = ("snapshot_date",), only_objects: bool = True) -> DataFrame:
     """Typed raw columns of landing documents in ``__doc``; a mistyped value gives NULL in that field only.
 
-    The columns in ``keep`` come first.
+    The columns in ``keep`` come first.  With ``only_objects=False`` rows without a document stay, with NULL fields.
     """
     with_id, raw_id = _with_id(docs)
     typed = jf.with_typed_fields(with_id, "__doc", {k: k for k in RAW_COLUMNS[1:]}, fence_input=False)
     # Array elements that are not objects give no document.
-    objects = typed.where(F.col("__object"))
+    objects = typed.where(F.col("__object")) if only_objects else typed
     return objects.select(*keep, raw_id.alias("_id"), *RAW_COLUMNS[1:])
 
 
