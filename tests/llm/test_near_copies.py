@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from weatherlake.llm import components, embeddings, shared, simhash
@@ -100,6 +101,27 @@ def test_vector_links_match_all_pairs(spark, monkeypatch, limit):
     assert got == sorted(zip(ids.tolist(), links.tolist(), name.tolist(), (ids == name).tolist()))
 
 
+@pytest.mark.parametrize("pairs_at_once", [1 << 16, 7])
+def test_small_groups_share_their_rotations(monkeypatch, pairs_at_once):
+    monkeypatch.setattr(embeddings, "PAIRS_AT_ONCE", pairs_at_once)
+    asked, rotation = [], embeddings.rotation
+    monkeypatch.setattr(embeddings, "rotation", lambda dimension, number: asked.append(number) or rotation(dimension, number))
+    rng = np.random.default_rng(3)
+    units = np.repeat(rng.normal(size=(200, 16)), 4, axis=0) * rng.uniform(1, 9, (800, 1))  # 200 groups of parallel vectors
+    units[3::4] *= -1  # and one that points the other way
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    codes, factors = embeddings.codes_and_factors(units)
+    rows = {"group": np.repeat(np.arange(200), 4), "node": np.arange(800), "members": np.tile([1, 2, 5, 1], 200)}
+    rows |= {"band": np.zeros(800, int), "chunk": np.zeros(800, int), "alone": np.ones(800, bool)}
+    batch = pa.record_batch({**rows, "embedding": pa.array(list(units)), "code": [c.tobytes() for c in codes], "factor": factors})
+    asked.clear()
+    found = pa.Table.from_batches(embeddings._count_links(0.93, bits=4, bands=8)(iter([batch]))).to_pydict()
+    assert found["node"] == [n for n in range(800) if n % 4 < 3]
+    assert found["other"] == [n - n % 4 for n in found["node"]]
+    assert found["links"] == [7, 6, 3] * 200
+    assert asked.count(0) <= 2 and (pairs_at_once == 7 or len(asked) <= 6)  # two tables at most, with three rotations each
+
+
 def test_no_vectors_give_no_rows(spark):
     assert embeddings.embedding_groups(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 

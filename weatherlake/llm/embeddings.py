op3_embedding_near_dedup: derive rotations once per batch of groups

Symptom: comparing the vectors that share a bucket took nearly all of the query's CPU time, far more than the comparisons themselves need.
Evidence: on 0.02 GB that stage took 76 s of task time; a profile of it on the same vectors showed four fifths of the time in deriving random rotations again for every group of about 20 vectors.
Fix: each batch of groups derives its rotations once, and linked pairs of small groups tell their shared bands together; the pairs compared and the exact rechecks stay the same.
Effect: at 0.6 GB of input CPU 363 -> 250 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 12 -> 3 s, peak JVM execution memory of a task 196 -> 196 MB; at 6 GB of input CPU 6172 -> 1177 s, shuffle 14.68 -> 14.68 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 34 -> 13 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 0.6 GB of input CPU 706 -> 540 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 50 -> 40 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -17,6 +17,8 @@ from weatherlake.llm.shared import deal_groups, merge_sets, over_whole_groups, s
 
 #: Vectors compared at once; larger groups are compared chunk by chunk.
 GROUP_LIMIT = 4_096
+#: Linked pairs whose shared bands are compared at once.
+PAIRS_AT_ONCE = 1 << 16
 #: Vectors that share a band key, on average, in the largest label.
 BUCKET = 32
 #: Chance that a pair at the very threshold shares no band; closer pairs are far less likely to.
@@ -85,24 +87,34 @@ def codes_and_factors(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.packbits(rotated > 0, axis=1), np.abs(rotated).sum(1) / math.sqrt(units.shape[1])
 
 
-def linked_pairs(units: np.ndarray, packed: np.ndarray, factor: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+def least_estimates(factor: np.ndarray, dimension: int, cosine: float) -> np.ndarray:
+    """For each code, the least inner product with a rotated vector that may still mean this cosine.
+
+    The estimate from a code has a known standard error; below this value the confidence interval
+    doesn't reach the threshold.
+    """
+    spread = np.sqrt(np.maximum(0, 1 - factor**2) / max(1, dimension - 1)) / factor
+    return ((cosine - ERRORS * spread) * factor).astype(np.float32) - 1e-5
+
+
+def linked_pairs(
+    units: np.ndarray, packed: np.ndarray, least: np.ndarray, turn: np.ndarray, cosine: float
+) -> tuple[np.ndarray, np.ndarray]:
     """All pairs ``i < j`` with at least this cosine.
 
-    The estimate from the code of ``i`` has a known standard error; only pairs whose confidence
-    interval reaches the threshold get their cosine computed in double precision.
+    ``turn`` is the rotation of the codes.  Only pairs whose estimate reaches ``least`` get their
+    cosine computed in double precision.
     """
-    rotated = units @ rotation(units.shape[1], 0)
-    codes = (np.unpackbits(packed, axis=1, count=units.shape[1]) * 2.0 - 1) / math.sqrt(units.shape[1])
-    spread = np.sqrt(np.maximum(0, 1 - factor**2) / max(1, units.shape[1] - 1)) / factor
-    least = ((cosine - ERRORS * spread) * factor).astype(np.float32)
+    rotated = (units @ turn).astype(np.float32)
+    codes = np.unpackbits(packed, axis=1, count=units.shape[1]).astype(np.float32)
+    codes = (codes * 2 - 1) * np.float32(1 / math.sqrt(units.shape[1]))
     found = []
-    codes, rotated = codes.astype(np.float32), rotated.astype(np.float32)
     for at in range(0, len(units), 512):
         rows = slice(at, at + 512)
-        i, j = np.nonzero(codes[rows] @ rotated[at:].T >= least[rows, None] - 1e-5)
+        i, j = np.nonzero(codes[rows] @ rotated[at:].T >= least[rows, None])
         i, j = i[i < j] + at, j[i < j] + at
-        for part in range(0, len(i), 1 << 16):
-            a, b = i[part : part + (1 << 16)], j[part : part + (1 << 16)]
+        for part in range(0, len(i), PAIRS_AT_ONCE):
+            a, b = i[part : part + PAIRS_AT_ONCE], j[part : part + PAIRS_AT_ONCE]
             near = np.einsum("ij,ij->i", units[a], units[b]) >= cosine
             found.append((a[near], b[near]))
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int))
@@ -115,26 +127,31 @@ def _count_links(cosine: float, bits: int, bands: int):
         units = _units(table, dimension)
         column = {c: table[c].to_numpy() for c in ("group", "node", "members", "band", "chunk", "alone")}
         codes = np.frombuffer(b"".join(table["code"].to_pylist()), np.uint8).reshape(len(units), -1)
-        factors = table["factor"].to_numpy()
+        least = least_estimates(table["factor"].to_numpy(), dimension, cosine)
         order = np.lexsort((column["node"], column["group"]))
-        units, codes, factors = units[order], codes[order], factors[order]
+        units, codes, least = units[order], codes[order], least[order]
         column = {c: x[order] for c, x in column.items()}
         group, members = column["group"], column["members"]
         links, label = np.zeros(len(units), np.int64), np.arange(len(units))
         starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+        turn, key_of = rotation(dimension, 0), np.zeros(len(units), np.int64)
+        found, waiting = [], 0
         for start, end in zip(starts, np.r_[starts[1:], len(units)]):
-            i, j = linked_pairs(units[start:end], codes[start:end], factors[start:end], cosine)
+            found.append([x + start for x in linked_pairs(units[start:end], codes[start:end], least[start:end], turn, cosine)])
+            waiting += len(found[-1][0])
+            if waiting < PAIRS_AT_ONCE and end < len(units):
+                continue  # the pairs of small groups are counted together
+            i, j = map(np.concatenate, zip(*found))
+            found, waiting = [], 0
             if not len(i):
                 continue
             # Linked vectors tell again which bands they share: rarer, and smaller, than sending the keys along.
             linked = np.unique(np.concatenate([i, j]))
-            keys = band_keys(units[start:end][linked], bits, bands)
-            key_of = np.zeros(end - start, np.int64)
+            keys = band_keys(units[linked], bits, bands)
             key_of[linked] = np.arange(len(linked))
-            i, j = i + start, j + start
-            for part in range(0, len(i), 1 << 16):
-                a, b = i[part : part + (1 << 16)], j[part : part + (1 << 16)]
-                shared = keys[key_of[a - start]] == keys[key_of[b - start]]
+            for part in range(0, len(i), PAIRS_AT_ONCE):
+                a, b = i[part : part + PAIRS_AT_ONCE], j[part : part + PAIRS_AT_ONCE]
+                shared = keys[key_of[a]] == keys[key_of[b]]
                 first = shared.argmax(1) == column["band"][a]  # a pair counts in one band only
                 new = first & (column["alone"][a] | (column["chunk"][a] != column["chunk"][b]))
                 a, b = a[new], b[new]
